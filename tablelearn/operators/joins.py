@@ -1,0 +1,22 @@
+"""Joins against tables that are usually small, with a measured size check."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest number of rows a dictionary-like side may have to be broadcast.
+BROADCAST_MAX_ROWS = 2_000_000
+
+
+def join_small(df: DataFrame, small: DataFrame, on, how: str = "left",
+               max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """Join ``df`` with a side expected to be small (a level table, a model table).
+
+    The side is counted first.  Within ``max_rows`` it is broadcast, so the big
+    side is never shuffled and hot keys on it cost nothing; beyond that the
+    optimizer's shuffle join (with adaptive skew splitting) takes over.
+    """
+    if small.count() <= max_rows:
+        return df.join(F.broadcast(small), on, how)
+    return df.join(small, on, how)
