@@ -16,7 +16,7 @@ from tablelearn.functions.ratios import ratio
 from tablelearn.models import naive_bayes as NB
 from tablelearn.operators import metrics as M
 from tablelearn.operators.split import assign_folds, split_by_share, split_weighted
-from tablelearn.plans.passengers import (CORE_FEATURES, CORE_SQL, CURATED_SQL, FULL_NUMERIC_SQL, KEY, _h,
+from tablelearn.plans.passengers import (CORE_FEATURES, CORE_CTE, CURATED_CTE, FULL_NUMERIC_CTE, KEY, _h,
                                          complete_core, curated, full_numeric)
 from tablelearn.session import work_dir
 from tablelearn.sources import files
@@ -59,7 +59,7 @@ prob AS (SELECT passenger_id, 1 / (1 + exp(max(l) FILTER (WHERE c = 0) - max(l)
          FROM lj GROUP BY passenger_id)"""
 
 
-SCORE_UNLABELLED_SQL = f"""WITH {CORE_SQL},
+SCORE_UNLABELLED_SQL = f"""WITH {CORE_CTE},
 todo AS (SELECT passenger_id, pclass, (sex = 'male')::INTEGER AS male, age, fare FROM curated
          WHERE survived IS NULL AND pclass IS NOT NULL AND sex IS NOT NULL AND age IS NOT NULL AND fare IS NOT NULL),
 {_gnb_sql('core', 'todo', CORE_FEATURES)}
@@ -84,7 +84,7 @@ def persist_reload_model(spark: SparkSession, source_dir: str, out_dir: str | No
         (reloaded.probability() > 0.5).cast("int").alias("reloaded_prediction"))
 
 
-PERSIST_RELOAD_MODEL_SQL = f"""WITH {CORE_SQL},
+PERSIST_RELOAD_MODEL_SQL = f"""WITH {CORE_CTE},
 tr AS (SELECT * FROM core WHERE split = 'train'), te AS (SELECT * FROM core WHERE split = 'test'),
 {_gnb_sql('tr', 'te', CORE_FEATURES)}
 SELECT te.passenger_id, te.survived AS label, probability, (probability > 0.5)::INTEGER AS prediction,
@@ -110,7 +110,7 @@ def nb_gaussian_job(spark: SparkSession, source_dir: str, out_dir: str | None =
     return out
 
 
-NB_GAUSSIAN_JOB_SQL = f"""WITH {FULL_NUMERIC_SQL},
+NB_GAUSSIAN_JOB_SQL = f"""WITH {FULL_NUMERIC_CTE},
 sp AS (SELECT *, CASE WHEN {_h(43)} % 100 < 28 THEN 'test' ELSE 'train' END AS split FROM enc),
 tr AS (SELECT * FROM sp WHERE split = 'train'), te AS (SELECT * FROM sp WHERE split = 'test'),
 {_gnb_sql('tr', 'te', ENCODED_FEATURES)}
@@ -155,7 +155,7 @@ prob AS (SELECT passenger_id, max(l) FILTER (WHERE c = 1) AS l1, max(l) FILTER (
          GROUP BY passenger_id)"""
 
 
-NB_MULTINOMIAL_JOB_SQL = f"""WITH {FULL_NUMERIC_SQL},
+NB_MULTINOMIAL_JOB_SQL = f"""WITH {FULL_NUMERIC_CTE},
 sp AS (SELECT *, CASE WHEN {_h(11)} % 100 < 60 THEN 'train' ELSE 'test' END AS split FROM enc),
 tr AS (SELECT * FROM sp WHERE split = 'train'), te AS (SELECT * FROM sp WHERE split = 'test'),
 {_mnb_sql('tr', 'te', ENCODED_FEATURES)}
@@ -199,7 +199,7 @@ def _cv_gnb_sql() -> str:
   {_gnb_sql('tr', 'te', CORE_FEATURES)}
   SELECT te.passenger_id, te.survived, probability FROM te JOIN prob USING (passenger_id)))""")
     union = " UNION ALL ".join(f"SELECT * FROM f{f}" for f in range(FOLDS))
-    return f"""WITH {CORE_SQL},
+    return f"""WITH {CORE_CTE},
 t AS (SELECT *, ({_h('fold')} % {FOLDS})::INTEGER AS fold FROM core WHERE split = 'train'),
 {', '.join(parts)},
 allf AS ({union})
@@ -244,7 +244,7 @@ def nb_gaussian_params(spark: SparkSession, source_dir: str) -> DataFrame:
     return NB.gaussian_params(train, "survived", CORE_FEATURES)
 
 
-NB_GAUSSIAN_PARAMS_SQL = f"""WITH {CORE_SQL},
+NB_GAUSSIAN_PARAMS_SQL = f"""WITH {CORE_CTE},
 tr AS (SELECT * FROM core WHERE split = 'train'),
 long AS (""" + " UNION ALL ".join(
     f"SELECT survived AS class_value, '{f}' AS feature, {f}::DOUBLE AS x FROM tr" for f in CORE_FEATURES) + """),

@@ -59,7 +59,7 @@ def _h(salt, key: str = KEY) -> str:
 
 
 _TRIM = r"regexp_replace({c}, '^\s+|\s+$', '', 'g')"
-CURATED_SQL = f"""latest AS (
+CURATED_CTE = f"""latest AS (
   SELECT * FROM manifest
   QUALIFY row_number() OVER (PARTITION BY passenger_id ORDER BY recorded_at DESC,
     survived DESC NULLS LAST, pclass DESC NULLS LAST, name DESC NULLS LAST, sex DESC NULLS LAST,
@@ -76,7 +76,7 @@ curated AS (
     sailing_id, boarded_at, recorded_at
   FROM latest)"""
 
-CORE_SQL = f"""{CURATED_SQL},
+CORE_CTE = f"""{CURATED_CTE},
 core AS (
   SELECT passenger_id, survived, pclass, (sex = 'male')::INTEGER AS male, age, fare, sibsp, parch,
          CASE WHEN {_h(43)} % 100 < 28 THEN 'test' ELSE 'train' END AS split
@@ -100,7 +100,7 @@ def curate_manifest(spark: SparkSession, source_dir: str, out_dir: str | None =
     return spark.read.parquet(table)
 
 
-CURATE_MANIFEST_SQL = f"WITH {CURATED_SQL} SELECT * FROM curated"
+CURATE_MANIFEST_SQL = f"WITH {CURATED_CTE} SELECT * FROM curated"
 
 
 def complete_core_rows(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -108,7 +108,7 @@ def complete_core_rows(spark: SparkSession, source_dir: str) -> DataFrame:
     return complete_core(spark, source_dir)
 
 
-COMPLETE_CORE_ROWS_SQL = f"WITH {CORE_SQL} SELECT * FROM core"
+COMPLETE_CORE_ROWS_SQL = f"WITH {CORE_CTE} SELECT * FROM core"
 
 
 def export_splits(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -130,7 +130,7 @@ def export_splits(spark: SparkSession, source_dir: str, out_dir: str | None = No
     return back[0].unionByName(back[1]).select("split", KEY, "survived", "pclass", "sex", "age", "fare")
 
 
-EXPORT_SPLITS_SQL = f"""WITH {CORE_SQL}
+EXPORT_SPLITS_SQL = f"""WITH {CORE_CTE}
 SELECT split, passenger_id, survived, pclass, CASE WHEN male = 1 THEN 'male' ELSE 'female' END AS sex, age, fare
 FROM core"""
 
@@ -141,7 +141,7 @@ def fill_defaults(spark: SparkSession, source_dir: str) -> DataFrame:
     return P.fill_defaults(cur.select(KEY, "age", "embarked", "fare", "parch"), DEFAULTS)
 
 
-FILL_DEFAULTS_SQL = f"""WITH {CURATED_SQL}
+FILL_DEFAULTS_SQL = f"""WITH {CURATED_CTE}
 SELECT passenger_id, coalesce(age, 30.0) AS age, coalesce(embarked, 'C') AS embarked,
        coalesce(fare, 151.5) AS fare, coalesce(parch, 0) AS parch FROM curated"""
 
@@ -158,7 +158,7 @@ def unknown_ports(spark: SparkSession, source_dir: str) -> DataFrame:
     return encode_mapping(spark, source_dir).where(F.col("embarked_code").isNull()).select(KEY)
 
 
-ENCODE_MAPPING_SQL = f"""WITH {CURATED_SQL}
+ENCODE_MAPPING_SQL = f"""WITH {CURATED_CTE}
 SELECT passenger_id, CASE sex WHEN 'female' THEN 1 WHEN 'male' THEN 2 ELSE 0 END AS sex_code,
        CASE embarked WHEN 'S' THEN 0 WHEN 'C' THEN 1 WHEN 'Q' THEN 2 END AS embarked_code FROM curated"""
 
@@ -186,7 +186,7 @@ def design_matrix_dummies(spark: SparkSession, source_dir: str) -> DataFrame:
     return design_matrix(cur, "survived", ["pclass", "sex", "embarked"], ["age", "fare"])
 
 
-DESIGN_MATRIX_DUMMIES_SQL = f"""WITH {CURATED_SQL}
+DESIGN_MATRIX_DUMMIES_SQL = f"""WITH {CURATED_CTE}
 SELECT passenger_id, survived AS label, (pclass = 2)::INTEGER AS pclass_2, (pclass = 3)::INTEGER AS pclass_3,
        (sex = 'male')::INTEGER AS sex_male, (embarked = 'Q')::INTEGER AS embarked_q,
        (embarked = 'S')::INTEGER AS embarked_s, age, fare
@@ -201,7 +201,7 @@ def standardize_features(spark: SparkSession, source_dir: str) -> DataFrame:
     return out.select(KEY, "split", *[f"{c}_z" for c in CORE_FEATURES])
 
 
-STANDARDIZE_FEATURES_SQL = f"""WITH {CORE_SQL},
+STANDARDIZE_FEATURES_SQL = f"""WITH {CORE_CTE},
 s AS (SELECT avg(pclass) mp, stddev_samp(pclass) sp, avg(male) mm, stddev_samp(male) sm,
              avg(age) ma, stddev_samp(age) sa, avg(fare) mf, stddev_samp(fare) sf
       FROM core WHERE split = 'train')
@@ -226,7 +226,7 @@ def split_exact_count(spark: SparkSession, source_dir: str) -> DataFrame:
     return S.split_exact(core, KEY, TEST_SEED, n)
 
 
-SPLIT_EXACT_COUNT_SQL = f"""WITH {CORE_SQL},
+SPLIT_EXACT_COUNT_SQL = f"""WITH {CORE_CTE},
 r AS (SELECT passenger_id, row_number() OVER (ORDER BY {_h(43)}, passenger_id) AS rk, count(*) OVER () AS m FROM core)
 SELECT passenger_id, CASE WHEN rk <= m * 200 // 714 THEN 'test' ELSE 'train' END AS split FROM r"""
 
@@ -237,7 +237,7 @@ def split_by_weight(spark: SparkSession, source_dir: str) -> DataFrame:
     return core.select(KEY, S.split_weighted(KEY, 11, 80).alias("split"))
 
 
-SPLIT_BY_WEIGHT_SQL = f"""WITH {CORE_SQL}
+SPLIT_BY_WEIGHT_SQL = f"""WITH {CORE_CTE}
 SELECT passenger_id, CASE WHEN {_h(11)} % 100 < 80 THEN 'train' ELSE 'test' END AS split FROM core"""
 
 
@@ -249,7 +249,7 @@ def sample_complement(spark: SparkSession, source_dir: str) -> DataFrame:
     return out.select(KEY, "split")
 
 
-SAMPLE_COMPLEMENT_SQL = f"""WITH {CORE_SQL},
+SAMPLE_COMPLEMENT_SQL = f"""WITH {CORE_CTE},
 m AS (SELECT *, {_h(11)} % 1000 < 600 AS sampled FROM core)
 SELECT passenger_id, 'train' AS split FROM m WHERE sampled
 UNION ALL
@@ -264,7 +264,7 @@ def assign_folds(spark: SparkSession, source_dir: str) -> DataFrame:
     return train.select(KEY, S.assign_folds(KEY, 5).alias("fold"))
 
 
-ASSIGN_FOLDS_SQL = f"""WITH {CORE_SQL}
+ASSIGN_FOLDS_SQL = f"""WITH {CORE_CTE}
 SELECT passenger_id, ({_h('fold')} % 5)::INTEGER AS fold FROM core WHERE split = 'train'"""
 
 
@@ -274,7 +274,7 @@ def leave_one_out(spark: SparkSession, source_dir: str) -> DataFrame:
     return S.leave_one_out(core, KEY, "loo").select(KEY, "split")
 
 
-LEAVE_ONE_OUT_SQL = f"""WITH {CORE_SQL},
+LEAVE_ONE_OUT_SQL = f"""WITH {CORE_CTE},
 r AS (SELECT *, row_number() OVER (ORDER BY {_h('loo')}, passenger_id) AS rk FROM core)
 SELECT passenger_id, split FROM r WHERE rk > 1"""
 
@@ -284,7 +284,7 @@ def numeric_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     return R.numeric_summary(curated(spark, source_dir), NUMERIC_COLUMNS)
 
 
-NUMERIC_SUMMARY_SQL = f"WITH {CURATED_SQL} " + " UNION ALL ".join(
+NUMERIC_SUMMARY_SQL = f"WITH {CURATED_CTE} " + " UNION ALL ".join(
     f"""SELECT '{c}' AS column_name, count({c}) AS n, min({c})::DOUBLE AS min,
     quantile_cont({c}, 0.25)::DOUBLE AS q1, quantile_cont({c}, 0.5)::DOUBLE AS median,
     quantile_cont({c}, 0.75)::DOUBLE AS q3, avg({c})::DOUBLE AS mean, max({c})::DOUBLE AS max FROM curated"""
@@ -301,7 +301,7 @@ def level_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     return R.level_counts(curated(spark, source_dir), ["survived", "pclass", "sex", "embarked"])
 
 
-LEVEL_COUNTS_SQL = f"WITH {CURATED_SQL} " + " UNION ALL ".join(
+LEVEL_COUNTS_SQL = f"WITH {CURATED_CTE} " + " UNION ALL ".join(
     f"SELECT '{c}' AS column_name, {c}::VARCHAR AS level, count(*) AS n FROM curated GROUP BY {c}"
     for c in ["survived", "pclass", "sex", "embarked"])
 
@@ -326,7 +326,7 @@ def split_sizes(spark: SparkSession, source_dir: str) -> DataFrame:
                                      F.count_if(F.col("survived") == 1).alias("positives"))
 
 
-SPLIT_SIZES_SQL = f"""WITH {CORE_SQL}
+SPLIT_SIZES_SQL = f"""WITH {CORE_CTE}
 SELECT split, count(*) AS n, count(*) FILTER (WHERE survived = 1) AS positives FROM core GROUP BY split"""
 
 
@@ -337,7 +337,7 @@ def preview_rows(spark: SparkSession, source_dir: str) -> DataFrame:
     return R.preview(curated(spark, source_dir).select(*cols), KEY, 6)
 
 
-PREVIEW_ROWS_SQL = f"""WITH {CURATED_SQL}
+PREVIEW_ROWS_SQL = f"""WITH {CURATED_CTE}
 SELECT passenger_id, survived, pclass, name, sex, age, sibsp, parch, ticket, fare, cabin, embarked
 FROM curated ORDER BY passenger_id LIMIT 6"""
 
@@ -355,7 +355,7 @@ def encode_levels_table(spark: SparkSession, source_dir: str) -> DataFrame:
     return levels(curated(spark, source_dir))
 
 
-ENCODE_LEVELS_TABLE_SQL = f"""WITH {CURATED_SQL},
+ENCODE_LEVELS_TABLE_SQL = f"""WITH {CURATED_CTE},
 l AS (SELECT 'sex' AS column_name, sex AS level FROM curated WHERE sex IS NOT NULL
       UNION ALL SELECT 'embarked', coalesce(embarked, '') FROM curated
       UNION ALL SELECT 'cabin', coalesce(cabin, '') FROM curated),
@@ -382,7 +382,7 @@ def encode_full_numeric(spark: SparkSession, source_dir: str) -> DataFrame:
     return full_numeric(curated(spark, source_dir))
 
 
-FULL_NUMERIC_SQL = f"""{CURATED_SQL},
+FULL_NUMERIC_CTE = f"""{CURATED_CTE},
 l AS (SELECT 'sex' AS column_name, sex AS level FROM curated WHERE sex IS NOT NULL
       UNION ALL SELECT 'embarked', coalesce(embarked, '') FROM curated
       UNION ALL SELECT 'cabin', coalesce(cabin, '') FROM curated),
@@ -398,4 +398,4 @@ enc AS (
   LEFT JOIN lv e ON e.column_name = 'embarked' AND e.level = coalesce(k.embarked, '')
   WHERE k.survived IS NOT NULL)"""
 
-ENCODE_FULL_NUMERIC_SQL = f"WITH {FULL_NUMERIC_SQL} SELECT * FROM enc"
+ENCODE_FULL_NUMERIC_SQL = f"WITH {FULL_NUMERIC_CTE} SELECT * FROM enc"

@@ -37,8 +37,8 @@ def _counts(spark, source_dir, split: str | None = None) -> DataFrame:
     return M.confusion_counts(rs, BY, label="label", prediction="predicted")
 
 
-DISTINCT_SCORES_SQL = "rs AS (SELECT DISTINCT * FROM run_scores)"
-COUNTS_SQL = f"""{DISTINCT_SCORES_SQL},
+DISTINCT_SCORES_CTE = "rs AS (SELECT DISTINCT * FROM run_scores)"
+COUNTS_CTE = f"""{DISTINCT_SCORES_CTE},
 c AS (
   SELECT run_id, split,
          count(*) FILTER (WHERE label = 1 AND predicted = 1) AS tp,
@@ -57,7 +57,7 @@ def accuracy_by_run(spark: SparkSession, source_dir: str) -> DataFrame:
                     acc.alias("accuracy"), (1 - acc).alias("error_rate"))
 
 
-ACCURACY_BY_RUN_SQL = f"""WITH {DISTINCT_SCORES_SQL}
+ACCURACY_BY_RUN_SQL = f"""WITH {DISTINCT_SCORES_CTE}
 SELECT run_id, split, count(*) AS n,
        count(*) FILTER (WHERE predicted = label) AS correct,
        (count(*) FILTER (WHERE predicted = label))::DOUBLE / count(*) AS accuracy,
@@ -70,7 +70,7 @@ def confusion_counts_by_run(spark: SparkSession, source_dir: str) -> DataFrame:
     return _counts(spark, source_dir).select(*BY, "tp", "tn", "fp", "fn")
 
 
-CONFUSION_COUNTS_BY_RUN_SQL = f"WITH {COUNTS_SQL} SELECT run_id, split, tp, tn, fp, fn FROM c"
+CONFUSION_COUNTS_BY_RUN_SQL = f"WITH {COUNTS_CTE} SELECT run_id, split, tp, tn, fp, fn FROM c"
 
 
 def confusion_matrix_long(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -78,7 +78,7 @@ def confusion_matrix_long(spark: SparkSession, source_dir: str) -> DataFrame:
     return M.confusion_long(_counts(spark, source_dir), BY).drop("_total")
 
 
-CONFUSION_MATRIX_LONG_SQL = f"""WITH {DISTINCT_SCORES_SQL},
+CONFUSION_MATRIX_LONG_SQL = f"""WITH {DISTINCT_SCORES_CTE},
 g AS (SELECT DISTINCT run_id, split FROM rs WHERE predicted IS NOT NULL),
 cells AS (SELECT * FROM (VALUES (0, 0), (0, 1), (1, 0), (1, 1)) v(label, predicted))
 SELECT g.run_id, g.split, cells.label, cells.predicted, count(r.run_id) AS n
@@ -94,7 +94,7 @@ def confusion_proportions(spark: SparkSession, source_dir: str) -> DataFrame:
     return long.select(*BY, "label", "predicted", ratio("n", "_total").alias("share"))
 
 
-CONFUSION_PROPORTIONS_SQL = f"""WITH {DISTINCT_SCORES_SQL},
+CONFUSION_PROPORTIONS_SQL = f"""WITH {DISTINCT_SCORES_CTE},
 g AS (SELECT run_id, split, count(*) AS total FROM rs WHERE predicted IS NOT NULL GROUP BY ALL),
 cells AS (SELECT * FROM (VALUES (0, 0), (0, 1), (1, 0), (1, 1)) v(label, predicted))
 SELECT g.run_id, g.split, cells.label, cells.predicted, count(r.run_id)::DOUBLE / any_value(g.total) AS share
@@ -114,7 +114,7 @@ def confusion_report(spark: SparkSession, source_dir: str) -> DataFrame:
     return M.confusion_report(_counts(spark, source_dir)).select(*BY, *REPORT_COLUMNS)
 
 
-CONFUSION_REPORT_SQL = f"""WITH {COUNTS_SQL},
+CONFUSION_REPORT_SQL = f"""WITH {COUNTS_CTE},
 r AS (SELECT *, (tp + tn)::DOUBLE / n AS po,
         ((tp + fp) * (tp + fn) + (tn + fn) * (tn + fp))::DOUBLE / (n * n) AS pe,
         CASE WHEN tp + fn > 0 THEN tp::DOUBLE / (tp + fn) END AS sens,
@@ -158,7 +158,7 @@ def class_metrics(spark: SparkSession, source_dir: str) -> DataFrame:
     return M.class_metrics(_counts(spark, source_dir), BY)
 
 
-CLASS_METRICS_SQL = f"""WITH {COUNTS_SQL},
+CLASS_METRICS_SQL = f"""WITH {COUNTS_CTE},
 pc AS (
   SELECT run_id, split, 1 AS class_value,
     CASE WHEN tp + fp > 0 THEN tp::DOUBLE / (tp + fp) ELSE 0 END AS precision,
@@ -177,7 +177,7 @@ def weighted_metrics(spark: SparkSession, source_dir: str) -> DataFrame:
         *BY, "weighted_precision", "weighted_recall", "weighted_f1", "weighted_fpr")
 
 
-WEIGHTED_METRICS_SQL = f"""WITH {COUNTS_SQL},
+WEIGHTED_METRICS_SQL = f"""WITH {COUNTS_CTE},
 k AS (
   SELECT run_id, split, n, tp + fn AS nc,
     CASE WHEN tp + fp > 0 THEN tp::DOUBLE / (tp + fp) ELSE 0 END AS p,
@@ -201,7 +201,7 @@ def label_auc(spark: SparkSession, source_dir: str) -> DataFrame:
     return c.select(*BY, M.label_auc(c).alias("label_auc"))
 
 
-LABEL_AUC_SQL = f"""WITH {COUNTS_SQL}
+LABEL_AUC_SQL = f"""WITH {COUNTS_CTE}
 SELECT run_id, split,
   CASE WHEN tp + fn > 0 AND tn + fp > 0 THEN (tp::DOUBLE / (tp + fn) + tn::DOUBLE / (tn + fp)) / 2 END AS label_auc
 FROM c"""
@@ -215,7 +215,7 @@ def misclassified_rows(spark: SparkSession, source_dir: str) -> DataFrame:
                      F.when(F.col("label") == 0, "fp").when(F.col("label") == 1, "fn").alias("outcome"))
 
 
-MISCLASSIFIED_ROWS_SQL = f"""WITH {DISTINCT_SCORES_SQL}
+MISCLASSIFIED_ROWS_SQL = f"""WITH {DISTINCT_SCORES_CTE}
 SELECT run_id, passenger_id, split, label, predicted::INTEGER AS predicted,
        CASE WHEN label = 0 THEN 'fp' WHEN label = 1 THEN 'fn' END AS outcome
 FROM rs WHERE predicted IS NOT NULL AND predicted <> label"""
@@ -231,7 +231,7 @@ def threshold_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     return _thresholds(spark, source_dir).select(*BY, "threshold", "tp", "fp", "pos", "neg")
 
 
-VALID_SCORES_SQL = f"""{DISTINCT_SCORES_SQL},
+VALID_SCORES_CTE = f"""{DISTINCT_SCORES_CTE},
 v AS (SELECT * FROM rs WHERE score IS NOT NULL AND NOT isnan(score)),
 t AS (SELECT run_id, split, score AS threshold,
              count(*) FILTER (WHERE label = 1) AS p_at, count(*) FILTER (WHERE label = 0) AS n_at
@@ -245,7 +245,7 @@ tc AS (SELECT run_id, split, threshold, p_at, n_at,
        WINDOW w AS (PARTITION BY run_id, split ORDER BY threshold DESC
                     ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW))"""
 
-THRESHOLD_COUNTS_SQL = f"WITH {VALID_SCORES_SQL} SELECT run_id, split, threshold, tp, fp, pos, neg FROM tc"
+THRESHOLD_COUNTS_SQL = f"WITH {VALID_SCORES_CTE} SELECT run_id, split, threshold, tp, fp, pos, neg FROM tc"
 
 
 def threshold_metrics(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -254,7 +254,7 @@ def threshold_metrics(spark: SparkSession, source_dir: str) -> DataFrame:
         *BY, "threshold", "precision", "recall", "f1", "f2")
 
 
-THRESHOLD_METRICS_SQL = f"""WITH {VALID_SCORES_SQL},
+THRESHOLD_METRICS_SQL = f"""WITH {VALID_SCORES_CTE},
 pr AS (SELECT *, tp::DOUBLE / (tp + fp) AS p, CASE WHEN pos > 0 THEN tp::DOUBLE / pos END AS r FROM tc)
 SELECT run_id, split, threshold, p AS precision, r AS recall,
   CASE WHEN p IS NULL OR r IS NULL THEN NULL WHEN p + r = 0 THEN 0 ELSE 2 * p * r / (p + r) END AS f1,
@@ -267,7 +267,7 @@ def roc_curve(spark: SparkSession, source_dir: str) -> DataFrame:
     return M.roc_points(_thresholds(spark, source_dir), BY)
 
 
-ROC_CURVE_SQL = f"""WITH {VALID_SCORES_SQL},
+ROC_CURVE_SQL = f"""WITH {VALID_SCORES_CTE},
 ok AS (SELECT * FROM tc WHERE pos > 0 AND neg > 0)
 SELECT run_id, split, point::INTEGER AS point, threshold, fp::DOUBLE / neg AS fpr, tp::DOUBLE / pos AS tpr FROM ok
 UNION ALL
@@ -279,7 +279,7 @@ def roc_auc(spark: SparkSession, source_dir: str) -> DataFrame:
     return M.roc_auc(_thresholds(spark, source_dir), BY)
 
 
-ROC_AUC_SQL = f"""WITH {DISTINCT_SCORES_SQL},
+ROC_AUC_SQL = f"""WITH {DISTINCT_SCORES_CTE},
 v AS (SELECT * FROM rs WHERE score IS NOT NULL AND NOT isnan(score)),
 g AS (SELECT run_id, split, count(*) FILTER (WHERE label = 1) AS pos,
              count(*) FILTER (WHERE label = 0) AS neg FROM v GROUP BY ALL),
@@ -296,7 +296,7 @@ def pr_curve(spark: SparkSession, source_dir: str) -> DataFrame:
     return M.pr_points(_thresholds(spark, source_dir), BY)
 
 
-PR_CURVE_SQL = f"""WITH {VALID_SCORES_SQL},
+PR_CURVE_SQL = f"""WITH {VALID_SCORES_CTE},
 ok AS (SELECT * FROM tc WHERE pos > 0),
 pts AS (SELECT run_id, split, point::INTEGER AS point, threshold, tp::DOUBLE / pos AS recall,
                tp::DOUBLE / (tp + fp) AS precision FROM ok)
@@ -310,7 +310,7 @@ def pr_auc(spark: SparkSession, source_dir: str) -> DataFrame:
     return M.pr_auc(_thresholds(spark, source_dir), BY)
 
 
-PR_AUC_SQL = f"""WITH {VALID_SCORES_SQL},
+PR_AUC_SQL = f"""WITH {VALID_SCORES_CTE},
 pts AS (SELECT run_id, split, point, tp::DOUBLE / pos AS r, tp::DOUBLE / (tp + fp) AS p FROM tc WHERE pos > 0),
 seq AS (SELECT *, lag(r) OVER w AS r0, lag(p) OVER w AS p0,
                first_value(p) OVER w AS p1
