@@ -21,6 +21,8 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tablelearn.session import checkpoint_dir
+
 
 @dataclass
 class ModelSpec:
@@ -71,6 +73,12 @@ def linear_predictor(features: Sequence[str], coef, intercept: bool, center=None
     return eta
 
 
+def checkpoint_once(df: DataFrame) -> DataFrame:
+    """Reliably checkpoint ``df`` into the session's shared checkpoint folder."""
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def _softplus(eta: Column) -> Column:
     return F.when(eta > 0, eta + F.log1p(F.exp(-eta))).otherwise(F.log1p(F.exp(eta)))
 
@@ -79,12 +87,31 @@ def _lit_table(values: list[list[float]]) -> Column:
     return F.array(*[F.array(*[F.lit(float(v)) for v in row]) for row in values])
 
 
+def _row_terms(loss: str, eta: Column, y: Column, smoothing: float):
+    """(loss, first derivative, second derivative) of one row's loss in the margin eta."""
+    if loss == "logistic":
+        prob = 1.0 / (1.0 + F.exp(-eta))
+        return _softplus(eta) - y * eta, prob - y, prob * (1.0 - prob)
+    # smoothed hinge on z = s * eta with s = 2y - 1: quadratic within ``smoothing`` below 1
+    sgn = y * 2.0 - 1.0
+    z = sgn * eta
+    d = float(smoothing)
+    value = F.when(z >= 1, 0.0).when(z > 1 - d, (1 - z) * (1 - z) / (2 * d)).otherwise(1 - z - d / 2)
+    first = F.when(z >= 1, 0.0).when(z > 1 - d, -(1 - z) / d).otherwise(-1.0) * sgn
+    second = F.when((z < 1) & (z > 1 - d), 1.0 / d).otherwise(0.0)
+    return value, first, second
+
+
 def fit_logistic_batch(df: DataFrame, label: str, features: Sequence[str], models: Sequence[ModelSpec],
-                       intercept: bool = True, max_iter: int = 100, tol: float = 1e-10) -> list[LogisticFit]:
+                       intercept: bool = True, max_iter: int = 100, tol: float = 1e-10,
+                       loss: str = "logistic", smoothing: float = 1.0, init=None,
+                       checkpoint: bool = True) -> list[LogisticFit]:
     """Fit every model of ``models`` on its rows of ``df``; returns one fit per spec.
 
-    ``df`` should be cached by the caller when it is expensive to recompute;
-    each iteration reads it once.
+    ``loss`` is ``"logistic"`` or ``"hinge"`` (a hinge smoothed quadratically
+    over a band of width ``smoothing`` below margin 1).  ``df`` should be
+    cached by the caller when it is expensive to recompute; each iteration
+    reads it once.
     """
     features = list(features)
     p = len(features) + (1 if intercept else 0)
@@ -92,6 +119,9 @@ def fit_logistic_batch(df: DataFrame, label: str, features: Sequence[str], model
     base = df.select(F.col(label).cast("double").alias("_y"),
                      *[F.col(f).cast("double").alias(f"_x{j}") for j, f in enumerate(features)],
                      *[m.include.alias(f"_in{i}") for i, m in enumerate(models)])
+    # the optimiser reads these few columns many times: write them once and cut the lineage
+    if checkpoint:
+        base = checkpoint_once(base)
     member = F.array(*[F.when(F.col(f"_in{i}"), F.lit(i)) for i in range(k)])
     rows = base.select("_y", *[f"_x{j}" for j in range(len(features))], F.explode(member).alias("_m")) \
         .where(F.col("_m").isNotNull())
@@ -102,42 +132,44 @@ def fit_logistic_batch(df: DataFrame, label: str, features: Sequence[str], model
     pen = np.ones(p)
     if intercept:
         pen[0] = 0.0
+    # keeps the Newton system solvable when no row lies in the hinge's curved band
+    floor = 1e-10 if loss != "logistic" else 0.0
 
-    w_acc = np.zeros((k, p))
-    w_cur = np.zeros((k, p))
+    # Built once: each model's standardised features and the aggregate of loss,
+    # gradient and Hessian terms; a pass only supplies the current weights.
+    mi = F.col("_m") + 1
+    C = F.lit(centers)
+    Sc = F.lit(scales)
+    zs = [F.lit(1.0)] if intercept else []
+    zs += [(F.col(f"_x{j}") - F.element_at(F.element_at(C, mi), j + 1)) / F.element_at(F.element_at(Sc, mi), j + 1)
+           for j in range(len(features))]
+    rows_z = rows.select("_m", "_y", *[z.alias(f"_z{j}") for j, z in enumerate(zs)])
+    value, first, second = _row_terms(loss, F.col("_eta"), F.col("_y"), smoothing)
+    aggs = [F.count(F.lit(1)).alias("n"), F.sum(-value).alias("ll")]
+    aggs += [F.sum(first * F.col(f"_z{j}")).alias(f"g{j}") for j in range(p)]
+    aggs += [F.sum(second * F.col(f"_z{a}") * F.col(f"_z{b}")).alias(f"h{a}_{b}")
+             for a in range(p) for b in range(a, p)]
+    eta_terms = " + ".join(f"element_at(_wm, {j + 1}) * _z{j}" for j in range(p))
+
+    w_acc = np.zeros((k, p)) if init is None else np.array(init, dtype=float)
+    w_cur = w_acc.copy()
     obj_acc = np.full(k, np.inf)
-    delta = np.zeros((k, p))
-    step = np.ones(k)
+    grad_acc = np.zeros((k, p))
+    hess_acc = np.zeros((k, p, p))
+    # Levenberg-Marquardt damping: grows after a rejected step, shrinks after an accepted one
+    damping = np.full(k, 1e-12 if loss == "logistic" else 1e-6)
     active = np.ones(k, dtype=bool)
     iters = np.zeros(k, dtype=int)
     converged = np.zeros(k, dtype=bool)
     last = {}
 
-    for _ in range(max_iter * 4):
+    for _ in range(max_iter * 3):
         if not active.any():
             break
         ids = [int(i) for i in np.flatnonzero(active)]
-        W = _lit_table(w_cur.tolist())
-        C = _lit_table(centers)
-        Sc = _lit_table(scales)
-        m = F.col("_m") + 1
-        w = F.element_at(W, m)
-        xs = [F.lit(1.0)] if intercept else []
-        xs += [(F.col(f"_x{j}") - F.element_at(F.element_at(C, m), j + 1)) / F.element_at(F.element_at(Sc, m), j + 1)
-               for j in range(len(features))]
-        eta = None
-        for j, x in enumerate(xs):
-            term = F.element_at(w, j + 1) * x
-            eta = term if eta is None else eta + term
-        step_rows = rows.where(F.col("_m").isin(ids)).select("_m", "_y", *[x.alias(f"_z{j}") for j, x in enumerate(xs)],
-                                                           eta.alias("_eta"))
-        prob = 1.0 / (1.0 + F.exp(-F.col("_eta")))
-        wt = prob * (1.0 - prob)
-        aggs = [F.count(F.lit(1)).alias("n"),
-                F.sum(F.col("_y") * F.col("_eta") - _softplus(F.col("_eta"))).alias("ll")]
-        aggs += [F.sum((prob - F.col("_y")) * F.col(f"_z{j}")).alias(f"g{j}") for j in range(p)]
-        aggs += [F.sum(wt * F.col(f"_z{a}") * F.col(f"_z{b}")).alias(f"h{a}_{b}")
-                 for a in range(p) for b in range(a, p)]
+        step_rows = rows_z.where(F.col("_m").isin(ids)) \
+            .withColumn("_wm", F.element_at(F.lit(w_cur.tolist()), mi)) \
+            .withColumn("_eta", F.expr(eta_terms))
         res = {r["_m"]: r for r in step_rows.groupBy("_m").agg(*aggs).collect()}
         for i in ids:
             r = res.get(i)
@@ -145,34 +177,37 @@ def fit_logistic_batch(df: DataFrame, label: str, features: Sequence[str], model
                 active[i] = False
                 continue
             n = r["n"]
-            g = np.array([r[f"g{j}"] for j in range(p)]) / n
-            H = np.zeros((p, p))
-            for a in range(p):
-                for b in range(a, p):
-                    H[a, b] = H[b, a] = r[f"h{a}_{b}"]
+            iters[i] += 1
             obj = -r["ll"] / n + 0.5 * l2[i] * float(np.sum(pen * w_cur[i] ** 2))
-            if obj > obj_acc[i] + 1e-12 * max(1.0, abs(obj_acc[i])) and step[i] > 1e-6:
-                step[i] /= 2.0
-                w_cur[i] = w_acc[i] - step[i] * delta[i]
-                continue
-            w_acc[i] = w_cur[i].copy()
-            obj_acc[i] = obj
-            grad = g + l2[i] * pen * w_acc[i]
-            hess = H / n + l2[i] * np.diag(pen)
+            accepted = obj <= obj_acc[i] + 1e-13 * max(1.0, abs(obj))
+            if accepted:
+                H = np.zeros((p, p))
+                for a in range(p):
+                    for b in range(a, p):
+                        H[a, b] = H[b, a] = r[f"h{a}_{b}"]
+                w_acc[i] = w_cur[i].copy()
+                obj_acc[i] = obj
+                grad_acc[i] = np.array([r[f"g{j}"] for j in range(p)]) / n + l2[i] * pen * w_acc[i]
+                hess_acc[i] = H / n + l2[i] * np.diag(pen)
+                last[i] = (n, r["ll"], H)
+                damping[i] = max(damping[i] / 10.0, 1e-12)
+            else:
+                damping[i] *= 10.0
+            system = hess_acc[i] + (damping[i] + floor) * np.eye(p)
             try:
-                delta[i] = np.linalg.solve(hess, grad)
+                delta = np.linalg.solve(system, grad_acc[i])
             except np.linalg.LinAlgError:
-                delta[i] = np.linalg.lstsq(hess, grad, rcond=None)[0]
-            iters[i] += 1
-            last[i] = (n, r["ll"], H)
-            if np.max(np.abs(delta[i])) < tol * (1.0 + np.max(np.abs(w_acc[i]))) or iters[i] >= max_iter:
-                converged[i] = iters[i] < max_iter or np.max(np.abs(delta[i])) < tol * (1.0 + np.max(np.abs(w_acc[i])))
-                if converged[i]:
-                    w_acc[i] = w_acc[i] - delta[i]
+                delta = np.linalg.lstsq(system, grad_acc[i], rcond=None)[0]
+            if np.max(np.abs(delta)) < tol * (1.0 + np.max(np.abs(w_acc[i]))):
+                # the next step changes nothing that matters: take it and stop
+                w_acc[i] = w_acc[i] - delta
+                converged[i] = True
                 active[i] = False
                 continue
-            step[i] = 1.0
-            w_cur[i] = w_acc[i] - delta[i]
+            if iters[i] >= max_iter:
+                active[i] = False
+                continue
+            w_cur[i] = w_acc[i] - delta
 
     fits = []
     for i, spec in enumerate(models):
@@ -185,6 +220,32 @@ def fit_logistic_batch(df: DataFrame, label: str, features: Sequence[str], model
     return fits
 
 
+# Smoothing schedule of the hinge loss; the last band is narrow enough that
+# the solution is the hinge-loss optimum to within the solver's tolerance.
+HINGE_SMOOTHING = (2.0, 0.2, 0.02, 0.002)
+
+
+def fit_hinge_batch(df: DataFrame, label: str, features: Sequence[str], models: Sequence[ModelSpec],
+                    intercept: bool = True, max_iter: int = 15) -> list[LogisticFit]:
+    """Linear SVMs: mean hinge loss + (l2 / 2) ||w||^2, many models per pass.
+
+    Solved by Newton's method on a quadratically smoothed hinge whose band
+    shrinks in steps, each stage starting from the previous solution.
+    """
+    features = list(features)
+    narrow = checkpoint_once(df.select(
+        F.col(label).alias("_label"), *[F.col(f).alias(f"_f{j}") for j, f in enumerate(features)],
+        *[m.include.alias(f"_inc{i}") for i, m in enumerate(models)]))
+    specs = [ModelSpec(F.col(f"_inc{i}"), m.l2, m.center, m.scale) for i, m in enumerate(models)]
+    names = [f"_f{j}" for j in range(len(features))]
+    fits = None
+    for d in HINGE_SMOOTHING:
+        init = None if fits is None else [f.coef for f in fits]
+        fits = fit_logistic_batch(narrow, "_label", names, specs, intercept=intercept, max_iter=max_iter,
+                                  tol=1e-8, loss="hinge", smoothing=d, init=init, checkpoint=False)
+    return fits
+
+
 def fit_logistic(df: DataFrame, label: str, features: Sequence[str], l2: float = 0.0, intercept: bool = True,
                  center=None, scale=None, max_iter: int = 100) -> LogisticFit:
     """Fit one logistic model on all rows of ``df``."""

@@ -203,3 +203,33 @@ def standardize(df: DataFrame, train: DataFrame, cols: Sequence[str], suffix: st
 def assemble_array(cols: Sequence[str]) -> Column:
     """Ordered feature array of doubles."""
     return F.array(*[F.col(c).cast("double") for c in cols])
+
+
+def fold_standardizers(df: DataFrame, cols: Sequence[str], fold_col: str, folds: int) -> dict:
+    """Mean and sample deviation of ``cols`` over every fold's complement and over all rows.
+
+    One aggregation of per-fold counts, sums and sums of squares; the
+    complement statistics of each fold follow by subtraction.  Returns
+    ``{fold: (means, sds)}`` with the key ``None`` for all rows.
+    """
+    import math
+
+    rows = df.groupBy(fold_col).agg(
+        F.count(F.lit(1)).alias("_n"),
+        *[F.sum(F.col(c).cast("double")).alias(f"_s{j}") for j, c in enumerate(cols)],
+        *[F.sum(F.col(c).cast("double") ** 2).alias(f"_q{j}") for j, c in enumerate(cols)]).collect()
+
+    def stats(selected):
+        n = sum(r["_n"] for r in selected)
+        means, sds = [], []
+        for j in range(len(cols)):
+            s = sum(r[f"_s{j}"] or 0.0 for r in selected)
+            q = sum(r[f"_q{j}"] or 0.0 for r in selected)
+            m = s / n if n else 0.0
+            means.append(m)
+            sds.append(math.sqrt(max(q - n * m * m, 0.0) / (n - 1)) if n > 1 else 0.0)
+        return means, [sd if sd > 0 else 1.0 for sd in sds]
+
+    out = {f: stats([r for r in rows if r[fold_col] != f]) for f in range(folds)}
+    out[None] = stats(rows)
+    return out
