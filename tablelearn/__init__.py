@@ -15,3 +15,11 @@ Sub-packages:
 """
 
 __version__ = "0.1.0"
+
+import sys as _sys
+
+from pyspark import cloudpickle as _cloudpickle
+
+# Functions and models shipped to executors (pandas UDFs, mapInPandas steps)
+# carry the library's code with them, so executors need no installed copy.
+_cloudpickle.register_pickle_by_value(_sys.modules[__name__])

@@ -10,17 +10,11 @@ from __future__ import annotations
 
 import math
 
-import sys
-
 import numpy as np
 import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
-# Ship these helpers with the UDFs, so executors need no installed copy of the package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 _TINY = 1e-300
 _EPS = 1e-15
 _MAX_TERMS = 1_000_000

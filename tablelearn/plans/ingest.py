@@ -55,3 +55,10 @@ def ingest_libsvm(spark: SparkSession, source_dir: str, out_dir: str | None = No
     out_dir = out_dir or work_dir(spark, "ingest_libsvm")
     table = _write(parse_libsvm(spark, source_dir), out_dir)
     return spark.read.parquet(table)
+
+
+def ingest_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Raw CSV lines rejected by the passenger ingestion, with the reason."""
+    lines = read_table(spark, source_dir, "manifest_lines").select("line_id", "file_name", "line")
+    rejected = parse_manifest_lines(spark, source_dir).quarantined
+    return rejected.join(lines, ["line_id", "file_name"]).select("line_id", "file_name", "line", "reason")

@@ -399,3 +399,16 @@ enc AS (
   WHERE k.survived IS NOT NULL)"""
 
 ENCODE_FULL_NUMERIC_SQL = f"WITH {FULL_NUMERIC_CTE} SELECT * FROM enc"
+
+
+def curation_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One row: manifest rows, exact repeats removed, superseded versions removed
+    and passengers kept by the curation."""
+    return P.curation_counts(read_table(spark, source_dir, "manifest"))
+
+
+CURATION_REPORT_SQL = """WITH d AS (SELECT DISTINCT * FROM manifest)
+SELECT (SELECT count(*) FROM manifest) AS input_rows,
+       (SELECT count(*) FROM manifest) - (SELECT count(*) FROM d) AS exact_repeats,
+       (SELECT count(*) FROM d) - (SELECT count(DISTINCT passenger_id) FROM manifest) AS superseded,
+       (SELECT count(DISTINCT passenger_id) FROM manifest) AS passengers"""
