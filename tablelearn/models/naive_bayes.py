@@ -65,7 +65,7 @@ class GaussianNB:
         return spark.createDataFrame(rows, "class_value int, feature string, prior double, mean double, sd double")
 
     def save(self, spark: SparkSession, path: str) -> None:
-        self.params_frame(spark).coalesce(1).write.mode("overwrite").parquet(path)
+        self.params_frame(spark).coalesce(1).write.parquet(path)
 
     @staticmethod
     def load(spark: SparkSession, path: str, features: Sequence[str]) -> "GaussianNB":

@@ -19,7 +19,7 @@ from pyspark.ml.classification import LinearSVC
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablelearn.models.logistic import fit_logistic
+from tablelearn.models.logistic import checkpoint_once, fit_logistic
 
 
 def margin(features: Sequence[str], w, intercept: float = 0.0) -> Column:
@@ -37,21 +37,20 @@ def fit_subgradient(train: DataFrame, label: str, features: Sequence[str], steps
     Labels 0/1 are used as y = 2 label - 1.  No intercept, no feature scaling.
     """
     features = list(features)
-    data = train.select((F.col(label).cast("double") * 2 - 1).alias("_y"),
-                        *[F.col(f).cast("double").alias(f"_x{j}") for j, f in enumerate(features)]).cache()
+    data = checkpoint_once(train.select((F.col(label).cast("double") * 2 - 1).alias("_y"),
+                                        *[F.col(f).cast("double").alias(f"_x{j}") for j, f in enumerate(features)]))
     n = data.count()
     w = np.zeros(len(features))
+    # built once; each step only parses the margin with the current weights
+    active = F.col("_y") * F.col("_mw") < 1
+    sums = [F.sum(F.when(active, -F.col("_y") * F.col(f"_x{j}")).otherwise(0.0)).alias(f"g{j}")
+            for j in range(len(features))]
     for t in range(1, steps + 1):
-        m = F.lit(0.0)
-        for j, v in enumerate(w):
-            m = m + F.lit(float(v)) * F.col(f"_x{j}")
-        active = F.col("_y") * m < 1
-        row = data.agg(*[F.sum(F.when(active, -F.col("_y") * F.col(f"_x{j}")).otherwise(0.0)).alias(f"g{j}")
-                         for j in range(len(features))]).first()
+        margin_sql = " + ".join(f"({float(v)!r}) * _x{j}" for j, v in enumerate(w)) or "0.0"
+        row = data.withColumn("_mw", F.expr(margin_sql)).agg(*sums).first()
         g = np.array([row[f"g{j}"] or 0.0 for j in range(len(features))]) / max(n, 1)
         a = step_size / math.sqrt(t)
         w = w * (1.0 - reg * a) - a * g
-    data.unpersist()
     return w
 
 

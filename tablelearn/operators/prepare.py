@@ -159,8 +159,10 @@ def apply_levels(df: DataFrame, col: str, levels: DataFrame, null_as: str | None
                  missing_code: int | None = None, out: str | None = None) -> DataFrame:
     """Replace ``col`` by its code from a level table made by :func:`level_table`.
 
-    The level table is small (one row per distinct level); the join lets the
-    optimizer broadcast it when its measured size allows and shuffle otherwise.
+    The level table has one row per distinct level.  It is counted first and
+    broadcast when within bounds, so a level shared by most rows (an empty
+    cabin) never concentrates in one shuffle partition; beyond the bound a
+    shuffle join with adaptive skew splitting is used.
     """
     out = out or col
     key = F.col(col).cast("string")
@@ -169,9 +171,10 @@ def apply_levels(df: DataFrame, col: str, levels: DataFrame, null_as: str | None
     codes = levels.where(F.col("column_name") == col).select(
         F.col("level").alias(f"_lvl_{col}"), F.col("code").alias(f"_code_{col}")
     )
-    joined = df.withColumn(f"_key_{col}", key).join(
-        codes, F.col(f"_key_{col}") == F.col(f"_lvl_{col}"), "left"
-    )
+    from tablelearn.operators.joins import join_small
+
+    joined = join_small(df.withColumn(f"_key_{col}", key), codes,
+                        F.col(f"_key_{col}") == F.col(f"_lvl_{col}"), "left")
     code = F.col(f"_code_{col}")
     if missing_code is not None:
         code = F.coalesce(code, F.lit(missing_code))

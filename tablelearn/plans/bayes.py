@@ -105,7 +105,7 @@ def nb_gaussian_job(spark: SparkSession, source_dir: str, out_dir: str | None =
     model = NB.fit_gaussian(enc.where(F.col("split") == "train"), "survived", ENCODED_FEATURES)
     out = _scored(enc.where(F.col("split") == "test"), model.probability())
     counts = M.confusion_counts(out.withColumn("_g", F.lit(0)), ["_g"])
-    M.confusion_long(counts, ["_g"]).drop("_g", "_total").write.mode("overwrite").parquet(
+    M.confusion_long(counts, ["_g"]).drop("_g", "_total").write.parquet(
         os.path.join(out_dir, "confusion_matrix"))
     return out
 
@@ -135,11 +135,11 @@ def nb_multinomial_job(spark: SparkSession, source_dir: str, out_dir: str | None
                       model.prediction().alias("prediction"))
     g = out.withColumn("_g", F.lit(0))
     counts = M.confusion_counts(g, ["_g"]).cache()
-    M.accuracy_from_counts(counts).drop("_g").write.mode("overwrite").parquet(os.path.join(out_dir, "accuracy"))
-    M.confusion_long(counts, ["_g"]).drop("_g", "_total").write.mode("overwrite").parquet(
+    M.accuracy_from_counts(counts).drop("_g").write.parquet(os.path.join(out_dir, "accuracy"))
+    M.confusion_long(counts, ["_g"]).drop("_g", "_total").write.parquet(
         os.path.join(out_dir, "confusion_matrix"))
-    M.roc_points(M.threshold_counts(g, ["_g"], score="probability"), ["_g"]).drop("_g").write.mode(
-        "overwrite").parquet(os.path.join(out_dir, "roc_points"))
+    M.roc_points(M.threshold_counts(g, ["_g"], score="probability"), ["_g"]).drop("_g").write.parquet(
+        os.path.join(out_dir, "roc_points"))
     return out
 
 

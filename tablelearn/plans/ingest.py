@@ -33,8 +33,8 @@ def parse_manifest_lines(spark: SparkSession, source_dir: str) -> text.Parsed:
 
 def _write(parsed: text.Parsed, out_dir: str) -> str:
     table = os.path.join(out_dir, "records")
-    parsed.accepted.write.mode("overwrite").parquet(table)
-    parsed.quarantined.write.mode("overwrite").parquet(os.path.join(out_dir, "quarantine"))
+    parsed.accepted.write.parquet(table)
+    parsed.quarantined.write.parquet(os.path.join(out_dir, "quarantine"))
     return table
 
 

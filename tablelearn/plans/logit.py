@@ -55,7 +55,7 @@ def logit_glm_holdout(spark: SparkSession, source_dir: str, out_dir: str | None
     test = core.where(F.col("split") == "test")
     scored = test.select(KEY, F.col("survived").alias("label"), fit.probability(GLM_FEATURES).alias("probability"))
     scored = scored.withColumn("prediction", (F.col("probability") > 0.5).cast("int"))
-    scored.write.mode("overwrite").parquet(os.path.join(out_dir, "predictions"))
+    scored.write.parquet(os.path.join(out_dir, "predictions"))
     return holdout_summary(spark.read.parquet(os.path.join(out_dir, "predictions")), fit.n)
 
 
@@ -146,7 +146,7 @@ def ridge_logit_cv(spark: SparkSession, source_dir: str, out_dir: str | None = N
         errs[lam] = F.avg(wrong.cast("double")).alias(f"e{j}")
     row = train.agg(*errs.values()).first()
     cv = [(lam, float(row[f"e{j}"])) for j, lam in enumerate(RIDGE_GRID)]
-    spark.createDataFrame(cv, "lambda double, cv_error double").write.mode("overwrite").parquet(
+    spark.createDataFrame(cv, "lambda double, cv_error double").write.parquet(
         os.path.join(out_dir, "cv_errors"))
     best_lam, best_err = min(cv, key=lambda t: (t[1], -t[0]))
     means, sds = _standardizer_for(train, feats)
@@ -170,7 +170,7 @@ def logit_lbfgs_curves(spark: SparkSession, source_dir: str, out_dir: str | None
     test = core.where(F.col("split") == "test").select(
         F.col("survived").alias("label"), fit.probability(CORE_FEATURES).alias("probability"))
     tc = M.threshold_counts(_one_group(test), ["_g"], score="probability").cache()
-    M.roc_auc(tc, ["_g"]).join(M.pr_auc(tc, ["_g"]), "_g").drop("_g").write.mode("overwrite").parquet(
+    M.roc_auc(tc, ["_g"]).join(M.pr_auc(tc, ["_g"]), "_g").drop("_g").write.parquet(
         os.path.join(out_dir, "areas"))
     return M.threshold_metrics(tc).select("threshold", "tp", "fp", "precision", "recall", "f1", "f2", "fpr")
 
@@ -181,7 +181,7 @@ def logit_libsvm_job(spark: SparkSession, source_dir: str, out_dir: str | None =
     and label AUC.  Quarantined lines and test predictions are written."""
     out_dir = out_dir or work_dir(spark, "logit_libsvm_job")
     parsed = parse_libsvm(spark, source_dir)
-    parsed.quarantined.write.mode("overwrite").parquet(os.path.join(out_dir, "quarantine"))
+    parsed.quarantined.write.parquet(os.path.join(out_dir, "quarantine"))
     rows = parsed.accepted.select("line_id", "label", *[F.col("features")[i].alias(f)
                                                          for i, f in enumerate(LIBSVM_FEATURES)])
     rows = rows.withColumn("split", split_by_share("line_id", 43, 28)).cache()
@@ -189,7 +189,7 @@ def logit_libsvm_job(spark: SparkSession, source_dir: str, out_dir: str | None =
     test = rows.where(F.col("split") == "test").select(
         "line_id", F.col("label").cast("int").alias("label"),
         (fit.probability(LIBSVM_FEATURES) > 0.5).cast("int").alias("prediction"))
-    test.write.mode("overwrite").parquet(os.path.join(out_dir, "predictions"))
+    test.write.parquet(os.path.join(out_dir, "predictions"))
     test = _one_group(spark.read.parquet(os.path.join(out_dir, "predictions")))
     c = M.confusion_counts(test, ["_g"])
     pr = M.pr_auc(M.threshold_counts(test.withColumn("_s", F.col("prediction").cast("double")), ["_g"],

@@ -95,8 +95,8 @@ def curate_manifest(spark: SparkSession, source_dir: str, out_dir: str | None =
     out_dir = out_dir or work_dir(spark, "curate_manifest")
     manifest = read_table(spark, source_dir, "manifest")
     table = os.path.join(out_dir, "curated")
-    P.curate_passengers(manifest).write.mode("overwrite").parquet(table)
-    P.curation_counts(manifest).write.mode("overwrite").parquet(os.path.join(out_dir, "curation_report"))
+    P.curate_passengers(manifest).write.parquet(table)
+    P.curation_counts(manifest).write.parquet(os.path.join(out_dir, "curation_report"))
     return spark.read.parquet(table)
 
 

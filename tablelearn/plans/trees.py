@@ -29,7 +29,7 @@ PERMUTATION_BUCKET_ROWS = 50_000
 
 
 def _save(df: DataFrame, out_dir: str, name: str) -> None:
-    df.write.mode("overwrite").parquet(os.path.join(out_dir, name))
+    df.write.parquet(os.path.join(out_dir, name))
 
 
 def _group(df: DataFrame) -> DataFrame:
@@ -156,6 +156,8 @@ def tree_pruned_job(spark: SparkSession, source_dir: str, out_dir: str | None =
 
 
 CV_FOLDS = 10
+# Smallest complexity reported in the cross-validated table.
+CV_CP_FLOOR = 0.001
 
 
 def cv_complexity_table(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -169,6 +171,8 @@ def cv_complexity_table(spark: SparkSession, source_dir: str, out_dir: str | Non
     full = T.min_split_rows(T.saved_nodes(spark, grow_for_pruning(train), os.path.join(out_dir, "full")),
                             PRUNE_MIN_SPLIT)
     seq = T.pruning_sequence(full)
+    kept = [(a, t) for a, t in seq if a >= CV_CP_FLOOR]
+    seq = kept or seq[-1:]
     root_err = full[0].errors or 1.0
     cps = [a for a, _ in seq]
     # evaluate each level at the geometric mean of its interval, as usual for CV of pruning
@@ -176,17 +180,24 @@ def cv_complexity_table(spark: SparkSession, source_dir: str, out_dir: str | Non
                (cps[i] if i + 1 >= len(cps) else cps[i + 1] / 2) for i in range(len(cps))]
     fold_nodes = {}
     for f in range(CV_FOLDS):
-        fold_nodes[f] = T.min_split_rows(
+        grown = T.min_split_rows(
             T.saved_nodes(spark, grow_for_pruning(train.where(F.col("fold") != f)),
                           os.path.join(out_dir, f"fold{f}")), PRUNE_MIN_SPLIT)
+        # pruned trees nest, so cutting at the smallest evaluated level changes no result
+        fold_nodes[f] = T.prune(grown, min(eval_cp))
+    # each row is routed once to the leaf of its fold's full tree; every pruning
+    # level then only maps that leaf to the class of the pruned tree holding it
+    route = " ".join(f"WHEN fold = {f} THEN {T.leaf_id_sql(fold_nodes[f], CORE_FEATURES)}" for f in range(CV_FOLDS))
+    routed = train.withColumn("_leaf", F.expr(f"CASE {route} END"))
     wrong = []
     for i, cp in enumerate(eval_cp):
         expr = None
         for f in range(CV_FOLDS):
-            e = T.leaf_expression(T.prune(fold_nodes[f], cp), CORE_FEATURES, T.leaf_class)
+            classes = T.pruned_leaf_classes(fold_nodes[f], T.prune(fold_nodes[f], cp))
+            e = F.element_at(F.create_map(*[F.lit(x) for kv in classes.items() for x in kv]), F.col("_leaf"))
             expr = F.when(F.col("fold") == f, e) if expr is None else expr.when(F.col("fold") == f, e)
         wrong.append(F.sum((expr != F.col("survived")).cast("int")).alias(f"w{i}"))
-    row = train.agg(F.count(F.lit(1)).alias("n"), *wrong).first()
+    row = routed.agg(F.count(F.lit(1)).alias("n"), *wrong).first()
     n = row["n"]
     out = []
     for i, (a, tree) in enumerate(seq):

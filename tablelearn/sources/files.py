@@ -40,15 +40,18 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | str | None = N
 
 def write_csv(df: DataFrame, path: str, quote_all: bool = True, header: bool = True,
               sep: str = ",") -> str:
-    """Write a CSV folder (header row, strings quoted when ``quote_all``)."""
-    (df.write.mode("overwrite").option("header", header).option("quoteAll", quote_all)
+    """Write a CSV folder (header row, strings quoted when ``quote_all``).
+
+    The folder must not exist yet: writers never replace existing data.
+    """
+    (df.write.option("header", header).option("quoteAll", quote_all)
        .option("sep", sep).option("escape", '"').csv(path))
     return path
 
 
 def write_delimited(df: DataFrame, path: str, sep: str = " ") -> str:
     """Write values separated by ``sep``, without header or quoting."""
-    df.write.mode("overwrite").option("header", False).option("sep", sep).csv(path)
+    df.write.option("header", False).option("sep", sep).csv(path)
     return path
 
 
