@@ -31,18 +31,24 @@ def parse_manifest_lines(spark: SparkSession, source_dir: str) -> text.Parsed:
     return text.parse_csv_lines(lines, MANIFEST_HEADER, MANIFEST_FIELDS, keep=["line_id", "file_name"])
 
 
-def _write(parsed: text.Parsed, out_dir: str) -> str:
-    table = os.path.join(out_dir, "records")
-    parsed.accepted.write.parquet(table)
-    parsed.quarantined.write.parquet(os.path.join(out_dir, "quarantine"))
-    return table
+def write_lines(parsed: text.Parsed, out_dir: str) -> str:
+    """Write every line once, partitioned by status; each line is parsed once."""
+    path = os.path.join(out_dir, "lines")
+    parsed.lines.write.partitionBy("status").parquet(path)
+    return path
+
+
+def read_status(spark: SparkSession, path: str, status: str) -> DataFrame:
+    """One part of a written line table (partition pruning reads only that folder)."""
+    part = spark.read.parquet(path).where(F.col("status") == status).drop("status")
+    return part.drop("reason") if status == "accepted" else part
 
 
 def ingest_manifest_csv(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
     """Typed twelve-field records from raw CSV lines; bad lines go to quarantine."""
     out_dir = out_dir or work_dir(spark, "ingest_manifest_csv")
-    table = _write(parse_manifest_lines(spark, source_dir), out_dir)
-    return spark.read.parquet(table)
+    path = write_lines(parse_manifest_lines(spark, source_dir), out_dir)
+    return read_status(spark, path, "accepted")
 
 
 def parse_libsvm(spark: SparkSession, source_dir: str) -> text.Parsed:
@@ -53,12 +59,14 @@ def parse_libsvm(spark: SparkSession, source_dir: str) -> text.Parsed:
 def ingest_libsvm(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
     """Label and dense six-value feature array from sparse lines; bad lines quarantined."""
     out_dir = out_dir or work_dir(spark, "ingest_libsvm")
-    table = _write(parse_libsvm(spark, source_dir), out_dir)
-    return spark.read.parquet(table)
+    path = write_lines(parse_libsvm(spark, source_dir), out_dir)
+    return read_status(spark, path, "accepted")
 
 
-def ingest_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
+def ingest_quarantine(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
     """Raw CSV lines rejected by the passenger ingestion, with the reason."""
+    out_dir = out_dir or work_dir(spark, "ingest_quarantine")
+    path = write_lines(parse_manifest_lines(spark, source_dir), out_dir)
+    rejected = read_status(spark, path, "quarantined").select("line_id", "file_name", "reason")
     lines = read_table(spark, source_dir, "manifest_lines").select("line_id", "file_name", "line")
-    rejected = parse_manifest_lines(spark, source_dir).quarantined
     return rejected.join(lines, ["line_id", "file_name"]).select("line_id", "file_name", "line", "reason")

@@ -20,7 +20,7 @@ from tablelearn.models.logistic import ModelSpec, fit_logistic, fit_logistic_bat
 from tablelearn.operators import metrics as M
 from tablelearn.operators.prepare import fit_standardizer
 from tablelearn.operators.split import assign_folds, split_by_share
-from tablelearn.plans.ingest import LIBSVM_FEATURES, parse_libsvm
+from tablelearn.plans.ingest import LIBSVM_FEATURES, parse_libsvm, read_status, write_lines
 from tablelearn.plans.passengers import CORE_FEATURES, KEY, complete_core
 from tablelearn.session import work_dir
 
@@ -180,9 +180,8 @@ def logit_libsvm_job(spark: SparkSession, source_dir: str, out_dir: str | None =
     accuracy, class-0 recall, PR area of the 0/1 predictions (curve from (0, 1))
     and label AUC.  Quarantined lines and test predictions are written."""
     out_dir = out_dir or work_dir(spark, "logit_libsvm_job")
-    parsed = parse_libsvm(spark, source_dir)
-    parsed.quarantined.write.parquet(os.path.join(out_dir, "quarantine"))
-    rows = parsed.accepted.select("line_id", "label", *[F.col("features")[i].alias(f)
+    lines = write_lines(parse_libsvm(spark, source_dir), out_dir)
+    rows = read_status(spark, lines, "accepted").select("line_id", "label", *[F.col("features")[i].alias(f)
                                                          for i, f in enumerate(LIBSVM_FEATURES)])
     rows = rows.withColumn("split", split_by_share("line_id", 43, 28)).cache()
     fit = fit_logistic(rows.where(F.col("split") == "train"), "label", LIBSVM_FEATURES)

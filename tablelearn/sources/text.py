@@ -26,9 +26,16 @@ NUMBER = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
 @dataclass
 class Parsed:
+    """Accepted rows, quarantined lines and skipped lines, plus ``lines``: every
+    input line once with ``status`` ('accepted', 'quarantined', 'skipped') and
+    ``reason``.  Writing ``lines`` partitioned by status parses each line once;
+    filtering the three parts separately lets the optimiser copy the parse
+    into each filter."""
+
     accepted: DataFrame
     quarantined: DataFrame
     skipped: DataFrame
+    lines: DataFrame
 
 
 def strip_cr(col: str) -> Column:
@@ -62,16 +69,15 @@ def parse_csv_lines(lines: DataFrame, header: str, columns: Sequence[tuple[str,
     skipped = t.where(skip).select(*keep, F.when(t["_line"] == "", "blank").otherwise("header").alias("reason"))
     body = t.where(~skip)
     n = len(columns)
-    body = body.select(
-        *keep,
-        F.transform(F.regexp_extract_all("_line", F.lit(CSV_FIELDS), 1),
-                    lambda raw: F.when(raw.startswith('"') & (F.length(raw) >= 2),
-                                       F.regexp_replace(F.substring(raw, F.lit(2), F.length(raw) - 2), '""', '"'))
-                    .otherwise(raw)).alias("_fields"),
-        F.col("_line").rlike(CSV_LINE).alias("_grammar"))
-    # one column per field, then typed values and their checks, in separate steps
-    body = body.select(*keep, "_grammar", F.size("_fields").alias("_n"),
-                       *[F.try_element_at("_fields", F.lit(i + 1)).alias(f"_t{i}") for i in range(n)])
+    body = body.select(*keep, F.regexp_extract_all("_line", F.lit(CSV_FIELDS), 1).alias("_fields"),
+                       F.col("_line").rlike(CSV_LINE).alias("_grammar"))
+    # one column per field, unquoted with plain (code-generated) expressions
+    raw = [F.try_element_at("_fields", F.lit(i + 1)) for i in range(n)]
+    body = body.select(*keep, "_grammar", F.size("_fields").alias("_n"), *[r.alias(f"_r{i}") for i, r in enumerate(raw)])
+    body = body.select(*keep, "_grammar", "_n", *[
+        F.when(F.col(f"_r{i}").startswith('"') & (F.length(f"_r{i}") >= 2),
+               F.regexp_replace(F.substring(f"_r{i}", F.lit(2), F.length(f"_r{i}") - 2), '""', '"'))
+        .otherwise(F.col(f"_r{i}")).alias(f"_t{i}") for i in range(n)])
     values = {}
     checks = []
     for i, (name, kind) in enumerate(columns):
@@ -93,7 +99,8 @@ def parse_csv_lines(lines: DataFrame, header: str, columns: Sequence[tuple[str,
     judged = body.select(*keep, *values.keys(), reason.alias("reason"))
     accepted = judged.where(F.col("reason").isNull()).drop("reason")
     quarantined = judged.where(F.col("reason").isNotNull()).select(*keep, "reason")
-    return Parsed(accepted, quarantined, skipped)
+    everything = _all_lines(judged, skipped, keep, list(values))
+    return Parsed(accepted, quarantined, skipped, everything)
 
 
 def parse_libsvm_lines(lines: DataFrame, n_features: int, line_col: str = "line",
@@ -131,4 +138,13 @@ def parse_libsvm_lines(lines: DataFrame, n_features: int, line_col: str = "line"
                          reason.alias("reason"))
     accepted = judged.where(F.col("reason").isNull()).drop("reason")
     quarantined = judged.where(F.col("reason").isNotNull()).select(*keep, "reason")
-    return Parsed(accepted, quarantined, skipped)
+    everything = _all_lines(judged, skipped, keep, ["label", "features"])
+    return Parsed(accepted, quarantined, skipped, everything)
+
+
+def _all_lines(judged: DataFrame, skipped: DataFrame, keep: list[str], values: list[str]) -> DataFrame:
+    status = F.when(F.col("reason").isNull(), "accepted").otherwise("quarantined")
+    parsed = judged.withColumn("status", status)
+    blanks = skipped.select(*keep, *[F.lit(None).cast(judged.schema[v].dataType).alias(v) for v in values],
+                            "reason", F.lit("skipped").alias("status"))
+    return parsed.unionByName(blanks)
