@@ -365,8 +365,12 @@ SELECT column_name, level,
 
 
 def full_numeric(cur: DataFrame) -> DataFrame:
-    """All-numeric codes for labelled passengers; missing values become 0."""
-    lv = levels(cur)
+    """All-numeric codes for labelled passengers; missing values become 0.
+
+    The level dictionary is small (one row per level) and is used once per
+    coded column, so it is computed once and kept in memory.
+    """
+    lv = levels(cur).cache()
     labelled = cur.where(F.col("survived").isNotNull())
     coded = labelled
     for c in LEVEL_COLUMNS:
