@@ -253,3 +253,39 @@ t AS (SELECT sum(n) AS total FROM c)
 SELECT long.class_value, feature, any_value(c.n) AS n, any_value(c.n)::DOUBLE / any_value(t.total) AS prior,
        avg(x) AS mean, stddev_samp(x) AS sd
 FROM long JOIN c USING (class_value), t GROUP BY long.class_value, feature"""
+
+
+def _grid_search_sql() -> str:
+    feats = ENCODED_FEATURES
+    sums = ", ".join(f"sum(x.{f}) AS t_{f}" for f in feats)
+    total = " + ".join(f"t_{f}" for f in feats)
+    score = " + ".join(f"x.{f} * ln((m.t_{f} + g.s) / (m.tot + {len(feats)} * g.s))" for f in feats)
+    return f"""WITH {FULL_NUMERIC_CTE},
+t AS (SELECT *, CASE WHEN {_h(43)} % 100 < 28 THEN 'test' ELSE 'train' END AS split,
+             ({_h('fold')} % {FOLDS})::INTEGER AS fold FROM enc),
+tr AS (SELECT * FROM t WHERE split = 'train'),
+te AS (SELECT * FROM t WHERE split = 'test'),
+grid AS (SELECT s::DOUBLE AS s FROM (VALUES (0.005), (0.05), (0.1)) v(s)),
+fo AS (SELECT range::INTEGER AS fo FROM range({FOLDS})),
+m0 AS (SELECT fo.fo, x.survived AS c, count(*) AS n, {sums} FROM fo JOIN tr x ON x.fold <> fo.fo GROUP BY ALL),
+m AS (SELECT *, {total} AS tot, sum(n) OVER (PARTITION BY fo) AS nt FROM m0),
+sc AS (SELECT g.s, x.fold, x.passenger_id, x.survived, m.c, ln(m.n / m.nt) + {score} AS l
+       FROM tr x JOIN m ON m.fo = x.fold CROSS JOIN grid g),
+pr AS (SELECT s, fold, passenger_id, survived,
+              (max(l) FILTER (WHERE c = 1) > max(l) FILTER (WHERE c = 0))::INTEGER AS pred FROM sc GROUP BY ALL),
+fa AS (SELECT s, fold, avg((pred = survived)::INTEGER) AS acc FROM pr GROUP BY s, fold),
+ma AS (SELECT s, avg(acc) AS mean_accuracy FROM fa GROUP BY s),
+best AS (SELECT s FROM ma ORDER BY mean_accuracy DESC, s ASC LIMIT 1),
+f0 AS (SELECT 0 AS fo, x.survived AS c, count(*) AS n, {sums} FROM tr x GROUP BY ALL),
+f1 AS (SELECT *, {total} AS tot, sum(n) OVER () AS nt FROM f0),
+tsc AS (SELECT x.passenger_id, x.survived, m.c, ln(m.n / m.nt) + {score} AS l
+        FROM te x CROSS JOIN f1 m CROSS JOIN (SELECT s FROM best) g),
+tp AS (SELECT passenger_id, survived,
+              (max(l) FILTER (WHERE c = 1) > max(l) FILTER (WHERE c = 0))::INTEGER AS pred FROM tsc GROUP BY ALL),
+ta AS (SELECT avg((pred = survived)::INTEGER) AS test_accuracy FROM tp)
+SELECT ma.s AS smoothing, ma.mean_accuracy, ma.s = best.s AS chosen,
+       CASE WHEN ma.s = best.s THEN ta.test_accuracy END AS test_accuracy
+FROM ma CROSS JOIN best CROSS JOIN ta"""
+
+
+GRID_SEARCH_NB_SMOOTHING_SQL = _grid_search_sql()

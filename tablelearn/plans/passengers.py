@@ -416,3 +416,7 @@ SELECT (SELECT count(*) FROM manifest) AS input_rows,
        (SELECT count(*) FROM manifest) - (SELECT count(*) FROM d) AS exact_repeats,
        (SELECT count(*) FROM d) - (SELECT count(DISTINCT passenger_id) FROM manifest) AS superseded,
        (SELECT count(DISTINCT passenger_id) FROM manifest) AS passengers"""
+
+
+ASSEMBLE_FEATURE_VECTORS_SQL = f"""WITH {CORE_CTE}
+SELECT passenger_id, survived::DOUBLE AS label, [pclass::DOUBLE, male::DOUBLE, age, fare] AS features FROM core"""

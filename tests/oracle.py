@@ -24,6 +24,9 @@ def _norm(v):
         return None
     if isinstance(v, float) and math.isnan(v):
         return None
+    if isinstance(v, (list, tuple)) or (hasattr(v, "tolist") and not hasattr(v, "item")) or \
+            (hasattr(v, "ndim") and getattr(v, "ndim", 0) > 0):
+        return tuple(_norm(x) for x in (v.tolist() if hasattr(v, "tolist") else v))
     if hasattr(v, "item"):
         v = v.item()
     if isinstance(v, bool):
@@ -49,7 +52,10 @@ def assert_same(spark_df, expected: pd.DataFrame, key: list[str] | None = None,
     assert len(g) == len(e), f"row count {len(g)} != {len(e)}"
     for a, b in zip(g, e):
         for name, x, y in zip(columns, a, b):
-            if isinstance(x, float) or isinstance(y, float):
+            if isinstance(x, tuple) and isinstance(y, tuple):
+                assert len(x) == len(y) and all(
+                    math.isclose(float(p), float(q), rel_tol=rel, abs_tol=abs_tol) for p, q in zip(x, y)), (name, a, b)
+            elif isinstance(x, float) or isinstance(y, float):
                 if x is None or y is None:
                     assert x is None and y is None, (name, a, b)
                 else:
