@@ -16,7 +16,7 @@ from tablelearn.functions.ratios import ratio
 from tablelearn.models import naive_bayes as NB
 from tablelearn.operators import metrics as M
 from tablelearn.operators.split import assign_folds, split_by_share, split_weighted
-from tablelearn.plans.passengers import (CORE_FEATURES, CORE_CTE, CURATED_CTE, FULL_NUMERIC_CTE, KEY, _h,
+from tablelearn.plans.passengers import (CORE_FEATURES, CORE_CTE, FULL_NUMERIC_CTE, KEY, _h,
                                          complete_core, curated, full_numeric)
 from tablelearn.session import work_dir
 from tablelearn.sources import files

@@ -14,7 +14,6 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablelearn.functions.hashing import key_hash
 from tablelearn.operators import prepare as P
 from tablelearn.operators import profile as R
 from tablelearn.operators import split as S

@@ -20,7 +20,9 @@ from pyspark.sql import functions as F
 
 
 def write_epoch(batch: DataFrame, table: str, epoch_id: int) -> None:
-    batch.write.parquet(os.path.join(table, f"epoch={epoch_id}"))
+    """Write one micro-batch's changes into a folder of their own (never replacing)."""
+    attempt = uuid.uuid4().hex[:12]
+    batch.write.parquet(os.path.join(table, f"epoch={epoch_id}", f"attempt={attempt}"))
 
 
 def current(spark: SparkSession, table: str, key: Sequence[str], order: Sequence[str],
