@@ -53,32 +53,34 @@ def empty_to_null(col: str) -> Column:
     return F.when(F.col(col) != "", F.col(col))
 
 
-def curate_passengers(manifest: DataFrame) -> DataFrame:
-    """Latest version per passenger with normalised categories.
+# Normalisation of each curated column (columns not listed are copied unchanged).
+def _normalised(col: str) -> Column:
+    rules = {
+        "name": lambda: trim_space("name"),
+        "sex": lambda: normalise_category("sex", ["male", "female"], "lower"),
+        "age": lambda: nan_to_null("age"),
+        "fare": lambda: nan_to_null("fare"),
+        "cabin": lambda: empty_to_null("cabin"),
+        "embarked": lambda: normalise_category("embarked", ["S", "C", "Q"], "upper"),
+    }
+    return (rules[col]() if col in rules else F.col(col)).alias(col)
+
+
+def curate_passengers(manifest: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+    """Latest version of every passenger with normalised categories.
 
     Per ``passenger_id`` the row with the greatest ``recorded_at`` wins;
     names are trimmed; sex becomes ``male``/``female`` or NULL; the port
     becomes ``S``/``C``/``Q`` or NULL; NaN ages and fares become NULL and an
-    empty cabin becomes NULL.
+    empty cabin becomes NULL.  ``columns`` limits the result (and the scan)
+    to the columns a job needs; the version kept is the same unless two
+    different rows share the greatest ``recorded_at``.
     """
+    if columns is not None:
+        wanted = [c for c in manifest.columns if c in set(columns) | {"passenger_id", "recorded_at"}]
+        manifest = manifest.select(*wanted)
     latest = latest_versions(manifest, "passenger_id", "recorded_at")
-    return latest.select(
-        "passenger_id",
-        "survived",
-        "pclass",
-        trim_space("name").alias("name"),
-        normalise_category("sex", ["male", "female"], "lower").alias("sex"),
-        nan_to_null("age").alias("age"),
-        "sibsp",
-        "parch",
-        "ticket",
-        nan_to_null("fare").alias("fare"),
-        empty_to_null("cabin").alias("cabin"),
-        normalise_category("embarked", ["S", "C", "Q"], "upper").alias("embarked"),
-        "sailing_id",
-        "boarded_at",
-        "recorded_at",
-    )
+    return latest.select(*[_normalised(c) for c in manifest.columns])
 
 
 def curation_counts(manifest: DataFrame) -> DataFrame:

@@ -33,9 +33,14 @@ SEX_CODES = {"female": 1, "male": 2}
 PORT_CODES = {"S": 0, "C": 1, "Q": 2}
 
 
-def curated(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Latest version of every passenger with normalised categories."""
-    return P.curate_passengers(read_table(spark, source_dir, "manifest"))
+def curated(spark: SparkSession, source_dir: str, columns: list[str] | None = None) -> DataFrame:
+    """Latest version of every passenger with normalised categories (optionally
+    only ``columns`` besides the key and ``recorded_at``, so scans stay narrow)."""
+    return P.curate_passengers(read_table(spark, source_dir, "manifest"), columns)
+
+
+# Raw columns the complete core rows are built from.
+CORE_SOURCE_COLUMNS = ["survived", "pclass", "sex", "age", "fare", "sibsp", "parch"]
 
 
 def core_rows(cur: DataFrame) -> DataFrame:
@@ -49,7 +54,7 @@ def core_rows(cur: DataFrame) -> DataFrame:
 
 
 def complete_core(spark: SparkSession, source_dir: str) -> DataFrame:
-    return core_rows(curated(spark, source_dir))
+    return core_rows(curated(spark, source_dir, CORE_SOURCE_COLUMNS))
 
 
 def _h(salt, key: str = KEY) -> str:
@@ -136,7 +141,7 @@ FROM core"""
 
 def fill_defaults(spark: SparkSession, source_dir: str) -> DataFrame:
     """Missing age 30, port C, fare 151.5 and parch 0 on the curated passengers."""
-    cur = curated(spark, source_dir)
+    cur = curated(spark, source_dir, ["age", "embarked", "fare", "parch"])
     return P.fill_defaults(cur.select(KEY, "age", "embarked", "fare", "parch"), DEFAULTS)
 
 
@@ -147,7 +152,7 @@ SELECT passenger_id, coalesce(age, 30.0) AS age, coalesce(embarked, 'C') AS emba
 
 def encode_mapping(spark: SparkSession, source_dir: str) -> DataFrame:
     """Sex coded female 1, male 2, else 0; port coded S 0, C 1, Q 2, else NULL."""
-    cur = curated(spark, source_dir)
+    cur = curated(spark, source_dir, ["sex", "embarked"])
     return cur.select(KEY, P.encode_mapping("sex", SEX_CODES, default=0).cast("int").alias("sex_code"),
                       P.encode_mapping("embarked", PORT_CODES).cast("int").alias("embarked_code"))
 
@@ -280,7 +285,7 @@ SELECT passenger_id, split FROM r WHERE rk > 1"""
 
 def numeric_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     """Count, min, exact quartiles, mean and max of the numeric passenger columns."""
-    return R.numeric_summary(curated(spark, source_dir), NUMERIC_COLUMNS)
+    return R.numeric_summary(curated(spark, source_dir, NUMERIC_COLUMNS), NUMERIC_COLUMNS)
 
 
 NUMERIC_SUMMARY_SQL = f"WITH {CURATED_CTE} " + " UNION ALL ".join(
@@ -292,12 +297,13 @@ NUMERIC_SUMMARY_SQL = f"WITH {CURATED_CTE} " + " UNION ALL ".join(
 
 def approx_numeric_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     """The numeric profile with sketch-based quartiles (rank error under 0.1%)."""
-    return R.approx_numeric_summary(curated(spark, source_dir), NUMERIC_COLUMNS)
+    return R.approx_numeric_summary(curated(spark, source_dir, NUMERIC_COLUMNS), NUMERIC_COLUMNS)
 
 
 def level_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Passengers per level of survived, pclass, sex and embarked (NULL a level)."""
-    return R.level_counts(curated(spark, source_dir), ["survived", "pclass", "sex", "embarked"])
+    cols = ["survived", "pclass", "sex", "embarked"]
+    return R.level_counts(curated(spark, source_dir, cols), cols)
 
 
 LEVEL_COUNTS_SQL = f"WITH {CURATED_CTE} " + " UNION ALL ".join(
