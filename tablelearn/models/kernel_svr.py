@@ -73,7 +73,7 @@ def _partial_sums(df: DataFrame, fn, size: int) -> np.ndarray:
 
 
 def fit_kernel_svr(train: DataFrame, label: str, features: Sequence[str], gamma: float, cost: float = 1.0,
-                   epsilon: float = 0.1, n_components: int = 100, seed: int = 43,
+                   epsilon: float = 0.1, n_components: int = 200, seed: int = 43,
                    max_iter: int = 15) -> KernelSVR:
     features = list(features)
     stats = train.agg(*[F.avg(f).alias(f"m{j}") for j, f in enumerate(features)],
