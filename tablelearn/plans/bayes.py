@@ -228,7 +228,8 @@ def grid_search_nb_smoothing(spark: SparkSession, source_dir: str) -> DataFrame:
         per_fold = train.groupBy("fold").agg(ratio(F.count_if(pred == F.col("survived")), F.count(F.lit(1)))
                                              .alias("acc"))
         rows.append((s, per_fold.agg(F.avg("acc")).first()[0]))
-    best = min(rows, key=lambda r: (-r[1], r[0]))[0]
+    # equal accuracies can differ in the last bits of a floating average; compare rounded
+    best = min(rows, key=lambda r: (-round(r[1], 12), r[0]))[0]
     full = NB.fit_multinomial(train, "survived", ENCODED_FEATURES, best)
     test = enc.where(F.col("split") == "test")
     test_acc = test.agg(ratio(F.count_if(full.prediction() == F.col("survived")), F.count(F.lit(1)))).first()[0]
@@ -275,7 +276,7 @@ pr AS (SELECT s, fold, passenger_id, survived,
               (max(l) FILTER (WHERE c = 1) > max(l) FILTER (WHERE c = 0))::INTEGER AS pred FROM sc GROUP BY ALL),
 fa AS (SELECT s, fold, avg((pred = survived)::INTEGER) AS acc FROM pr GROUP BY s, fold),
 ma AS (SELECT s, avg(acc) AS mean_accuracy FROM fa GROUP BY s),
-best AS (SELECT s FROM ma ORDER BY mean_accuracy DESC, s ASC LIMIT 1),
+best AS (SELECT s FROM ma ORDER BY round(mean_accuracy, 12) DESC, s ASC LIMIT 1),
 f0 AS (SELECT 0 AS fo, x.survived AS c, count(*) AS n, {sums} FROM tr x GROUP BY ALL),
 f1 AS (SELECT *, {total} AS tot, sum(n) OVER () AS nt FROM f0),
 tsc AS (SELECT x.passenger_id, x.survived, m.c, ln(m.n / m.nt) + {score} AS l
