@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 
 from tablelearn.llm.arrow import utf8
 from tablelearn.llm.rolling import Powers, mix, sliding_argmin, window_hashes
+from tablelearn.llm.skew import join_keys
 from tablelearn.session import checkpoint_dir
 
 LENGTH = 400
@@ -90,11 +91,11 @@ def _refine(suffixes: DataFrame) -> tuple[DataFrame, DataFrame]:
     row is open: it goes on with one row of each of its finer buckets.
     """
     shared = suffixes.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1").select("bucket")
-    held = suffixes.join(shared, "bucket").checkpoint()
+    held = join_keys(suffixes, shared, ["bucket"]).checkpoint()
     kinds = held.groupBy("bucket", "finer").agg(F.count("*").alias("n"), F.min(F.struct("text_key", "place", "outer")).alias("one"))
-    repeated = held.join(kinds.where("n > 1").select("bucket", "finer"), ["bucket", "finer"], "left_semi")
+    repeated = join_keys(held, kinds.where("n > 1").select("bucket", "finer"), ["bucket", "finer"], "left_semi")
     still_open = kinds.where("n = 1").select("bucket").distinct()
-    return repeated.select("text_key", "place"), kinds.join(still_open, "bucket", "left_semi").select("one.*")
+    return repeated.select("text_key", "place"), join_keys(kinds, still_open, ["bucket"], "left_semi").select("one.*")
 
 
 def _start(place: Column) -> Column:
