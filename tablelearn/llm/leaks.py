@@ -49,16 +49,27 @@ def window_hashes(canonical: Column) -> Column:
                   F.transform(starts, lambda i: F.xxhash64(*[F.element_at(canonical, i + k) for k in range(WINDOW_WORDS)])))
 
 
-def _windows(texts: DataFrame, with_words: bool = False) -> DataFrame:
-    """One row per window: ``id``, ``window``, and with ``with_words`` its words and template."""
-    spoken = texts.select("id", words(F.col("text")).alias("spoken")).withColumn("canonical", template(F.col("spoken")))
-    hashed = spoken.withColumn("windows", window_hashes(F.col("canonical")))
-    # The outer forms keep Spark from computing all windows once more to filter empty arrays first.
-    if not with_words:
-        return hashed.select("id", F.explode_outer("windows").alias("window")).where("window is not null")
-    return hashed.select("id", "spoken", "canonical", F.posexplode_outer("windows").alias("at", "window")).where("window is not null").select(
-        "id", "window", F.slice("spoken", F.col("at") + 1, WINDOW_WORDS).alias("spoken"),
-        F.slice("canonical", F.col("at") + 1, WINDOW_WORDS).alias("canonical"))
+def _canonical(texts: DataFrame) -> DataFrame:
+    """``id`` with the words of each text as ``spoken`` and their template as ``canonical``."""
+    return texts.select("id", words(F.col("text")).alias("spoken")).withColumn("canonical", template(F.col("spoken")))
+
+
+# The outer forms of explode keep Spark from computing all windows once more to filter empty arrays first.
+def _windows(texts: DataFrame) -> DataFrame:
+    """``id`` and hash of every window, one row each."""
+    hashed = _canonical(texts).select("id", window_hashes(F.col("canonical")).alias("windows"))
+    return hashed.select("id", F.explode_outer("windows").alias("window")).where("window is not null")
+
+
+def _slot_windows(texts: DataFrame) -> DataFrame:
+    """Every window with a slot in it: ``id``, ``window`` and its words as ``spoken`` and ``canonical``."""
+    part = lambda column, i: F.slice(column, i + 1, WINDOW_WORDS)
+    hashed = _canonical(texts).withColumn("windows", window_hashes(F.col("canonical")))
+    cut = F.transform("windows", lambda w, i: F.struct(
+        w.alias("window"), part("spoken", i).alias("spoken"), part("canonical", i).alias("canonical")))
+    slotted = F.filter(cut, lambda w: F.exists(w["canonical"], lambda word: word.startswith("<")))
+    return (hashed.select("id", slotted.alias("cut")).select("id", F.explode_outer("cut").alias("cut"))
+            .where("cut is not null").select("id", "cut.*"))
 
 
 def _bounded(table: DataFrame, rows: int, row_bytes: int = WINDOW_BYTES) -> DataFrame:
@@ -96,10 +107,10 @@ def _slot_agreement(texts: DataFrame, items: DataFrame, pairs: DataFrame) -> Dat
     """How consistently each text fills the slots of the items it matches."""
     n_pairs = pairs.count()
     suspects = _bounded(pairs.select("id").distinct(), n_pairs)
-    said = _windows(texts.join(suspects, "id", "left_semi"), with_words=True)
-    said = said.where(F.exists("canonical", lambda w: w.startswith("<")))
-    asked = _windows(items.join(_bounded(pairs.select(F.col("item_id").alias("id")).distinct(), n_pairs), "id", "left_semi"),
-                     with_words=True).select(F.col("id").alias("item_id"), "window", F.col("spoken").alias("asked")).distinct()
+    said = _slot_windows(texts.join(suspects, "id", "left_semi"))
+    suspected = _bounded(pairs.select(F.col("item_id").alias("id")).distinct(), n_pairs)
+    asked = _slot_windows(items.join(suspected, "id", "left_semi")).select(
+        F.col("id").alias("item_id"), "window", F.col("spoken").alias("asked")).distinct()
     slots = (said.join(_bounded(pairs.select("id", "item_id"), n_pairs), "id").join(asked, ["item_id", "window"])
              .select("id", "item_id", F.explode(F.arrays_zip("canonical", "asked", "spoken")).alias("slot"))
              .where(F.col("slot.canonical").startswith("<")))
