@@ -22,6 +22,8 @@ from tablelearn.llm.arrow import chunks, utf8
 
 WINDOW = 256
 WIDTHS = (2, 3, 4)
+# Places of a window at which every filter fits.
+POSITIONS = WINDOW - max(WIDTHS) + 1
 UNDETERMINED = "und"
 # Bytes of text scored at a time in a task.
 CHUNK_BYTES = 2 << 20
@@ -37,33 +39,28 @@ class ByteNetwork:
     out: np.ndarray
     out_bias: np.ndarray
 
-    def log_probabilities(self, windows: np.ndarray, block: int = 512) -> np.ndarray:
+    def log_probabilities(self, windows: np.ndarray, block: int = 2048) -> np.ndarray:
         """Log probability of each language for each row of ``windows`` (rows, WINDOW) of bytes."""
-        table = np.concatenate([layer[k] for layer in self.filters for k in range(len(layer))], axis=1)
+        # One table per offset, with all filters side by side; narrow filters have zeros beyond their width.
+        tables = np.zeros((max(WIDTHS), 256, len(self.bias)), np.float32)
         size = self.filters[0].shape[2]
-        pooled = np.empty((len(windows), size * len(self.filters)), np.float32)
-        for start in range(0, len(windows), block):
-            pooled[start:start + block] = _strongest(windows[start:start + block], table, size)
-        return _log_softmax((pooled + self.bias).clip(0) @ self.out + self.out_bias)
+        for i, layer in enumerate(self.filters):
+            tables[:len(layer), :, i * size:(i + 1) * size] = layer
+        pooled = [_strongest(windows[at:at + block], tables) for at in range(0, len(windows), block)]
+        return _log_softmax((np.concatenate(pooled) + self.bias).clip(0) @ self.out + self.out_bias)
 
 
-def _strongest(windows: np.ndarray, table: np.ndarray, size: int) -> np.ndarray:
+def _strongest(windows: np.ndarray, tables: np.ndarray) -> np.ndarray:
     """Max pooling: each filter's greatest response over the positions of a window."""
-    positions = np.ascontiguousarray(windows.T)
-    best = np.full((len(windows), size * len(WIDTHS)), -np.inf, np.float32)
-    recent: list[np.ndarray] = []
-    for codes in positions:
-        recent = [*recent[-(max(WIDTHS) - 1):], table[codes]]
-        column = 0
-        for i, width in enumerate(WIDTHS):
-            if len(recent) >= width:
-                total = recent[-width][:, column:column + size]
-                for k in range(1, width):
-                    at = column + k * size
-                    total = total + recent[k - width][:, at:at + size]
-                part = best[:, i * size:(i + 1) * size]
-                np.maximum(part, total, out=part)
-            column += width * size
+    codes = np.ascontiguousarray(windows.T).astype(np.intp)
+    best = np.full((len(windows), tables.shape[2]), -np.inf, np.float32)
+    total, term = np.empty_like(best), np.empty_like(best)
+    for at in range(POSITIONS):
+        np.take(tables[0], codes[at], axis=0, out=total, mode="clip")
+        for k in range(1, len(tables)):
+            np.take(tables[k], codes[at + k], axis=0, out=term, mode="clip")
+            np.add(total, term, out=total)
+        np.maximum(best, total, out=best)
     return best
 
 
@@ -83,7 +80,7 @@ def byte_windows(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     return padded.reshape(-1, WINDOW), counts
 
 
-def fit_network(texts: list[bytes], labels: list[str], filters: int = 16, epochs: int = 12,
+def fit_network(texts: list[bytes], labels: list[str], filters: int = 8, epochs: int = 8,
                 batch: int = 64, seed: int = 7) -> ByteNetwork:
     """Train the network with Adam on labelled texts of at most one window each."""
     languages = sorted(set(labels))
@@ -114,8 +111,7 @@ def _gradients(params: list[np.ndarray], windows: np.ndarray, target: np.ndarray
     rows = np.arange(len(windows))[:, None]
     at, pooled = [], []
     for layer in layers:
-        span = WINDOW - len(layer) + 1
-        response = sum(layer[k][windows[:, k:k + span]] for k in range(len(layer)))
+        response = sum(layer[k][windows[:, k:k + POSITIONS]] for k in range(len(layer)))
         at.append(response.argmax(axis=1))
         pooled.append(np.take_along_axis(response, at[-1][:, None], axis=1)[:, 0])
     raw = np.concatenate(pooled, axis=1) + bias
@@ -134,7 +130,7 @@ def _gradients(params: list[np.ndarray], windows: np.ndarray, target: np.ndarray
 
 
 def train(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang",
-          texts_per_language: int = 500, windows_per_text: int = 3) -> ByteNetwork:
+          texts_per_language: int = 300, windows_per_text: int = 2) -> ByteNetwork:
     """Fit the network on a bounded sample of the labelled rows.
 
     At most about ``texts_per_language`` texts of each language, chosen by a
