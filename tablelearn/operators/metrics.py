@@ -58,7 +58,8 @@ def confusion_report(counts: DataFrame) -> DataFrame:
     rate and prevalence, balanced accuracy and F1; NULL where undefined."""
     tp, tn, fp, fn, n = (F.col(c) for c in ("tp", "tn", "fp", "fn", "n"))
     po = ratio(tp + tn, n)
-    pe = ratio((tp + fp) * (tp + fn) + (tn + fn) * (tn + fp), n * n)
+    # Products of counts leave the range of 64-bit integers, so shares are multiplied instead.
+    pe = ratio(tp + fp, n) * ratio(tp + fn, n) + ratio(tn + fn, n) * ratio(tn + fp, n)
     sens = ratio(tp, tp + fn)
     spec = ratio(tn, tn + fp)
     return counts.select(
@@ -161,10 +162,10 @@ def threshold_metrics(tc: DataFrame) -> DataFrame:
 
 def roc_auc(tc: DataFrame, by: Sequence[str]) -> DataFrame:
     """Trapezoid ROC area per group (tied pairs count half); NULL without both classes."""
-    contrib = F.col("n_at") * (F.col("tp") - F.col("p_at") / 2.0)
+    contrib = F.col("n_at").cast("double") * (F.col("tp") - F.col("p_at") / 2.0)
     agg = tc.groupBy(*by).agg(
         F.sum(contrib).alias("_area"), F.first("pos").alias("pos"), F.first("neg").alias("neg"))
-    return agg.select(*by, "pos", "neg", ratio("_area", F.col("pos") * F.col("neg")).alias("auc"))
+    return agg.select(*by, "pos", "neg", ratio("_area", F.col("pos").cast("double") * F.col("neg")).alias("auc"))
 
 
 def pr_auc(tc: DataFrame, by: Sequence[str]) -> DataFrame:

@@ -6,6 +6,8 @@ share of the rows.  Here each group is cut into ordered buckets at
 approximate quantiles of ``x``; running sums are taken inside each bucket and
 the totals of the earlier buckets are added back from a small per-bucket
 table.  The result is exact: the quantiles only decide where the cuts fall.
+Bounds and totals have at most one row per bucket of a group, so they are
+broadcast, and the rows are dealt out by group and bucket before they are sorted.
 """
 
 from __future__ import annotations
@@ -44,11 +46,11 @@ def running_totals(df: DataFrame, group_cols: Sequence[str], order_col: str,
     else:
         bucket = F.size(F.filter("_bounds", lambda b: b < x))
         order = F.col(order_col).asc()
-    bucketed = keyed.join(bounds, group_cols).withColumn("_bucket", bucket).drop("_bounds")
+    bucketed = keyed.join(F.broadcast(bounds), group_cols).withColumn("_bucket", bucket).drop("_bounds")
 
     inner = Window.partitionBy(*group_cols, "_bucket").orderBy(order).rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
-    within = bucketed.withColumns({f"_in_{v}": F.sum(v).over(inner) for v in value_cols})
+    within = bucketed.repartition(*group_cols, "_bucket").withColumns({f"_in_{v}": F.sum(v).over(inner) for v in value_cols})
 
     per_bucket = bucketed.groupBy(*group_cols, "_bucket").agg(
         *[F.sum(v).alias(f"_tot_{v}") for v in value_cols])
@@ -58,7 +60,7 @@ def running_totals(df: DataFrame, group_cols: Sequence[str], order_col: str,
         *group_cols, "_bucket",
         *[F.coalesce(F.sum(f"_tot_{v}").over(before), F.lit(0)).alias(f"_off_{v}") for v in value_cols],
     )
-    out = within.join(offsets, [*group_cols, "_bucket"]).withColumns(
+    out = within.join(F.broadcast(offsets), [*group_cols, "_bucket"]).withColumns(
         {f"{prefix}{v}": F.col(f"_in_{v}") + F.col(f"_off_{v}") for v in value_cols}
     )
     drop = ["_bucket", *[f"_in_{v}" for v in value_cols], *[f"_off_{v}" for v in value_cols]]

@@ -607,10 +607,10 @@ def approx_roc_auc(spark: SparkSession, source_dir: str, bins: int = APPROX_BINS
     agg = cum.groupBy(*BY).agg(
         F.sum("p_at").alias("pos"), F.sum("n_at").alias("neg"),
         F.sum(F.col("n_at") * (F.col("tp") - F.col("p_at") / 2.0)).alias("_area"),
-        F.sum(F.when(F.col("mixed"), F.col("p_at") * F.col("n_at")).otherwise(0)).alias("_mixed_pairs"))
+        F.sum(F.when(F.col("mixed"), F.col("p_at").cast("double") * F.col("n_at")).otherwise(0)).alias("_mixed_pairs"))
     approx = agg.select(*BY, F.col("pos").cast("bigint"), F.col("neg").cast("bigint"),
-                        ratio("_area", F.col("pos") * F.col("neg")).alias("auc"),
-                        ratio(F.col("_mixed_pairs") / 2.0, F.col("pos") * F.col("neg")).alias("_bound"))
+                        ratio("_area", F.col("pos").cast("double") * F.col("neg")).alias("auc"),
+                        ratio(F.col("_mixed_pairs") / 2.0, F.col("pos").cast("double") * F.col("neg")).alias("_bound"))
     approx = approx.where((F.col("pos") > 0) & (F.col("neg") > 0)).cache()
     loose = [tuple(r) for r in approx.where(F.col("_bound") > tolerance).select(*BY).collect()]
     result = approx.where(F.col("_bound") <= tolerance).drop("_bound")

@@ -38,6 +38,12 @@ def work_dir(spark: SparkSession, name: str) -> str:
     return os.path.join(base, "work", f"{name}-{uuid.uuid4().hex[:12]}")
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a path exists in the file system it names."""
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(target)
+
+
 def local_session(app: str = "tablelearn", cores: str = "*",
                   shuffle_partitions: int = 8) -> SparkSession:
     """A local session with the settings the library expects (UTC, AQE, no UI)."""

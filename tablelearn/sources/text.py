@@ -15,9 +15,10 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# One CSV field: a quoted run (doubled quotes inside) or a run without commas or quotes.
-CSV_FIELD = r'(?:"(?:[^"]|"")*"|[^,"]*)'
-CSV_LINE = rf"^{CSV_FIELD}(?:,{CSV_FIELD})*$"
+# One CSV field: runs without commas or quotes, and quoted runs; a doubled quote ends one run and begins the next.
+# Possessive, so that long fields need no backtracking.
+CSV_FIELD = r'(?:[^,"]*+(?:"[^"]*+"[^,"]*+)*+)'
+CSV_LINE = rf"^{CSV_FIELD}(?:,{CSV_FIELD})*+$"
 CSV_FIELDS = rf"(?:^|,)({CSV_FIELD})"
 INTEGER = r"^[+-]?[0-9]+$"
 DECIMAL = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)$"
@@ -40,7 +41,7 @@ class Parsed:
 
 def strip_cr(col: str) -> Column:
     """Remove one trailing carriage return."""
-    return F.regexp_replace(F.col(col), "\r$", "")
+    return F.regexp_replace(F.col(col), r"\r\z", "")
 
 
 def decimal_or_null(text: Column) -> tuple[Column, Column]:

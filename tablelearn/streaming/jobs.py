@@ -24,7 +24,7 @@ from tablelearn.operators import prepare as P
 from tablelearn.plans.bayes import SCORE_UNLABELLED_SQL
 from tablelearn.plans.passengers import CORE_FEATURES, CURATE_MANIFEST_SQL, complete_core
 from tablelearn.plans.run_reports import COUNTS_CTE
-from tablelearn.session import work_dir
+from tablelearn.session import path_exists, work_dir
 from tablelearn.streaming import upsert_log
 
 MANIFEST_ORDER = ["recorded_at"]
@@ -118,7 +118,8 @@ def stream_score_manifest(spark: SparkSession, source_dir: str, out_dir: str | N
     manifest stream with a Gaussian naive Bayes model fitted and saved first."""
     out_dir = out_dir or work_dir(spark, "stream_score_manifest")
     model_path = os.path.join(out_dir, "model")
-    fit_and_save_scorer(spark, source_dir, model_path)
+    if not path_exists(spark, model_path):
+        fit_and_save_scorer(spark, source_dir, model_path)
     table = score_stream(spark, source_dir, "manifest.parquet", model_path, out_dir)
     return predictions_from_log(spark, table)
 

@@ -117,3 +117,19 @@ def test_libsvm_lines(spark):
     reasons = {r["line_id"]: r["reason"] for r in parsed.quarantined.collect()}
     assert reasons == {4: "index_range", 5: "index_order", 6: "bad_token", 7: "bad_label"}
     assert parsed.skipped.count() == 1
+
+
+def test_long_fields_and_inner_quotes(spark):
+    # Made-up lines: a very long quoted field, many doubled quotes, a balanced quote inside a field, two carriage returns.
+    lines = ['1,"' + "x," * 500_000 + '"', '2,"' + '""' * 20_000 + '"', '3,a"b,c"d', "4,e\r\r", '5,"open']
+    df = spark.createDataFrame(list(enumerate(lines)), "line_id long, line string")
+    parsed = text.parse_csv_lines(df, "id,name", [("id", "int"), ("name", "text")], keep=["line_id"])
+    found = {r.id: r.name for r in parsed.accepted.collect()}
+    assert found == {1: "x," * 500_000, 2: '"' * 20_000, 3: 'a"b,c"d', 4: "e\r"}
+
+
+def test_unequal_counts_beyond_64_bit_products(spark):
+    from tablelearn.operators import metrics
+
+    counts = spark.createDataFrame([(10 ** 10, 10 ** 10, 0, 0, 2 * 10 ** 10)], "tp long, tn long, fp long, fn long, n long")
+    assert metrics.confusion_report(counts).first().kappa == 1.0

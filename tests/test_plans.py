@@ -34,3 +34,13 @@ def test_scans_read_only_needed_columns(spark, root):
     plan = physical_plan(passengers.split_sizes(spark, os.path.join(root, "sf0.001")))
     schema = plan.split("ReadSchema")[1].split("\n")[0]
     assert "ticket" not in schema and "name" not in schema and "cabin" not in schema
+
+
+def test_running_totals_sort_single_buckets(spark):
+    from tablelearn.operators.running import running_totals
+
+    table = spark.range(1000).selectExpr("id % 2 AS g", "id AS x", "1L AS v")
+    total = running_totals(table, ["g"], "x", ["v"])
+    plan = total._jdf.queryExecution().executedPlan().toString()
+    assert "_bucket" in plan.split("Window", 1)[1].split("hashpartitioning(", 1)[1].split(")", 1)[0]
+    assert {(r.g, r.x): r.cum_v for r in total.collect()} == {(i % 2, i): 500 - i // 2 for i in range(1000)}
