@@ -9,6 +9,7 @@ encoded once per worker and kept in a bounded cache.  No word is ever shuffled.
 from __future__ import annotations
 
 import json
+import os
 import re
 from collections import Counter
 from collections.abc import Iterator
@@ -29,6 +30,8 @@ CACHED_CHARS = 64
 
 @cache
 def _tokenizer(definition: str) -> Tokenizer:
+    # Spark runs a task on every core already; the library's own threads would only compete.
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
     return Tokenizer.from_str(definition)
 
 
