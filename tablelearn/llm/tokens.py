@@ -64,13 +64,12 @@ class TokenCounter:
 
 
 def frequent_words(texts: DataFrame, definition: str, text_col: str, words: int, sample_texts: int) -> dict[str, int]:
-    """Token lengths of the most frequent words of a few hundred texts.
+    """Token lengths of the most frequent words of about ``sample_texts`` texts.
 
     The sample decides only which words need no first encoding; counts are exact whatever it holds.
     """
-    text = F.col(text_col)
-    sample = (texts.select(text.alias("text")).where(F.octet_length("text") < 1 << 16)
-              .orderBy(F.xxhash64("text")).limit(sample_texts).collect())
+    short = texts.select(F.col(text_col).alias("text")).where(F.octet_length("text") < 1 << 16)
+    sample = short.sample(min(1.0, sample_texts / max(1, texts.count())), seed=1).collect()
     seen = Counter(w for row in sample for w in row["text"].split(" ")[1:] if len(w) <= CACHED_CHARS)
     top = [w for w, _ in seen.most_common(words)]
     return dict(zip(top, TokenCounter(definition, {}).encode([" " + w for w in top])))
