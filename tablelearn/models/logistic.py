@@ -83,10 +83,6 @@ def _softplus(eta: Column) -> Column:
     return F.when(eta > 0, eta + F.log1p(F.exp(-eta))).otherwise(F.log1p(F.exp(eta)))
 
 
-def _lit_table(values: list[list[float]]) -> Column:
-    return F.array(*[F.array(*[F.lit(float(v)) for v in row]) for row in values])
-
-
 def _row_terms(loss: str, eta: Column, y: Column, smoothing: float):
     """(loss, first derivative, second derivative) of one row's loss in the margin eta."""
     if loss == "logistic":
@@ -226,11 +222,12 @@ HINGE_SMOOTHING = (2.0, 0.2, 0.02, 0.002)
 
 
 def fit_hinge_batch(df: DataFrame, label: str, features: Sequence[str], models: Sequence[ModelSpec],
-                    intercept: bool = True, max_iter: int = 15) -> list[LogisticFit]:
+                    intercept: bool = True, max_iter: int = 100) -> list[LogisticFit]:
     """Linear SVMs: mean hinge loss + (l2 / 2) ||w||^2, many models per pass.
 
     Solved by Newton's method on a quadratically smoothed hinge whose band
-    shrinks in steps, each stage starting from the previous solution.
+    shrinks in steps, each stage starting from the previous solution.  Raises
+    ``RuntimeError`` if a model has not converged after ``max_iter`` steps of the last stage.
     """
     features = list(features)
     narrow = checkpoint_once(df.select(
@@ -243,6 +240,8 @@ def fit_hinge_batch(df: DataFrame, label: str, features: Sequence[str], models:
         init = None if fits is None else [f.coef for f in fits]
         fits = fit_logistic_batch(narrow, "_label", names, specs, intercept=intercept, max_iter=max_iter,
                                   tol=1e-8, loss="hinge", smoothing=d, init=init, checkpoint=False)
+    if not all(f.converged for f in fits):
+        raise RuntimeError(f"a linear SVM did not converge in {max_iter} steps")
     return fits
 
 

@@ -65,11 +65,6 @@ def fit_linear_svc(train: DataFrame, reg: float, features_col: str = "features",
                      standardization=True, fitIntercept=True).fit(train)
 
 
-def svc_margin(model, features: Sequence[str]) -> Column:
-    """Decision value of a fitted LinearSVC as a column expression."""
-    return margin(features, model.coefficients.toArray(), model.intercept)
-
-
 def fit_platt(scored: DataFrame, margin_col: str, target: str):
     """Sigmoid P(target = 1) = 1 / (1 + exp(-(a m + b))) fitted by maximum likelihood."""
     return fit_logistic(scored, target, [margin_col])

@@ -106,11 +106,6 @@ def curation_counts(manifest: DataFrame) -> DataFrame:
     )
 
 
-def encode_indicator(col: str, value) -> Column:
-    """1 when the column equals ``value`` (NULL-safe), else 0."""
-    return F.col(col).eqNullSafe(F.lit(value)).cast("int")
-
-
 def encode_mapping(col: str, mapping: Mapping, default=None) -> Column:
     """Explicit dictionary coding; unknown values (and NULL) give ``default``."""
     expr = None

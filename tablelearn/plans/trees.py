@@ -10,7 +10,10 @@ from __future__ import annotations
 import math
 import os
 
+import numpy as np
+import pandas as pd
 from pyspark.ml.classification import DecisionTreeClassifier, GBTClassifier, RandomForestClassifier
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -112,13 +115,14 @@ def tree_entropy_job(spark: SparkSession, source_dir: str, out_dir: str | None =
     return scored
 
 
-# Growth limits and complexity of the pruned tree.
-PRUNE_MIN_SPLIT, PRUNE_MIN_LEAF, PRUNE_CP, PRUNE_MAX_DEPTH = 20, 7, 0.01, 12
+# Rows that a node needs to be split, rows that each leaf keeps, and complexity of the pruned tree.
+PRUNE_MIN_SPLIT, PRUNE_MIN_LEAF, PRUNE_CP = 20, 7, 0.01
 
 
-def grow_for_pruning(train: DataFrame):
-    return DecisionTreeClassifier(labelCol="survived", impurity="gini", maxDepth=PRUNE_MAX_DEPTH, maxBins=64,
-                                  minInstancesPerNode=PRUNE_MIN_LEAF).fit(train)
+def grow_for_pruning(train: DataFrame, max_depth: int = 30, max_bins: int = 64):
+    """A Gini tree grown until its leaves are small; 30 is the greatest depth that Spark allows."""
+    return DecisionTreeClassifier(labelCol="survived", impurity="gini", maxDepth=max_depth, maxBins=max_bins,
+                                  minInstancesPerNode=PRUNE_MIN_LEAF, leafCol="leaf").fit(train)
 
 
 def tree_pruned_job(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -137,14 +141,11 @@ def tree_pruned_job(spark: SparkSession, source_dir: str, out_dir: str | None =
     for part in ("train", "test"):
         files.write_csv(core.where(F.col("split") == part).select(KEY, "survived", *CORE_FEATURES),
                         os.path.join(out_dir, f"{part}_split"))
-    nodes = T.min_split_rows(T.saved_nodes(spark, grow_for_pruning(train), os.path.join(out_dir, "model")),
-                             PRUNE_MIN_SPLIT)
-    seq = T.pruning_sequence(nodes)
-    _save(spark.createDataFrame([(float(a), sum(1 for n in t.values() if not n.is_leaf),
-                                  sum(n.errors for n in t.values() if n.is_leaf) / (nodes[0].errors or 1.0))
-                                 for a, t in seq], "cp double, nsplit int, rel_error double"),
-          out_dir, "complexity_table")
-    pruned = T.prune(nodes, PRUNE_CP)
+    nodes = T.saved_nodes(spark, grow_for_pruning(train), os.path.join(out_dir, "model"))
+    _save(spark.createDataFrame([(cp, splits, errors / (nodes[0].errors or 1.0))
+                                 for cp, splits, errors in T.pruning_sequence(nodes, PRUNE_MIN_SPLIT).levels],
+                                "cp double, nsplit int, rel_error double"), out_dir, "complexity_table")
+    pruned = T.prune(nodes, PRUNE_CP, PRUNE_MIN_SPLIT)
     scored = test.select(KEY, F.col("survived").alias("label"),
                          T.leaf_expression(pruned, CORE_FEATURES, T.leaf_class).cast("int").alias("prediction"),
                          T.leaf_expression(pruned, CORE_FEATURES, T.leaf_probability).alias("probability")).cache()
@@ -156,57 +157,71 @@ def tree_pruned_job(spark: SparkSession, source_dir: str, out_dir: str | None =
 
 
 CV_FOLDS = 10
-# Smallest complexity reported in the cross-validated table.
-CV_CP_FLOOR = 0.001
 
 
 def cv_complexity_table(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Complexity table of the pruned tree: per pruning level its complexity, split
-    count, relative training error, and ten-fold cross-validated relative error
-    with its standard error.  Fold trees are grown by Spark ML; all fold trees
-    at all levels are scored on their held-out rows in one aggregation."""
+    """Complexity table of the pruned tree: for every pruning level its complexity,
+    split count, relative training error, and ten-fold cross-validated relative
+    error with its standard error.  Held-out rows are counted per leaf and class
+    of their fold's tree; these counts give the errors at all levels."""
     out_dir = out_dir or work_dir(spark, "cv_complexity_table")
     core = T.with_features(complete_core(spark, source_dir), CORE_FEATURES)
     train = core.where(F.col("split") == "train").withColumn("fold", assign_folds(KEY, CV_FOLDS)).cache()
-    full = T.min_split_rows(T.saved_nodes(spark, grow_for_pruning(train), os.path.join(out_dir, "full")),
-                            PRUNE_MIN_SPLIT)
-    seq = T.pruning_sequence(full)
-    kept = [(a, t) for a, t in seq if a >= CV_CP_FLOOR]
-    seq = kept or seq[-1:]
-    root_err = full[0].errors or 1.0
-    cps = [a for a, _ in seq]
-    # evaluate each level at the geometric mean of its interval, as usual for CV of pruning
-    eval_cp = [math.sqrt(cps[i] * cps[i + 1]) if i + 1 < len(cps) and cps[i] > 0 else
-               (cps[i] if i + 1 >= len(cps) else cps[i + 1] / 2) for i in range(len(cps))]
-    fold_nodes = {}
+    full = T.saved_nodes(spark, grow_for_pruning(train), os.path.join(out_dir, "full"))
+    levels = T.pruning_sequence(full, PRUNE_MIN_SPLIT).levels
+    # Each level stands for the complexities up to the next one; their geometric mean is tested.
+    cps = [cp for cp, _, _ in levels]
+    tested = [math.sqrt(a * b) if a else b / 2 for a, b in zip(cps, cps[1:])] + [math.inf]
+    wrong, n = [0] * len(levels), 0
     for f in range(CV_FOLDS):
-        grown = T.min_split_rows(
-            T.saved_nodes(spark, grow_for_pruning(train.where(F.col("fold") != f)),
-                          os.path.join(out_dir, f"fold{f}")), PRUNE_MIN_SPLIT)
-        # pruned trees nest, so cutting at the smallest evaluated level changes no result
-        fold_nodes[f] = T.prune(grown, min(eval_cp))
-    # each row is routed once to the leaf of its fold's full tree; every pruning
-    # level then only maps that leaf to the class of the pruned tree holding it
-    route = " ".join(f"WHEN fold = {f} THEN {T.leaf_id_sql(fold_nodes[f], CORE_FEATURES)}" for f in range(CV_FOLDS))
-    routed = train.withColumn("_leaf", F.expr(f"CASE {route} END"))
-    wrong = []
-    for i, cp in enumerate(eval_cp):
-        expr = None
-        for f in range(CV_FOLDS):
-            classes = T.pruned_leaf_classes(fold_nodes[f], T.prune(fold_nodes[f], cp))
-            e = F.element_at(F.create_map(*[F.lit(x) for kv in classes.items() for x in kv]), F.col("_leaf"))
-            expr = F.when(F.col("fold") == f, e) if expr is None else expr.when(F.col("fold") == f, e)
-        wrong.append(F.sum((expr != F.col("survived")).cast("int")).alias(f"w{i}"))
-    row = routed.agg(F.count(F.lit(1)).alias("n"), *wrong).first()
-    n = row["n"]
-    out = []
-    for i, (a, tree) in enumerate(seq):
-        errs = row[f"w{i}"]
-        p = errs / n
-        out.append((float(a), sum(1 for nd in tree.values() if not nd.is_leaf),
-                    sum(nd.errors for nd in tree.values() if nd.is_leaf) / root_err,
-                    errs / root_err, math.sqrt(p * (1 - p) / n) * n / root_err))
-    return spark.createDataFrame(out, "cp double, nsplit int, rel_error double, xerror double, xstd double")
+        model = grow_for_pruning(train.where(F.col("fold") != f))
+        nodes = T.saved_nodes(spark, model, os.path.join(out_dir, f"fold{f}"))
+        leaves, counts = T.leaf_ids(nodes), {}
+        held_out = model.transform(train.where(F.col("fold") == f))
+        for row in held_out.groupBy("leaf", "survived").agg(F.count("*").alias("rows")).collect():
+            counts.setdefault(leaves[int(row["leaf"])], [0, 0])[row["survived"]] += row["rows"]
+            n += row["rows"]
+        pruning = T.pruning_sequence(nodes, PRUNE_MIN_SPLIT)
+        errors = T.held_out_errors(nodes, pruning, counts)
+        wrong = [w + errors[pruning.level(cp)] for w, cp in zip(wrong, tested)]
+    root = full[0].errors or 1.0
+    rows = [(cp, splits, errors / root, w / root, math.sqrt(w * (1 - w / n)) / root)
+            for (cp, splits, errors), w in zip(levels, wrong)]
+    return spark.createDataFrame(rows, "cp double, nsplit int, rel_error double, xerror double, xstd double")
+
+
+def _vote_forest(spark: SparkSession, source_dir: str):
+    """The 200-tree forest, fitted on the training rows, and the held-out rows."""
+    core = complete_core(spark, source_dir).withColumn("pclass_code", F.col("pclass") - 1)
+    data = T.with_features(core, ["pclass_code", "male", "age", "fare"], {"pclass_code": 3, "male": 2}).cache()
+    model = RandomForestClassifier(labelCol="survived", numTrees=200, maxDepth=30, maxBins=10, seed=43,
+                                   featureSubsetStrategy="auto", impurity="gini", leafCol="leaf").fit(
+        data.where(F.col("split") == "train"))
+    return model, data.where(F.col("split") == "test")
+
+
+def forest_hard_votes(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Share of the 200-tree forest's trees that vote for survival, beside the mean
+    of their leaf probabilities, for held-out rows; the confusion matrix and
+    accuracy of the votes are written."""
+    out_dir = out_dir or work_dir(spark, "forest_hard_votes")
+    model, test = _vote_forest(spark, source_dir)
+    votes = T.leaf_votes(spark, model, os.path.join(out_dir, "model"))
+    first = np.cumsum([0, *map(len, votes)])[:-1]
+    shared = spark.sparkContext.broadcast((first, np.concatenate(votes)))
+
+    @F.pandas_udf("double")
+    def vote_share(leaves: pd.Series) -> pd.Series:
+        start, voted = shared.value
+        places = np.array(leaves.tolist(), dtype=np.int64).reshape(-1, len(start))
+        return pd.Series(voted[places + start].mean(axis=1))
+
+    scored = model.transform(test).select(
+        KEY, F.col("survived").cast("int").alias("label"), vote_share(vector_to_array("leaf")).alias("vote_share"),
+        T.class_one_probability().alias("probability"))
+    scored = scored.withColumn("prediction", (F.col("vote_share") > 0.5).cast("int")).cache()
+    _report_counts(scored, out_dir)
+    return scored
 
 
 def forest_vote_job(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -214,13 +229,8 @@ def forest_vote_job(spark: SparkSession, source_dir: str, out_dir: str | None =
     categories; held-out probabilities and classes, with the confusion matrix,
     accuracy, label AUC and probability AUC written."""
     out_dir = out_dir or work_dir(spark, "forest_vote_job")
-    core = complete_core(spark, source_dir).withColumn("pclass_code", F.col("pclass") - 1)
-    feats = ["pclass_code", "male", "age", "fare"]
-    data = T.with_features(core, feats, {"pclass_code": 3, "male": 2}).cache()
-    model = RandomForestClassifier(labelCol="survived", numTrees=200, maxDepth=30, maxBins=10, seed=43,
-                                   featureSubsetStrategy="auto", impurity="gini").fit(
-        data.where(F.col("split") == "train"))
-    scored = _scored(model, data.where(F.col("split") == "test")).cache()
+    model, test = _vote_forest(spark, source_dir)
+    scored = _scored(model, test).cache()
     _report_counts(scored, out_dir)
     _save(M.roc_auc(M.threshold_counts(_group(scored), ["_g"], score="probability"), ["_g"]).drop("_g"),
           out_dir, "probability_auc")
