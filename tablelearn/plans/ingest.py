@@ -11,6 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablelearn.operators.prepare import normalise_category
 from tablelearn.session import work_dir
 from tablelearn.sources import text
 from tablelearn.sources.tables import read_table
@@ -28,7 +29,7 @@ LIBSVM_FEATURES = ["pclass", "male", "age", "sibsp", "parch", "fare"]
 
 def parse_manifest_lines(spark: SparkSession, source_dir: str) -> text.Parsed:
     lines = read_table(spark, source_dir, "manifest_lines")
-    return text.parse_csv_lines(lines, MANIFEST_HEADER, MANIFEST_FIELDS, keep=["line_id", "file_name"])
+    return text.parse_csv_lines(lines, MANIFEST_HEADER, MANIFEST_FIELDS, keep=["line_id", "file_name", "line_no"])
 
 
 def write_lines(parsed: text.Parsed, out_dir: str) -> str:
@@ -45,10 +46,40 @@ def read_status(spark: SparkSession, path: str, status: str) -> DataFrame:
 
 
 def ingest_manifest_csv(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Typed twelve-field records from raw CSV lines; bad lines go to quarantine."""
+    """Typed twelve-field records from raw CSV lines; bad lines go to quarantine.
+
+    The written table also holds each record's line number within its file."""
     out_dir = out_dir or work_dir(spark, "ingest_manifest_csv")
     path = write_lines(parse_manifest_lines(spark, source_dir), out_dir)
-    return read_status(spark, path, "accepted")
+    return read_status(spark, path, "accepted").drop("line_no")
+
+
+def core_from_uploads(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The typed core training table from uploaded CSV lines.
+
+    Malformed records are dropped, empty fields are missing values, and records
+    that miss a core feature or the label are left out.  ``out_dir/lines`` holds
+    the typed lines by status, ``out_dir/counts`` the number of lines of each."""
+    out_dir = out_dir or work_dir(spark, "core_from_uploads")
+    fields = [(name, "text") for name, _ in MANIFEST_FIELDS]
+    lines = text.parse_csv_lines(read_table(spark, source_dir, "manifest_lines"), MANIFEST_HEADER, fields, keep=["line_id"]).lines
+    typed, malformed = {}, F.col("status") == "quarantined"
+    for name, kind in MANIFEST_FIELDS:
+        if kind != "text":
+            field = F.when(F.col(name) != "", F.col(name))
+            typed[name] = field.try_cast("double" if kind == "decimal" else kind)
+            fits = field.rlike(text.DECIMAL if kind == "decimal" else text.INTEGER) & typed[name].isNotNull()
+            malformed = malformed | field.isNotNull() & ~fits
+    core = lines.select(
+        "line_id", typed["passenger_id"].alias("passenger_id"), typed["survived"].alias("label"), typed["pclass"].alias("pclass"),
+        (normalise_category("sex", ["male", "female"]) == "male").cast("int").alias("male"), typed["age"].alias("age"),
+        typed["fare"].alias("fare"), F.when(F.col("status") == "skipped", "skipped").when(malformed, "malformed").alias("status"))
+    complete = F.expr("label is not null and pclass is not null and male is not null and age is not null and fare is not null")
+    core = core.withColumn("status", F.coalesce("status", F.when(complete, "kept").otherwise("incomplete")))
+    path = os.path.join(out_dir, "lines")
+    core.write.partitionBy("status").parquet(path)
+    spark.read.parquet(path).groupBy("status").count().write.parquet(os.path.join(out_dir, "counts"))
+    return read_status(spark, path, "kept")
 
 
 def parse_libsvm(spark: SparkSession, source_dir: str) -> text.Parsed:

@@ -150,16 +150,16 @@ SELECT passenger_id, coalesce(age, 30.0) AS age, coalesce(embarked, 'C') AS emba
        coalesce(fare, 151.5) AS fare, coalesce(parch, 0) AS parch FROM curated"""
 
 
-def encode_mapping(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Sex coded female 1, male 2, else 0; port coded S 0, C 1, Q 2, else NULL."""
-    cur = curated(spark, source_dir, ["sex", "embarked"])
-    return cur.select(KEY, P.encode_mapping("sex", SEX_CODES, default=0).cast("int").alias("sex_code"),
-                      P.encode_mapping("embarked", PORT_CODES).cast("int").alias("embarked_code"))
-
+def encode_mapping(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Sex coded female 1, male 2, else 0; port coded S 0, C 1, Q 2, else NULL.
 
-def unknown_ports(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Passengers whose port has no code."""
-    return encode_mapping(spark, source_dir).where(F.col("embarked_code").isNull()).select(KEY)
+    The passengers whose port has no code are written to ``out_dir/unknown_ports``."""
+    out_dir = out_dir or work_dir(spark, "encode_mapping")
+    cur = curated(spark, source_dir, ["sex", "embarked"])
+    coded = cur.select(KEY, P.encode_mapping("sex", SEX_CODES, default=0).cast("int").alias("sex_code"),
+                       P.encode_mapping("embarked", PORT_CODES).cast("int").alias("embarked_code"))
+    coded.where("embarked_code is null").select(KEY).write.parquet(os.path.join(out_dir, "unknown_ports"))
+    return coded
 
 
 ENCODE_MAPPING_SQL = f"""WITH {CURATED_CTE}

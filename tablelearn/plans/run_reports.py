@@ -16,6 +16,7 @@ from tablelearn.functions import stats
 from tablelearn.functions.ratios import ratio
 from tablelearn.operators import metrics as M
 from tablelearn.operators.prepare import latest_versions
+from tablelearn.operators.running import running_totals
 from tablelearn.sources.tables import read_table
 
 BY = ["run_id", "split"]
@@ -135,14 +136,19 @@ FROM r"""
 def accuracy_tests(spark: SparkSession, source_dir: str) -> DataFrame:
     """Accuracy with its exact 95% interval, no-information rate and its one-sided
     binomial test, and McNemar's test, per run and split."""
-    c = _counts(spark, source_dir).withColumn("k", F.col("tp") + F.col("tn"))
+    return accuracy_tests_of(_counts(spark, source_dir), BY)
+
+
+def accuracy_tests_of(counts: DataFrame, by: list[str]) -> DataFrame:
+    """The tests of :func:`accuracy_tests` for any table of confusion counts."""
+    c = counts.withColumn("k", F.col("tp") + F.col("tn"))
     nir = F.greatest(F.col("tp") + F.col("fn"), F.col("tn") + F.col("fp")) / F.col("n")
     disc = F.col("fp") + F.col("fn")
     mcn = F.when(disc > 0, F.pow(F.abs(F.col("fp") - F.col("fn")) - 1, 2) / disc)
-    base = c.select(*BY, "k", "n", ratio("k", "n").alias("accuracy"), nir.alias("nir"),
+    base = c.select(*by, "k", "n", ratio("k", "n").alias("accuracy"), nir.alias("nir"),
                     mcn.alias("mcnemar"))
     return base.select(
-        *BY, "accuracy",
+        *by, "accuracy",
         stats.ci_low("k", "n").alias("ci_low"),
         stats.ci_high("k", "n").alias("ci_high"),
         "nir",
@@ -548,6 +554,61 @@ SELECT r.algorithm, r.run_id AS r_run_id, s.run_id AS spark_run_id, r.acc AS r_a
 FROM p r JOIN p s ON r.algorithm = s.algorithm AND r.framework = 'R' AND s.framework = 'Spark'"""
 
 
+def _sailings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The sailing of every passenger's latest manifest version."""
+    manifest = read_table(spark, source_dir, "manifest").select("passenger_id", "recorded_at", "sailing_id")
+    return latest_versions(manifest, "passenger_id", "recorded_at").select("passenger_id", "sailing_id")
+
+
+def cutoff_by_sailing(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per probability-scored run and sailing: the cut-off in 0.30..0.70 with fewest
+    training errors (lowest on ties) and the test accuracy it gives there."""
+    by = ["run_id", "sailing_id"]
+    rs = _scores_of_kind(spark, source_dir, "probability").where(M.valid_score("score"))
+    errs = cutoff_errors(rs.join(_sailings(spark, source_dir), "passenger_id"), [*by, "split"], "label", "score")
+    best = errs.where(F.col("split") == "train").groupBy(*by).agg(F.min(F.struct("errors", "cutoff", "n")).alias("best"))
+    chosen = best.select(*by, "best.cutoff", F.col("best.errors").alias("train_errors"), F.col("best.n").alias("train_n"))
+    test = errs.where(F.col("split") == "test").select(*by, "cutoff", F.col("errors").alias("test_errors"), F.col("n").alias("test_n"))
+    return chosen.join(test, [*by, "cutoff"], "left").select(
+        *by, "train_n", "cutoff", "train_errors", F.coalesce("test_n", F.lit(0)).cast("bigint").alias("test_n"),
+        ratio(F.col("test_n") - F.col("test_errors"), "test_n").alias("test_accuracy"))
+
+
+CUTOFF_BY_SAILING_SQL = """WITH rs AS (SELECT DISTINCT s.* FROM run_scores s
+  JOIN model_runs m ON m.run_id = s.run_id AND m.score_kind = 'probability' WHERE score IS NOT NULL AND NOT isnan(score)),
+v AS (SELECT passenger_id, arg_max(sailing_id, recorded_at) AS sailing_id FROM manifest GROUP BY passenger_id),
+e AS (SELECT run_id, sailing_id, split, k / 100.0::DOUBLE AS cutoff, count(*) AS n,
+        count(*) FILTER (WHERE (score >= k / 100.0::DOUBLE) <> (label = 1)) AS errors
+      FROM rs JOIN v USING (passenger_id) CROSS JOIN range(30, 71) r(k) GROUP BY ALL),
+b AS (SELECT * FROM e WHERE split = 'train'
+      QUALIFY row_number() OVER (PARTITION BY run_id, sailing_id ORDER BY errors, cutoff) = 1)
+SELECT b.run_id, b.sailing_id, b.n AS train_n, b.cutoff, b.errors AS train_errors, coalesce(t.n, 0) AS test_n,
+  (t.n - t.errors)::DOUBLE / t.n AS test_accuracy
+FROM b LEFT JOIN e t ON t.split = 'test' AND t.run_id = b.run_id AND t.sailing_id = b.sailing_id AND t.cutoff = b.cutoff"""
+
+
+def calibration_by_decile(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Mean score and observed positive rate of every run's test rows, by decile of the score.
+
+    Equal scores share a decile, so ties can leave deciles empty."""
+    rs = scores(spark, source_dir).where((F.col("split") == "test") & M.valid_score("score"))
+    distinct = rs.groupBy("run_id", "score").agg(F.count("*").alias("n"), F.count_if(F.col("label") == 1).alias("pos"))
+    ranked = running_totals(distinct, ["run_id"], "score", ["n"], descending=False)
+    totals = distinct.groupBy("run_id").agg(F.sum("n").alias("rows"))
+    decile = F.floor(10 * (F.col("cum_n") - F.col("n")) / F.col("rows")) + 1
+    return (ranked.join(F.broadcast(totals), "run_id").groupBy("run_id", decile.cast("int").alias("decile"))
+            .agg(F.sum("n").alias("n"), (F.sum(F.col("score") * F.col("n")) / F.sum("n")).alias("mean_score"),
+                 (F.sum("pos") / F.sum("n")).alias("positive_rate")))
+
+
+CALIBRATION_BY_DECILE_SQL = """WITH rs AS (SELECT DISTINCT * FROM run_scores
+  WHERE split = 'test' AND score IS NOT NULL AND NOT isnan(score)),
+d AS (SELECT *, (10 * (rank() OVER (PARTITION BY run_id ORDER BY score) - 1)) // count(*) OVER (PARTITION BY run_id) + 1 AS decile
+      FROM rs)
+SELECT run_id, decile, count(*) AS n, avg(score) AS mean_score, avg((label = 1)::INT) AS positive_rate
+FROM d GROUP BY run_id, decile"""
+
+
 def metrics_by_sailing(spark: SparkSession, source_dir: str) -> DataFrame:
     """Test-row metrics of every run per sailing of the scored passenger.
 
@@ -555,10 +616,8 @@ def metrics_by_sailing(spark: SparkSession, source_dir: str) -> DataFrame:
     group-by is partially aggregated, so the sailing that holds a large share
     of passengers is pre-summed in every map task before the shuffle.
     """
-    manifest = read_table(spark, source_dir, "manifest").select("passenger_id", "recorded_at", "sailing_id")
-    sailing = latest_versions(manifest, "passenger_id", "recorded_at").select("passenger_id", "sailing_id")
     rs = scores(spark, source_dir).where((F.col("split") == "test") & F.col("predicted").isNotNull())
-    j = rs.join(sailing, "passenger_id")
+    j = rs.join(_sailings(spark, source_dir), "passenger_id")
     c = M.confusion_counts(j, ["run_id", "sailing_id"], label="label", prediction="predicted")
     return c.select("run_id", "sailing_id", "n", "tp", "tn", "fp", "fn",
                     ratio(F.col("tp") + F.col("tn"), "n").alias("accuracy"),

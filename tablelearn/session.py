@@ -38,10 +38,21 @@ def work_dir(spark: SparkSession, name: str) -> str:
     return os.path.join(base, "work", f"{name}-{uuid.uuid4().hex[:12]}")
 
 
+def _file_system(spark: SparkSession, path: str):
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), target
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a path exists in the file system it names."""
-    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    return target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(target)
+    files, target = _file_system(spark, path)
+    return files.exists(target)
+
+
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether a path names a folder; false for a pattern or a missing path."""
+    files, target = _file_system(spark, path)
+    return files.exists(target) and files.getFileStatus(target).isDirectory()
 
 
 def local_session(app: str = "tablelearn", cores: str = "*",

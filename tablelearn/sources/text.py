@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 # Possessive, so that long fields need no backtracking.
 CSV_FIELD = r'(?:[^,"]*+(?:"[^"]*+"[^,"]*+)*+)'
 CSV_LINE = rf"^{CSV_FIELD}(?:,{CSV_FIELD})*+$"
-CSV_FIELDS = rf"(?:^|,)({CSV_FIELD})"
+# Fields of a line with one more comma in front, so that an empty first field is found too.
+CSV_FIELDS = rf",({CSV_FIELD})"
 INTEGER = r"^[+-]?[0-9]+$"
 DECIMAL = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)$"
 NUMBER = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
@@ -70,7 +71,7 @@ def parse_csv_lines(lines: DataFrame, header: str, columns: Sequence[tuple[str,
     skipped = t.where(skip).select(*keep, F.when(t["_line"] == "", "blank").otherwise("header").alias("reason"))
     body = t.where(~skip)
     n = len(columns)
-    body = body.select(*keep, F.regexp_extract_all("_line", F.lit(CSV_FIELDS), 1).alias("_fields"),
+    body = body.select(*keep, F.regexp_extract_all(F.concat(F.lit(","), "_line"), F.lit(CSV_FIELDS), 1).alias("_fields"),
                        F.col("_line").rlike(CSV_LINE).alias("_grammar"))
     # one column per field, unquoted with plain (code-generated) expressions
     raw = [F.try_element_at("_fields", F.lit(i + 1)) for i in range(n)]

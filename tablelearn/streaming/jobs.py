@@ -24,14 +24,19 @@ from tablelearn.operators import prepare as P
 from tablelearn.plans.bayes import SCORE_UNLABELLED_SQL
 from tablelearn.plans.passengers import CORE_FEATURES, CURATE_MANIFEST_SQL, complete_core
 from tablelearn.plans.run_reports import COUNTS_CTE
-from tablelearn.session import path_exists, work_dir
+from tablelearn.session import is_folder, path_exists, work_dir
 from tablelearn.streaming import upsert_log
 
 MANIFEST_ORDER = ["recorded_at"]
 
 
 def table_stream(spark: SparkSession, folder: str, pattern: str, files_per_batch: int | None = None) -> DataFrame:
-    """Parquet files of ``folder`` whose names match ``pattern``, read as a stream."""
+    """Parquet files of ``folder`` whose names match ``pattern``, read as a stream.
+
+    ``pattern`` may also name a table stored as a folder of part files.
+    """
+    if is_folder(spark, os.path.join(folder, pattern)):
+        folder, pattern = os.path.join(folder, pattern), "*.parquet"
     schema = spark.read.option("pathGlobFilter", pattern).parquet(folder).schema
     reader = spark.readStream.schema(schema).option("pathGlobFilter", pattern)
     if files_per_batch:
