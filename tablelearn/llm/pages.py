@@ -215,10 +215,14 @@ def train(pages: DataFrame, html_col: str = "html", sample_pages: int = 300) ->
     """Fit the model on up to ``sample_pages`` pages, picked by a hash, whose authors marked up the article.
 
     The bound holds for the fit alone.  Without any such page the starting weights remain.
+    Only hashes are ranked, so no task sends pages that are not picked; copies of a page count once.
     """
     page = F.col(html_col)
-    marked = pages.select(page.alias("page")).where(page.rlike("(?i)<(article|main)[ >]") & (F.length(page) < 1 << 16))
-    trees = [parse(r["page"]) for r in marked.orderBy(F.xxhash64("page")).limit(sample_pages).collect()]
+    marked = (pages.select(page.alias("page"), F.xxhash64(page).alias("mark"))
+              .where(page.rlike("(?i)<(article|main)[ >]") & (F.length(page) < 1 << 16)))
+    picked = [r["mark"] for r in marked.select("mark").distinct().orderBy("mark").limit(sample_pages).collect()]
+    sample = marked.where(F.col("mark").isin(picked)).groupBy("mark").agg(F.min("page").alias("page")).orderBy("mark")
+    trees = [parse(r["page"]) for r in sample.collect()]
     return fit([t for t in trees if label_by_markup(t)])
 
 
