@@ -20,7 +20,7 @@ EDGE_SPACE = r"^\s+|\s+$"
 def latest_versions(df: DataFrame, key: str, order: str) -> DataFrame:
     """Keep, per ``key``, the row with the greatest ``order`` value.
 
-    Exact repeats collapse automatically.  The work is one hash aggregate of
+    Exact repeats collapse automatically.  The work is one aggregate of
     ``max(struct(order, ...))``: partial aggregation runs before the shuffle,
     so a key that holds a large share of the rows costs one row per map task,
     not one sorted group.  Rows that tie on ``order`` resolve to the greatest
