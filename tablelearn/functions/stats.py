@@ -41,8 +41,8 @@ def _beta_fraction(a: float, b: float, x: float) -> float:
         step = d * c
         h *= step
         if abs(step - 1.0) < _EPS:
-            break
-    return h
+            return h
+    raise ArithmeticError(f"the beta function did not converge for a={a}, b={b}, x={x}")
 
 
 def beta_cdf(x: float, a: float, b: float) -> float:

@@ -117,7 +117,7 @@ def fit_logistic_batch(df: DataFrame, label: str, features: Sequence[str], model
                      *[m.include.alias(f"_in{i}") for i, m in enumerate(models)])
     # the optimiser reads these few columns many times: write them once and cut the lineage
     if checkpoint:
-        base = checkpoint_once(base)
+        base = checkpoint_once(base).persist()
     member = F.array(*[F.when(F.col(f"_in{i}"), F.lit(i)) for i in range(k)])
     rows = base.select("_y", *[f"_x{j}" for j in range(len(features))], F.explode(member).alias("_m")) \
         .where(F.col("_m").isNotNull())
@@ -205,6 +205,8 @@ def fit_logistic_batch(df: DataFrame, label: str, features: Sequence[str], model
                 continue
             w_cur[i] = w_acc[i] - delta
 
+    if checkpoint:
+        base.unpersist()
     fits = []
     for i, spec in enumerate(models):
         n, ll, H = last.get(i, (0, float("nan"), np.full((p, p), np.nan)))
@@ -232,7 +234,7 @@ def fit_hinge_batch(df: DataFrame, label: str, features: Sequence[str], models:
     features = list(features)
     narrow = checkpoint_once(df.select(
         F.col(label).alias("_label"), *[F.col(f).alias(f"_f{j}") for j, f in enumerate(features)],
-        *[m.include.alias(f"_inc{i}") for i, m in enumerate(models)]))
+        *[m.include.alias(f"_inc{i}") for i, m in enumerate(models)])).persist()
     specs = [ModelSpec(F.col(f"_inc{i}"), m.l2, m.center, m.scale) for i, m in enumerate(models)]
     names = [f"_f{j}" for j in range(len(features))]
     fits = None
@@ -240,6 +242,7 @@ def fit_hinge_batch(df: DataFrame, label: str, features: Sequence[str], models:
         init = None if fits is None else [f.coef for f in fits]
         fits = fit_logistic_batch(narrow, "_label", names, specs, intercept=intercept, max_iter=max_iter,
                                   tol=1e-8, loss="hinge", smoothing=d, init=init, checkpoint=False)
+    narrow.unpersist()
     if not all(f.converged for f in fits):
         raise RuntimeError(f"a linear SVM did not converge in {max_iter} steps")
     return fits

@@ -38,7 +38,7 @@ def fit_subgradient(train: DataFrame, label: str, features: Sequence[str], steps
     """
     features = list(features)
     data = checkpoint_once(train.select((F.col(label).cast("double") * 2 - 1).alias("_y"),
-                                        *[F.col(f).cast("double").alias(f"_x{j}") for j, f in enumerate(features)]))
+                                        *[F.col(f).cast("double").alias(f"_x{j}") for j, f in enumerate(features)])).persist()
     n = data.count()
     w = np.zeros(len(features))
     # built once; each step only parses the margin with the current weights
@@ -51,6 +51,7 @@ def fit_subgradient(train: DataFrame, label: str, features: Sequence[str], steps
         g = np.array([row[f"g{j}"] or 0.0 for j in range(len(features))]) / max(n, 1)
         a = step_size / math.sqrt(t)
         w = w * (1.0 - reg * a) - a * g
+    data.unpersist()
     return w
 
 

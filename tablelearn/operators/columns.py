@@ -103,10 +103,8 @@ def encode_strict(col: str, mapping: Mapping) -> Column:
 
 def decode_levels(df: DataFrame, col: str, levels: DataFrame, out: str | None = None) -> DataFrame:
     """Codes back to their levels with a level table (column_name, level, code)."""
-    from tablelearn.operators.joins import join_small
-
     out = out or col
     table = levels.where(F.col("column_name") == col).select(
         F.col("code").alias(f"_code_{col}"), F.col("level").alias(f"_level_{col}"))
-    joined = join_small(df, table, F.col(col) == F.col(f"_code_{col}"), "left")
+    joined = df.join(table, F.col(col) == F.col(f"_code_{col}"), "left")
     return joined.withColumn(out, F.col(f"_level_{col}")).drop(f"_code_{col}", f"_level_{col}")

@@ -13,6 +13,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tablelearn.operators.running import number_rows
+
 # Pattern for leading or trailing white space.
 EDGE_SPACE = r"^\s+|\s+$"
 
@@ -126,40 +128,24 @@ def level_table(df: DataFrame, columns: Sequence[str], null_as: Mapping[str, str
     """Level dictionary: ``(column_name, level, code, n)``, codes from 1 by sorted level.
 
     Levels sort by code point (binary string order).  A column listed in
-    ``null_as`` reads NULL as that level; other columns drop NULL.  The
-    grouping is one aggregate per column; numbering runs over the distinct
-    levels only, which are few compared with the rows.
+    ``null_as`` reads NULL as that level; other columns drop NULL.  All columns
+    are counted in one aggregate, and the distinct levels are numbered range by range.
     """
-    null_as = dict(null_as or {})
-    parts = []
-    for c in columns:
-        value = F.col(c).cast("string")
-        if c in null_as:
-            value = F.coalesce(value, F.lit(null_as[c]))
-        parts.append(
-            df.select(F.lit(c).alias("column_name"), value.alias("level"))
-            .where(F.col("level").isNotNull())
-        )
-    stacked = parts[0]
-    for p in parts[1:]:
-        stacked = stacked.unionByName(p)
-    counts = stacked.groupBy("column_name", "level").agg(F.count(F.lit(1)).alias("n"))
-    from pyspark.sql import Window
-
-    w = Window.partitionBy("column_name").orderBy(F.col("level").cast("binary"))
-    return counts.select(
-        "column_name", "level", F.row_number().over(w).cast("int").alias("code"), "n"
-    )
+    null_as = null_as or {}
+    values = [F.struct(F.lit(c).alias("column_name"),
+                       F.coalesce(F.col(c).cast("string"), F.lit(null_as.get(c))).alias("level")) for c in columns]
+    counts = (df.select(F.inline(F.array(*values))).where("level is not null")
+              .groupBy("column_name", "level").agg(F.count(F.lit(1)).alias("n")))
+    numbered = number_rows(counts, ["level"], ["column_name"], "code")
+    return numbered.select("column_name", "level", F.col("code").cast("int").alias("code"), "n")
 
 
 def apply_levels(df: DataFrame, col: str, levels: DataFrame, null_as: str | None = None,
                  missing_code: int | None = None, out: str | None = None) -> DataFrame:
     """Replace ``col`` by its code from a level table made by :func:`level_table`.
 
-    The level table has one row per distinct level.  It is counted first and
-    broadcast when within bounds, so a level shared by most rows (an empty
-    cabin) never concentrates in one shuffle partition; beyond the bound a
-    shuffle join with adaptive skew splitting is used.
+    The level table has one row per distinct level.  Spark broadcasts it if its
+    bytes allow; otherwise adaptive execution splits a level that most rows share.
     """
     out = out or col
     key = F.col(col).cast("string")
@@ -168,10 +154,7 @@ def apply_levels(df: DataFrame, col: str, levels: DataFrame, null_as: str | None
     codes = levels.where(F.col("column_name") == col).select(
         F.col("level").alias(f"_lvl_{col}"), F.col("code").alias(f"_code_{col}")
     )
-    from tablelearn.operators.joins import join_small
-
-    joined = join_small(df.withColumn(f"_key_{col}", key), codes,
-                        F.col(f"_key_{col}") == F.col(f"_lvl_{col}"), "left")
+    joined = df.withColumn(f"_key_{col}", key).join(codes, F.col(f"_key_{col}") == F.col(f"_lvl_{col}"), "left")
     code = F.col(f"_code_{col}")
     if missing_code is not None:
         code = F.coalesce(code, F.lit(missing_code))

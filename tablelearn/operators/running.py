@@ -17,6 +17,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tablelearn.session import checkpoint_dir
+
 DEFAULT_BUCKETS = 64
 QUANTILE_ACCURACY = 10_000
 
@@ -67,3 +69,21 @@ def running_totals(df: DataFrame, group_cols: Sequence[str], order_col: str,
     if "_all" in group_cols:
         drop.append("_all")
     return out.drop(*drop)
+
+
+def number_rows(df: DataFrame, order_cols: Sequence, group_cols: Sequence[str] = (), out: str = "rank") -> DataFrame:
+    """Add ``out`` = 1, 2, ... in the order of ``order_cols``, within each group if there are groups.
+
+    Rows are dealt out by ranges of group and order and written once, so that
+    later steps see the same ranges.  Each range is numbered for itself and
+    the sizes of the earlier ones are added.  ``order_cols`` should tell all
+    rows of a group apart; the group columns must not be null.
+    """
+    checkpoint_dir(df.sparkSession)
+    ranges = df.repartitionByRange(*group_cols, *order_cols).withColumn("_range", F.spark_partition_id()).checkpoint()
+    earlier = Window.partitionBy(*group_cols).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    before = ranges.groupBy(*group_cols, "_range").agg(F.count("*").alias("_n")).select(
+        *group_cols, "_range", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"))
+    within = F.row_number().over(Window.partitionBy(*group_cols, "_range").orderBy(*order_cols))
+    numbered = ranges.withColumn("_within", within).join(F.broadcast(before), [*group_cols, "_range"])
+    return numbered.withColumn(out, F.col("_within") + F.col("_before")).drop("_range", "_within", "_before")

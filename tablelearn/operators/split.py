@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tablelearn.functions.hashing import key_hash
 
-# Number of leading hash bits used to histogram keys in exact selection.
+# Hash bits by which keys are counted at a time in exact selection.
 SELECT_BITS = 16
 
 
@@ -35,36 +35,27 @@ def assign_folds(key: str, k: int, salt="fold") -> Column:
 def smallest_by_hash(df: DataFrame, key: str, seed, n: int) -> Column:
     """Boolean column: the row is among the ``n`` smallest (H(seed, key), key).
 
-    Exact without a global sort: rows are counted per leading-bits bucket of
-    the hash (a small histogram), whole buckets below the boundary are taken,
-    and only the boundary bucket is ordered to find the last selected pair.
+    Exact without a global sort: rows are counted by the leading bits of their
+    hash, then those in the boundary bucket by the other bits.  Only rows that
+    share the boundary hash are ordered, to find the last selected pair.
     The result is a plain comparison against that pair, so no join is needed.
     """
     if n <= 0:
         return F.lit(False)
     h = key_hash(seed, key)
-    shift = 32 - SELECT_BITS
-    hist = (
-        df.select((h / F.lit(1 << shift)).cast("long").alias("b"))
-        .groupBy("b").count().orderBy("b").collect()
-    )
-    total = sum(r["count"] for r in hist)
-    if n >= total:
-        return F.lit(True)
-    seen = 0
-    for r in hist:
-        if seen + r["count"] >= n:
-            boundary, need = r["b"], n - seen
-            break
-        seen += r["count"]
-    last = (
-        df.select(h.alias("h"), F.col(key).alias("k"))
-        .where((F.col("h") / F.lit(1 << shift)).cast("long") == boundary)
-        .orderBy("h", "k").limit(need).agg(F.max(F.struct("h", "k")).alias("m"))
-        .first()["m"]
-    )
-    pair = F.struct(h.alias("h"), F.col(key).alias("k"))
-    return pair <= F.struct(F.lit(last["h"]).alias("h"), F.lit(last["k"]).alias("k"))
+    keys = df.select(h.alias("h"), F.col(key).alias("k"))
+    boundary, need = 0, n
+    for shift in (32 - SELECT_BITS, 0):
+        inside = keys.where(F.shiftright("h", shift + SELECT_BITS) == boundary)
+        for row in inside.groupBy(F.shiftright("h", shift).alias("b")).count().orderBy("b").collect():
+            if row["count"] >= need:
+                boundary = row["b"]
+                break
+            need -= row["count"]
+        else:
+            return F.lit(True)
+    last = keys.where(F.col("h") == boundary).orderBy("k").limit(need).agg(F.max("k")).first()[0]
+    return F.struct(h.alias("h"), F.col(key).alias("k")) <= F.struct(F.lit(boundary).alias("h"), F.lit(last).alias("k"))
 
 
 def split_exact(df: DataFrame, key: str, seed, n_test: int) -> DataFrame:

@@ -36,7 +36,7 @@ def score_unlabelled(spark: SparkSession, source_dir: str, out_dir: str | None =
     """Probability and predicted class for unlabelled passengers, from a Gaussian
     naive Bayes model fitted on all complete labelled passengers."""
     out_dir = out_dir or work_dir(spark, "score_unlabelled")
-    cur = curated(spark, source_dir).cache()
+    cur = curated(spark, source_dir, ["survived", "pclass", "sex", "age", "fare"])
     model = NB.fit_gaussian(complete_core(spark, source_dir), "survived", CORE_FEATURES)
     todo = cur.where(F.col("survived").isNull() & F.col("pclass").isNotNull() & F.col("sex").isNotNull()
                      & F.col("age").isNotNull() & F.col("fare").isNotNull()) \
@@ -93,7 +93,7 @@ FROM te JOIN prob USING (passenger_id)"""
 
 
 def encoded(spark: SparkSession, source_dir: str) -> DataFrame:
-    return full_numeric(curated(spark, source_dir))
+    return full_numeric(spark, source_dir)
 
 
 def nb_gaussian_job(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -121,7 +121,7 @@ def export_splits(spark: SparkSession, source_dir: str, out_dir: str | None = No
     out_dir = out_dir or work_dir(spark, "export_splits")
     core = complete_core(spark, source_dir).select(
         "split", KEY, "survived", "pclass",
-        F.when(F.col("male") == 1, "male").otherwise("female").alias("sex"), "age", "fare", "male")
+        F.when(F.col("male") == 1, "male").otherwise("female").alias("sex"), "age", "fare", "male").cache()
     schema = "passenger_id bigint, survived int, pclass int, sex string, age double, fare double"
     back = []
     for part in ("train", "test"):
@@ -131,6 +131,7 @@ def export_splits(spark: SparkSession, source_dir: str, out_dir: str | None = No
         files.write_delimited(rows.select(KEY, "survived", "pclass", "male", "age", "fare"),
                               os.path.join(out_dir, f"{part}_numeric"))
         back.append(files.read_csv(spark, path, schema=schema).withColumn("split", F.lit(part)))
+    core.unpersist()
     return back[0].unionByName(back[1]).select("split", KEY, "survived", "pclass", "sex", "age", "fare")
 
 
@@ -167,27 +168,26 @@ SELECT passenger_id, CASE sex WHEN 'female' THEN 1 WHEN 'male' THEN 2 ELSE 0 END
        CASE embarked WHEN 'S' THEN 0 WHEN 'C' THEN 1 WHEN 'Q' THEN 2 END AS embarked_code FROM curated"""
 
 
-def design_matrix(df: DataFrame, label: str, categorical: list[str], numeric: list[str]) -> DataFrame:
-    """Dummy-code ``categorical`` columns, dropping each one's alphabetically first level.
+# Levels of the dummy-coded columns; the first of each is the baseline and has no column.
+DUMMY_LEVELS = {"pclass": ["1", "2", "3"], "sex": ["female", "male"], "embarked": ["C", "Q", "S"]}
 
-    Levels are the distinct values of each column (model-sized); every other
-    level gets a 0/1 column named ``<column>_<level>`` in lower case.
+
+def design_matrix(df: DataFrame, label: str, levels: dict[str, list[str]], numeric: list[str]) -> DataFrame:
+    """Dummy-code the columns in ``levels``, whose first level is the baseline.
+
+    Every other level gets a 0/1 column named ``<column>_<level>`` in lower
+    case, whether or not the data holds it.
     """
-    dummies = []
-    for c in categorical:
-        levels = sorted(str(r[0]) for r in df.select(F.col(c).cast("string")).distinct().collect()
-                        if r[0] is not None)
-        for level in levels[1:]:
-            dummies.append((F.col(c).cast("string") == level).cast("int").alias(f"{c}_{level.lower()}"))
+    dummies = [(F.col(c).cast("string") == level).cast("int").alias(f"{c}_{level.lower()}")
+               for c, known in levels.items() for level in known[1:]]
     return df.select(KEY, F.col(label).alias("label"), *dummies, *numeric)
 
 
 def design_matrix_dummies(spark: SparkSession, source_dir: str) -> DataFrame:
     """survived ~ class + sex + port + age + fare, categories dummy-coded."""
-    cur = curated(spark, source_dir).where(
-        F.col("survived").isNotNull() & F.col("pclass").isNotNull() & F.col("sex").isNotNull()
-        & F.col("embarked").isNotNull() & F.col("age").isNotNull() & F.col("fare").isNotNull())
-    return design_matrix(cur, "survived", ["pclass", "sex", "embarked"], ["age", "fare"])
+    columns = ["survived", *DUMMY_LEVELS, "age", "fare"]
+    complete = curated(spark, source_dir, columns).dropna(subset=columns)
+    return design_matrix(complete, "survived", DUMMY_LEVELS, ["age", "fare"])
 
 
 DESIGN_MATRIX_DUMMIES_SQL = f"""WITH {CURATED_CTE}
@@ -274,7 +274,7 @@ SELECT passenger_id, ({_h('fold')} % 5)::INTEGER AS fold FROM core WHERE split =
 
 def leave_one_out(spark: SparkSession, source_dir: str) -> DataFrame:
     """Drop the row with the smallest (H('loo', id), id), then split."""
-    core = complete_core(spark, source_dir)
+    core = complete_core(spark, source_dir).cache()
     return S.leave_one_out(core, KEY, "loo").select(KEY, "split")
 
 
@@ -339,7 +339,7 @@ def preview_rows(spark: SparkSession, source_dir: str) -> DataFrame:
     """The six curated passengers with the smallest key."""
     cols = [KEY, "survived", "pclass", "name", "sex", "age", "sibsp", "parch", "ticket", "fare", "cabin",
             "embarked"]
-    return R.preview(curated(spark, source_dir).select(*cols), KEY, 6)
+    return R.preview(curated(spark, source_dir, cols).select(*cols), KEY, 6)
 
 
 PREVIEW_ROWS_SQL = f"""WITH {CURATED_CTE}
@@ -349,6 +349,8 @@ FROM curated ORDER BY passenger_id LIMIT 6"""
 # Columns coded by sorted level; NULL reads as the level '' for these two.
 LEVEL_COLUMNS = ["sex", "embarked", "cabin"]
 NULL_AS_EMPTY = {"embarked": "", "cabin": ""}
+# Raw columns behind the all-numeric table.
+ENCODED_SOURCE_COLUMNS = ["survived", *NUMERIC_COLUMNS, *LEVEL_COLUMNS]
 
 
 def levels(cur: DataFrame) -> DataFrame:
@@ -357,7 +359,7 @@ def levels(cur: DataFrame) -> DataFrame:
 
 def encode_levels_table(spark: SparkSession, source_dir: str) -> DataFrame:
     """Level dictionary of sex, port and cabin: codes from 1 by code-point order."""
-    return levels(curated(spark, source_dir))
+    return levels(curated(spark, source_dir, LEVEL_COLUMNS))
 
 
 ENCODE_LEVELS_TABLE_SQL = f"""WITH {CURATED_CTE},
@@ -369,12 +371,13 @@ SELECT column_name, level,
        (row_number() OVER (PARTITION BY column_name ORDER BY level::BLOB))::INTEGER AS code, n FROM c"""
 
 
-def full_numeric(cur: DataFrame) -> DataFrame:
+def full_numeric(spark: SparkSession, source_dir: str) -> DataFrame:
     """All-numeric codes for labelled passengers; missing values become 0.
 
     The level dictionary is small (one row per level) and is used once per
     coded column, so it is computed once and kept in memory.
     """
+    cur = curated(spark, source_dir, ENCODED_SOURCE_COLUMNS)
     lv = levels(cur).cache()
     labelled = cur.where(F.col("survived").isNotNull())
     coded = labelled
@@ -388,7 +391,7 @@ def full_numeric(cur: DataFrame) -> DataFrame:
 
 def encode_full_numeric(spark: SparkSession, source_dir: str) -> DataFrame:
     """Labelled passengers as numeric codes, the layout the naive Bayes jobs read."""
-    return full_numeric(curated(spark, source_dir))
+    return full_numeric(spark, source_dir)
 
 
 FULL_NUMERIC_CTE = f"""{CURATED_CTE},

@@ -14,22 +14,20 @@ import numpy as np
 import pandas as pd
 from pyspark.ml.classification import DecisionTreeClassifier, GBTClassifier, RandomForestClassifier
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablelearn.functions.hashing import key_hash
 from tablelearn.functions.ratios import ratio
 from tablelearn.models import trees as T
 from tablelearn.operators import metrics as M
+from tablelearn.operators.running import number_rows
 from tablelearn.operators.split import assign_folds, split_by_share
 from tablelearn.plans.passengers import CORE_FEATURES, DEFAULTS, KEY, complete_core, curated
 from tablelearn.plans.run_reports import choose_cutoff, cutoff_errors
 from tablelearn.session import work_dir
 from tablelearn.sources import files
 
-# Rows per bucket when shuffling a feature among test rows.
-PERMUTATION_BUCKET_ROWS = 50_000
-
 
 def _save(df: DataFrame, out_dir: str, name: str) -> None:
     df.write.parquet(os.path.join(out_dir, name))
@@ -98,8 +96,8 @@ def tree_entropy_job(spark: SparkSession, source_dir: str, out_dir: str | None =
     """Defaults filled, sex and port coded as categories, a depth-20 entropy tree
     with 34 bins; held-out classes, with counts and accuracy written."""
     out_dir = out_dir or work_dir(spark, "tree_entropy_job")
-    cur = curated(spark, source_dir).where(F.col("survived").isNotNull() & F.col("pclass").isNotNull()
-                                           & F.col("sex").isNotNull())
+    cur = curated(spark, source_dir, ["survived", "pclass", "sex", "age", "sibsp", "parch", "fare", "embarked"]).dropna(
+        subset=["survived", "pclass", "sex"])
     filled = cur.fillna({"age": DEFAULTS["age"], "embarked": DEFAULTS["embarked"], "fare": DEFAULTS["fare"],
                          "parch": DEFAULTS["parch"]})
     coded = filled.withColumns({
@@ -273,25 +271,6 @@ def forest_bounded_fit(spark: SparkSession, source_dir: str, out_dir: str | None
     return scored
 
 
-def permuted(df: DataFrame, feature: str, seed: str) -> DataFrame:
-    """``df`` with ``feature`` shuffled among rows.
-
-    Rows are dealt into hash buckets of bounded size; inside a bucket each
-    row takes the feature value of the row at the same rank under a second,
-    independent hash order.  No bucket grows with the table, so no task
-    sorts more than a bucket.
-    """
-    n = df.count()
-    buckets = max(1, math.ceil(n / PERMUTATION_BUCKET_ROWS))
-    b = (key_hash(f"{seed}:bucket", KEY) % buckets).alias("_b")
-    base = df.withColumn("_b", b)
-    w_own = Window.partitionBy("_b").orderBy(key_hash(f"{seed}:own", KEY), KEY)
-    w_donor = Window.partitionBy("_b").orderBy(key_hash(f"{seed}:donor:{feature}", KEY), KEY)
-    own = base.withColumn("_r", F.row_number().over(w_own)).drop(feature)
-    donor = base.select("_b", F.row_number().over(w_donor).alias("_r"), feature)
-    return own.join(donor, ["_b", "_r"]).drop("_b", "_r")
-
-
 def forest_importance(spark: SparkSession, source_dir: str) -> DataFrame:
     """Impurity importance of the five-tree forest and permutation importance
     (test accuracy lost when one feature is shuffled among test rows)."""
@@ -305,9 +284,12 @@ def forest_importance(spark: SparkSession, source_dir: str) -> DataFrame:
         return out.agg(F.avg((F.col("prediction") == F.col("survived")).cast("double"))).first()[0]
 
     base = accuracy(test)
+    # The row at a place takes a feature from the row at the same place in random order.
+    places = number_rows(test, [KEY], out="place").cache()
+    donors = number_rows(test, [key_hash("perm", KEY), KEY], out="place").cache()
+    shuffled = lambda feature: places.drop(feature).join(donors.select("place", feature), "place")
     imp = model.featureImportances.toArray()
-    rows = [(f, float(imp[i]), float(base - accuracy(permuted(test, f, "perm"))))
-            for i, f in enumerate(CORE_FEATURES)]
+    rows = [(f, float(imp[i]), float(base - accuracy(shuffled(f)))) for i, f in enumerate(CORE_FEATURES)]
     return spark.createDataFrame(rows, "feature string, impurity double, permutation double")
 
 

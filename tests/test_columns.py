@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 
 from tablelearn.operators import columns as C
 from tablelearn.operators.prepare import level_table
+from tablelearn.operators.running import number_rows
+from tablelearn.plans.passengers import design_matrix
 
 
 def test_positions_and_casts(spark):
@@ -40,3 +42,21 @@ def test_strict_mapping_and_decoding(spark):
     coded = df.join(levels.where("column_name = 'sex'").select(F.col("level").alias("sex"), "code"), "sex")
     back = C.decode_levels(coded.select("code"), "code", levels.withColumn("column_name", F.lit("code")), "sex")
     assert sorted(r["sex"] for r in back.collect()) == ["female", "male"]
+
+
+def test_levels_are_numbered_over_many_ranges(spark):
+    df = spark.range(3000).select(F.col("id").cast("string").alias("a"), F.when(F.col("id") % 3 > 0, F.col("id") % 50).alias("b"))
+    found = {(r.column_name, r.level): (r.code, r.n) for r in level_table(df, ["a", "b"], {"b": ""}).collect()}
+    values = {"a": [str(i) for i in range(3000)], "b": [str(i % 50) if i % 3 else "" for i in range(3000)]}
+    assert found == {(c, level): (i, v.count(level)) for c, v in values.items() for i, level in enumerate(sorted(set(v)), 1)}
+
+
+def test_rows_are_numbered_without_groups(spark):
+    rows = number_rows(spark.range(500).repartition(7), [F.desc("id")]).collect()
+    assert {r.id: r["rank"] for r in rows} == {i: 500 - i for i in range(500)}
+
+
+def test_dummy_columns_do_not_depend_on_the_rows(spark):
+    one = spark.createDataFrame([(1, 0, "S", 2.0)], "passenger_id long, y int, port string, age double")
+    assert [r.asDict() for r in design_matrix(one, "y", {"port": ["C", "Q", "S"]}, ["age"]).collect()] == [
+        {"passenger_id": 1, "label": 0, "port_q": 0, "port_s": 1, "age": 2.0}]
