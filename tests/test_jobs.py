@@ -9,9 +9,10 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from tablelearn.functions.hashing import key_hash
 from tablelearn.models import trees as T
 from tablelearn.models.logistic import ModelSpec, fit_hinge_batch
-from tablelearn.plans import boosting, ingest, passengers, svm, trees
+from tablelearn.plans import boosting, ingest, logit, passengers, svm, trees
 from tablelearn.streaming.jobs import stream_curate_manifest
 
 REPORTS = {
@@ -116,3 +117,32 @@ def test_stream_reads_a_folder_and_goes_on(spark, root, tmp_path):
         manifest.where(F.col("passenger_id") % 2 == part).repartition(2).write.mode("append").parquet(str(tmp_path / "manifest.parquet"))
         found = stream_curate_manifest(spark, str(tmp_path), str(tmp_path / "out")).count()
         assert found == manifest.where(F.col("passenger_id") % 2 <= part).select("passenger_id").distinct().count()
+
+
+def test_coefficients_and_jackknife_match_numpy(spark, root):
+    source = os.path.join(root, "sf0.001")
+    train = passengers.complete_core(spark, source).where("split = 'train'").withColumn(
+        "part", key_hash("jk", "passenger_id") % logit.JACKKNIFE_GROUPS).toPandas()
+
+    def newton(rows):
+        x, y = np.column_stack([np.ones(len(rows)), rows[logit.GLM_FEATURES].astype(float)]), rows.survived.to_numpy()
+        w = np.zeros(x.shape[1])
+        for _ in range(30):
+            p = 1 / (1 + np.exp(-x @ w))
+            hessian = (x.T * (p * (1 - p))) @ x
+            w = w + np.linalg.solve(hessian, x.T @ (y - p))
+        return w, np.sqrt(np.diag(np.linalg.inv(hessian)))
+
+    estimate, error = newton(train)
+    table = logit.glm_coefficients(spark, source).toPandas()
+    assert np.allclose(table.estimate, estimate, rtol=1e-5, atol=1e-7) and np.allclose(table.std_error, error, rtol=1e-4)
+    g = logit.JACKKNIFE_GROUPS
+    parts = np.array([newton(train[train.part != i])[0] for i in range(g)])
+    table = logit.logit_jackknife(spark, source).toPandas()
+    assert np.allclose(table.bias, (g - 1) * (parts.mean(axis=0) - estimate), rtol=1e-3, atol=1e-5)
+    assert np.allclose(table.std_error, np.sqrt((g - 1) * parts.var(axis=0)), rtol=1e-3, atol=1e-6)
+
+
+def test_shuffling_the_strongest_feature_costs_most(spark, root):
+    table = trees.forest_importance(spark, os.path.join(root, "sf0.001")).toPandas().set_index("feature")
+    assert abs(table.impurity.sum() - 1) < 1e-9 and table.permutation.idxmax() == table.impurity.idxmax() == "male"
