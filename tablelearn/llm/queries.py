@@ -117,10 +117,10 @@ def page_texts(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def packing_input(documents: DataFrame) -> DataFrame:
     """Length in words and duplicate cluster (equal but for letter case and white space) of every document."""
-    spoken = F.split(F.lower(F.trim(F.coalesce("text", F.lit("")))), r"\s+")
+    # White space around a text leaves empty words at its ends.
+    spoken = F.filter(F.split(F.lower(F.coalesce("text", F.lit(""))), r"\s+"), lambda word: word != "")
     return (documents.select("doc_id", "source", spoken.alias("words"))
-            .select("doc_id", "source", F.when(F.col("words")[0] == "", 0).otherwise(F.size("words")).alias("length"),
-                    F.xxhash64("words").alias("cluster")))
+            .select("doc_id", "source", F.size("words").alias("length"), F.xxhash64("words").alias("cluster")))
 
 
 def packed_sequences(spark: SparkSession, source_dir: str) -> DataFrame:

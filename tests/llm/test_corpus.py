@@ -12,6 +12,7 @@ import pytest
 
 from tablelearn.llm import language, leaks, packing, pages, passages, simhash, spots, suffixes, tokens, urls
 from tablelearn.llm.components import connected_components
+from tablelearn.llm.queries import packing_input
 
 
 def prose(seed: int, words: int) -> str:
@@ -110,6 +111,14 @@ def test_packing_holds_all_and_no_conflict(spark):
         assert not placed.assign(v=[rows[i][column] for i in placed.id]).duplicated(["bin_id", "v"]).any()
 
 
+def test_packing_counts_words_between_any_white_space(spark):
+    said = ["Hello big world", "\nhello big world", "\t\r\n Hello  big\tworld \n", "hello big world\n", " \n\t", "", None]
+    texts = spark.createDataFrame([(i, "s", t) for i, t in enumerate(said)], "doc_id long, source string, text string")
+    found = {r.doc_id: r for r in packing_input(texts).collect()}
+    assert [found[i].length for i in range(7)] == [3, 3, 3, 3, 0, 0, 0]
+    assert len({found[i].cluster for i in range(4)}) == 1
+
+
 def test_language_of_held_out_texts(spark):
     sounds = {"aa": "ba do ki", "bb": "lu me ne", "cc": "po ra si"}
     rng = random.Random(2)
