@@ -5,6 +5,8 @@ has 3 apples" and "Tom has 7 apples" share one template.  Windows of five
 template words are hash-joined between texts and benchmark items.  A text
 leaks an item when it holds at least 80 % of the item's windows and fills the
 item's slots consistently: each value of the item always with the same value.
+A text may hold an item several times with other values; one consistent
+occurrence is enough.
 Everything is a DataFrame expression.
 """
 
@@ -61,14 +63,15 @@ def _windows(texts: DataFrame) -> DataFrame:
     return hashed.select("id", F.explode_outer("windows").alias("window")).where("window is not null")
 
 
-def _slot_windows(texts: DataFrame) -> DataFrame:
-    """Every window with a slot in it: ``id``, ``window`` and its words as ``spoken`` and ``canonical``."""
+def _placed_windows(texts: DataFrame) -> DataFrame:
+    """Every window with its place: ``id``, ``window``, ``at`` and its words as ``spoken`` and ``canonical``."""
     part = lambda column, i: F.slice(column, i + 1, WINDOW_WORDS)
     hashed = _canonical(texts).withColumn("windows", window_hashes(F.col("canonical")))
+    slotted = lambda i: F.exists(part("canonical", i), lambda word: word.startswith("<"))
     cut = F.transform("windows", lambda w, i: F.struct(
-        w.alias("window"), part("spoken", i).alias("spoken"), part("canonical", i).alias("canonical")))
-    slotted = F.filter(cut, lambda w: F.exists(w["canonical"], lambda word: word.startswith("<")))
-    return (hashed.select("id", slotted.alias("cut")).select("id", F.explode_outer("cut").alias("cut"))
+        w.alias("window"), i.alias("at"), F.when(slotted(i), part("spoken", i)).alias("spoken"),
+        F.when(slotted(i), part("canonical", i)).alias("canonical")))
+    return (hashed.select("id", cut.alias("cut")).select("id", F.explode_outer("cut").alias("cut"))
             .where("cut is not null").select("id", "cut.*"))
 
 
@@ -82,8 +85,8 @@ def find_leaks(texts: DataFrame, items: DataFrame, id_col: str = "doc_id", text_
 
     Returns ``id``, ``item_id``, ``window_share`` (of the item's distinct
     template windows found in the text) and ``slot_agreement`` (share of slot
-    fillings that follow the text's usual value for that item value; 1 for an
-    item without slots).  Both are at least ``LEAST_SHARE``.  Null texts,
+    fillings that follow the usual value for that item value, in the text's most
+    consistent occurrence of the item; 1 for an item without slots).  Both are at least ``LEAST_SHARE``.  Null texts,
     items of fewer than five words and rows with a null id match nothing.
     Repeated rows of one id count as one text.
     """
@@ -103,20 +106,42 @@ def find_leaks(texts: DataFrame, items: DataFrame, id_col: str = "doc_id", text_
     return pairs.where(F.col("slot_agreement") >= LEAST_SHARE).select("id", "item_id", "window_share", "slot_agreement")
 
 
+def _occurrences(offset: Column, n_places: Column) -> Column:
+    """Keys of the occurrences of an item to which a window may belong, by its offset to the item.
+
+    Offsets of one occurrence differ by a few words where a name or number has
+    more words than the item's.  Ranges of half an item's length, dealt out
+    twice with a shift, hold them together and keep adjoining occurrences
+    apart.  The last key stands for the text as a whole.
+    """
+    width = F.greatest(F.floor(n_places / 2), F.lit(1))
+    ranges = [F.floor(offset / width), F.floor((offset + F.floor(width / 2)) / width), F.lit(0).cast("long")]
+    return F.array(*[F.struct(F.lit(i).alias("kind"), r.alias("range")) for i, r in enumerate(ranges)])
+
+
 def _slot_agreement(texts: DataFrame, items: DataFrame, pairs: DataFrame) -> DataFrame:
-    """How consistently each text fills the slots of the items it matches."""
+    """How consistently each text fills the slots of the items it matches, in the occurrence that does so best."""
     n_pairs = pairs.count()
     suspects = _bounded(pairs.select("id").distinct(), n_pairs)
-    said = _slot_windows(texts.join(suspects, "id", "left_semi"))
+    said = _placed_windows(texts.join(suspects, "id", "left_semi"))
     suspected = _bounded(pairs.select(F.col("item_id").alias("id")).distinct(), n_pairs)
-    asked = _slot_windows(items.join(suspected, "id", "left_semi")).select(
-        F.col("id").alias("item_id"), "window", F.col("spoken").alias("asked")).distinct()
-    slots = (said.join(_bounded(pairs.select("id", "item_id"), n_pairs), "id").join(asked, ["item_id", "window"])
-             .select("id", "item_id", F.explode(F.arrays_zip("canonical", "asked", "spoken")).alias("slot"))
-             .where(F.col("slot.canonical").startswith("<")))
-    fillings = slots.groupBy("id", "item_id", "slot.canonical", "slot.asked", "slot.spoken").agg(F.count("*").alias("n"))
-    values = fillings.groupBy("id", "item_id", "canonical", "asked").agg(F.max("n").alias("usual"), F.sum("n").alias("n"))
-    return values.groupBy("id", "item_id").agg((F.sum("usual") / F.sum("n")).alias("slot_agreement"))
+    asked = _placed_windows(items.join(suspected, "id", "left_semi")).select(
+        F.col("id").alias("item_id"), "window", F.col("at").alias("asked_at"), F.col("spoken").alias("asked")).distinct()
+    sizes = asked.groupBy("item_id").agg(F.countDistinct("window").alias("n_windows"), (F.max("asked_at") + WINDOW_WORDS).alias("n_places"))
+    met = (said.join(_bounded(pairs.select("id", "item_id"), n_pairs), "id").join(asked, ["item_id", "window"])
+           .join(_bounded(sizes, n_pairs), "item_id")
+           .withColumn("occurrence", F.explode(_occurrences(F.col("at") - F.col("asked_at"), F.col("n_places")))))
+    slots = F.filter(F.arrays_zip("canonical", "asked", "spoken"), lambda slot: slot["canonical"].startswith("<"))
+    # Windows without slots stay as rows without a filling, for they count towards the share.
+    fillings = (met.select("id", "item_id", "occurrence", "n_windows", "window", F.explode_outer(slots).alias("slot"))
+                .groupBy("id", "item_id", "occurrence", "n_windows", "slot.canonical", "slot.asked", "slot.spoken")
+                .agg(F.count("slot").alias("n"), F.collect_set("window").alias("windows")))
+    values = (fillings.groupBy("id", "item_id", "occurrence", "n_windows", "canonical", "asked")
+              .agg(F.max("n").alias("usual"), F.sum("n").alias("n"), F.flatten(F.collect_list("windows")).alias("windows")))
+    whole = (values.groupBy("id", "item_id", "occurrence", "n_windows")
+             .agg(F.sum("usual").alias("usual"), F.sum("n").alias("n"), F.array_distinct(F.flatten(F.collect_list("windows"))).alias("windows"))
+             .where(F.size("windows") >= LEAST_SHARE * F.col("n_windows")))
+    return whole.groupBy("id", "item_id").agg(F.max(F.when(F.col("n") > 0, F.col("usual") / F.col("n")).otherwise(1.0)).alias("slot_agreement"))
 
 
 def drop_leaking(texts: DataFrame, items: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

@@ -89,6 +89,18 @@ def test_leaks_found_with_other_values(spark):
     assert sorted(r.doc_id for r in leaks.drop_leaking(texts, items).collect()) == [2, 3, 4]
 
 
+def test_leaks_found_beside_a_variant(spark):
+    asked = "A train to Boston leaves at 10 with 200 riders and each of them pays 5 dollars so how much is paid in total by the riders"
+    variant = asked.replace("Boston", "New York").replace("10", "7").replace("200", "350").replace("5 dollars", "8 euros")
+    mixed = asked.replace("them pays 5", "them pays 6")
+    short = "Add 3 and 4 to 5 and 6"
+    items = spark.createDataFrame([(1, asked), (2, short)], "item_id int, text string")
+    texts = spark.createDataFrame([
+        (1, f"{asked} {variant}"), (2, f"{variant} {prose(7, 40)} {asked} {variant} {mixed}"), (3, prose(9, 200)),
+        (4, f"{short} {short.replace('3', '8').replace('5', '9')} {short.replace('4', '1').replace('6', '2')}")], "doc_id long, text string")
+    assert {(r.id, r.item_id, r.slot_agreement) for r in leaks.find_leaks(texts, items).collect()} == {(1, 1, 1.0), (2, 1, 1.0), (4, 2, 1.0)}
+
+
 def test_spot_links_match_all_pairs(spark):
     said = [" ".join(f"the {w}" if i % 3 else w for i, w in enumerate(prose(11, 200).split()))]
     said += [said[0], said[0].replace(said[0].split()[40], "zz", 1), "the of", "", prose(12, 50)]
