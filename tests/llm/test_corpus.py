@@ -101,6 +101,14 @@ def test_leaks_found_beside_a_variant(spark):
     assert {(r.id, r.item_id, r.slot_agreement) for r in leaks.find_leaks(texts, items).collect()} == {(1, 1, 1.0), (2, 1, 1.0), (4, 2, 1.0)}
 
 
+def test_leaks_found_in_other_letter_case(spark):
+    asked = "Ann walks to Boston. She needs 10 hours. Then Tom drives Ann home. How far is it if Tom drives at 50 mph for 3 hours?"
+    items = spark.createDataFrame([(1, asked)], "item_id int, text string")
+    texts = spark.createDataFrame([(1, asked.lower()), (2, prose(7, 40) + " " + asked.upper()), (3, asked), (4, asked.lower().replace("10", "12")),
+                                   (5, prose(8, 90).title())], "doc_id long, text string")
+    assert sorted(r.id for r in leaks.find_leaks(texts, items).collect()) == [1, 2, 3, 4]
+
+
 def test_spot_links_match_all_pairs(spark):
     said = [" ".join(f"the {w}" if i % 3 else w for i, w in enumerate(prose(11, 200).split()))]
     said += [said[0], said[0].replace(said[0].split()[40], "zz", 1), "the of", "", prose(12, 50)]
