@@ -74,6 +74,14 @@ def test_repeated_passages(odd_texts):
     assert found[5, 4].n_words == 80 and found[5, 4].likeness == 1 and found[3, 1].likeness > 0.98
 
 
+def test_passage_found_behind_holders_of_its_parts(spark):
+    shared = prose(50, 70).split()
+    parts = [shared[:49], shared[21:]] * 5
+    said = [" ".join([prose(100 + i, 40), *part, prose(200 + i, 40)]) for i, part in enumerate([*parts[:5], shared, *parts[5:], shared])]
+    found = passages.repeated_passages(spark.createDataFrame(list(enumerate(said)), "doc_id long, text string")).collect()
+    assert [(r.id, r.other_id, r.n_words) for r in found if r.n_words >= 70] == [(11, 5, 70)]
+
+
 def test_chain_keeps_order():
     matches = [(10 * i, 10 * i) for i in range(8)] + [(35, 5), (5, 75)]
     assert passages.chains(matches)[0] == [(10 * i, 10 * i) for i in range(8)]
