@@ -82,6 +82,18 @@ def test_passage_found_behind_holders_of_its_parts(spark):
     assert [(r.id, r.other_id, r.n_words) for r in found if r.n_words >= 70] == [(11, 5, 70)]
 
 
+def test_passages_found_with_changed_words(spark):
+    rng, said = random.Random(4), []
+    for i, (n, changes) in enumerate([(60, 3), (80, 8), (100, 15)] * 20):
+        shared = prose(300 + i, n).split()
+        changed = list(shared)
+        for k in rng.sample(range(n), changes):
+            changed[k] = f"x{k}"
+        said += [" ".join([prose(1000 + 2 * i + k, 30), *words, prose(2000 + 2 * i + k, 30)]) for k, words in enumerate((shared, changed))]
+    found = passages.repeated_passages(spark.createDataFrame(list(enumerate(said)), "doc_id long, text string")).collect()
+    assert len({r.id for r in found if r.other_id == r.id - 1}) >= 58
+
+
 def test_chain_keeps_order():
     matches = [(10 * i, 10 * i) for i in range(8)] + [(35, 5), (5, 75)]
     assert passages.chains(matches)[0] == [(10 * i, 10 * i) for i in range(8)]
