@@ -83,10 +83,14 @@ def near_duplicate_groups(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def repeated_strings(spark: SparkSession, source_dir: str) -> DataFrame:
-    """What remains of every document once all repeated strings of 400 bytes are cut out."""
+    """What remains of every document once all repeated strings of 400 bytes are cut out.
+
+    ``text`` shows the remaining bytes; where a cut fell into a character, its rest is a replacement character.
+    """
     cut = suffixes.remove_repeats(read_table(spark, source_dir, "documents"))
     return cut.select("row.doc_id", "n_bytes", (F.col("n_bytes") - F.octet_length("kept")).cast("long").alias("n_removed"),
-                      "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+                      "n_spans", F.sha2("kept", 256).alias("kept_sha256"),
+                      F.make_valid_utf8(F.col("kept").cast("string")).alias("text"))
 
 
 def held_out(doc_id: Column) -> Column:

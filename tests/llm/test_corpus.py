@@ -30,18 +30,26 @@ def odd_texts(spark):
     return spark.createDataFrame([(i, t, "x", 0) for i, t in rows], "doc_id long, text string, row string, component_id int")
 
 
-def test_repeated_strings_match_brute_force(odd_texts):
+@pytest.mark.parametrize("length", [400, 151])
+def test_repeated_strings_match_brute_force(odd_texts, length):
     texts = [(r.doc_id, (r.text or "").encode()) for r in odd_texts.collect()]
-    seen = Counter(t[i:i + 400] for _, t in texts for i in range(len(t) - 399))
+    seen = Counter(t[i:i + length] for _, t in texts for i in range(len(t) - length + 1))
     expected = []
     for key, text in texts:
-        gone = {i + k for i in range(len(text) - 399) if seen[text[i:i + 400]] > 1 for k in range(400)}
+        gone = {i + k for i in range(len(text) - length + 1) if seen[text[i:i + length]] > 1 for k in range(length)}
         spans = sum(i in gone and i - 1 not in gone for i in range(len(text)))
         expected.append((str(key), len(text), spans, bytes(c for i, c in enumerate(text) if i not in gone)))
-    found = [(str(r.row.doc_id), r.n_bytes, r.n_spans, bytes(r.kept)) for r in suffixes.remove_repeats(odd_texts).collect()]
+    found = [(str(r.row.doc_id), r.n_bytes, r.n_spans, bytes(r.kept)) for r in suffixes.remove_repeats(odd_texts, length=length).collect()]
     assert sorted(found) == sorted(expected)
 
 
+def test_cuts_keep_whole_characters_and_short_runs():
+    text = "aé bc dé".encode()
+    assert suffixes.without(text, [2], [5]) == (10, 1, text[:2] + text[5:])
+    assert suffixes.without(text, [2], [5], whole_characters=True) == (10, 1, b"a" + text[5:])
+    assert suffixes.without(text, [2, 4], [5, 8], least_words=4) == (10, 0, text)
+
+
 def test_near_duplicate_groups_match_all_pairs(odd_texts):
     marks = {r.doc_id: simhash.fingerprint((r.text or "").encode()) for r in odd_texts.collect() if r.doc_id}
     group = {i: i for i in marks}
