@@ -16,6 +16,10 @@ from tablelearn.llm.queries import SEQUENCE_WORDS, packing_input
 from tablelearn.session import work_dir
 from tablelearn.sources.tables import read_table
 
+# A repeated passage has so many words, and words of ordinary prose fill so many bytes.
+PASSAGE_WORDS = 50
+PASSAGE_BYTES = 150
+
 
 def identify_language(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Drop documents for which no language can be named; fill in missing labels."""
@@ -33,13 +37,13 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, source_dir: str)
 
 
 def cut_repeated_strings(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Cut strings of 400 bytes that stand more than once out of the texts; every document stays."""
-    # A cut may fall within a character; what is left of it goes too.
-    kept = F.regexp_replace(F.make_valid_utf8(F.col("kept").cast("string")), "�", "")
-    text = F.when(F.col("n_spans") > 0, kept).otherwise(F.col("row.text"))
-    replaced = {"text": text.alias("text"), "n_chars": F.length(text).cast(docs.schema["n_chars"].dataType).alias("n_chars")}
-    return suffixes.remove_repeats(docs, whole_rows=True).select(
-        *[replaced.get(c, F.col(f"row.`{c}`")) for c in docs.columns])
+    """Cut passages of 50 words or more that stand more than once out of the texts; every document stays."""
+    cut = suffixes.remove_repeats(docs, whole_rows=True, length=PASSAGE_BYTES, least_words=PASSAGE_WORDS, whole_characters=True)
+    text = F.when(F.col("n_spans") > 0, F.col("kept").cast("string")).otherwise(F.col("row.text"))
+    replaced = {"text": text}
+    if "n_chars" in docs.columns:
+        replaced["n_chars"] = F.length(text).cast(docs.schema["n_chars"].dataType)
+    return cut.select(*[replaced.get(c, F.col(f"row.`{c}`")).alias(c) for c in docs.columns])
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
