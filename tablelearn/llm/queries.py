@@ -7,7 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tablelearn.llm import language, leaks, packing, pages, passages, simhash, spots, suffixes, tokens, urls
+from tablelearn.llm import (alignment, language, leaks, packing, pages, passages, resampling, simhash, spots, suffixes, tokens,
+                            urls, windows)
 from tablelearn.sources.tables import read_table
 
 # Host, path and verdict of the page rules; the longest fitting rule decides.
@@ -16,6 +17,7 @@ PAGE_RULES = [
     ("net", "/es/", "block"), ("net", "/fr/", "block"),
 ]
 TOKENIZER_FILE = "byte_bpe_50k.json"
+PIECE_FILE = "piece_bpe_32k.model"
 TOKEN_LIMIT = 1024
 SEQUENCE_WORDS = 1024
 # Documents in a block of neighbouring ids, when a document meets the next one.
@@ -133,8 +135,36 @@ def packed_sequences(spark: SparkSession, source_dir: str) -> DataFrame:
     return packed.withColumnRenamed("id", "doc_id")
 
 
+def tokenizer_file(name: str, tokenizer_dir: str | None) -> bytes:
+    """Content of a tokenizer's file; the folder defaults to ``TOKENIZER_DIR``."""
+    with open(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], name), "rb") as file:
+        return file.read()
+
+
 def token_counts(spark: SparkSession, source_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
-    """Bytes and tokens of every document; the tokenizer's folder defaults to ``TOKENIZER_DIR``."""
-    with open(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE), encoding="utf-8") as file:
-        counted = tokens.count_tokens(read_table(spark, source_dir, "documents"), file.read())
+    """Bytes and tokens of every document."""
+    counted = tokens.count_tokens(read_table(spark, source_dir, "documents"), tokenizer_file(TOKENIZER_FILE, tokenizer_dir).decode())
     return counted.select("row.doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > TOKEN_LIMIT).alias("over_limit"))
+
+
+def token_windows(spark: SparkSession, source_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Place of every piece of every document in near-equal training windows of 1,024 tokens."""
+    packed = windows.pack_tokens(read_table(spark, source_dir, "documents"), tokenizer_file(TOKENIZER_FILE, tokenizer_dir).decode(), TOKEN_LIMIT)
+    return packed.select(F.col("id").alias("doc_id"), "start", "length", F.crc32("ids").alias("ids_crc32"),
+                         F.col("text_tokens").alias("doc_tokens"), F.col("window_id").alias("sequence_id"), "offset")
+
+
+def benchmark_like_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """A tenth of the documents of 20 words or more, drawn for their likeness to the benchmark's words."""
+    drawn = resampling.resample(read_table(spark, source_dir, "documents"), read_table(spark, source_dir, "benchmark"),
+                                percent=10, longest=1, seed=2024)
+    return drawn.withColumnRenamed("id", "doc_id")
+
+
+def tokenizer_alignment(spark: SparkSession, source_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """How the tokens of two tokenizers fit together in every document, and how common their links are."""
+    found = alignment.align_tokenizers(read_table(spark, source_dir, "documents"), tokenizer_file(TOKENIZER_FILE, tokenizer_dir).decode(),
+                                       tokenizer_file(PIECE_FILE, tokenizer_dir))
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    return found.select(F.col("id").alias("doc_id"), F.col("n_one").alias("n_a"), F.col("n_two").alias("n_b"), "n_groups", "n_links",
+                        "n_best", "count_sum", digest.alias("groups_sha256"))
