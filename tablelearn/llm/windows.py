@@ -26,9 +26,11 @@ from tablelearn.llm.arrow import chunks, utf8
 from tablelearn.llm.vocabularies import byte_level_encoder
 
 # Rests are cut into parts of at most a capacity's share, so that several fill a window.
-PARTS = 4
+PARTS = 5
 # So many parts are packed together.
 GROUP_PARTS = 1024
+# Of so many windows one is added at first, since no spread is quite even.
+SPARE = 150
 CHUNK_BYTES = 1 << 22
 
 
@@ -66,11 +68,14 @@ def differencing(lengths: Sequence[int], windows: int) -> np.ndarray:
 def balanced(lengths: Sequence[int], capacity: int) -> np.ndarray:
     """Window of each length, in as few near-equal windows as differencing keeps within ``capacity``."""
     windows = -(-sum(lengths) // capacity)
+    windows += windows // SPARE
     while True:
         found = differencing(lengths, windows)
-        if not len(found) or np.bincount(found, lengths).max() <= capacity:
+        fullest = int(np.bincount(found, lengths).max(initial=0))
+        if fullest <= capacity:
             return found
-        windows += 1
+        # In near-equal windows the excess of the fullest one tells how many more are needed.
+        windows = max(windows + 1, windows * fullest // capacity)
 
 
 def cuts(total: int, capacity: int) -> list[tuple[int, int]]:
