@@ -113,22 +113,22 @@ class Aligner:
     def __init__(self, definition: str, model: bytes) -> None:
         self.one, self.two = byte_level_encoder(definition), piece_encoder(model)
         tokens = byte_level_tokens(definition)
-        self.one_bytes = [b""] * (max(tokens.values()) + 1)
-        for token, number in tokens.items():
-            self.one_bytes[number] = token
+        self.one_sizes = np.zeros(max(tokens.values()) + 1, np.int64)
+        self.one_sizes[list(tokens.values())] = list(map(len, tokens))
         self.two_bytes = piece_tokens(model)
-        self.one_sizes, self.two_sizes = (np.array(list(map(len, v)), np.int64) for v in (self.one_bytes, self.two_bytes))
+        self.two_sizes = np.array(list(map(len, self.two_bytes)), np.int64)
 
     def align(self, texts: list[bytes]) -> list[Aligned]:
         """Alignment of each text with a space before it; empty where a tokenizer does not keep its bytes."""
         plain = [text.decode() for text in texts]
-        return [self._aligned(b" " + text, self.one.encode_ordinary(" " + said) if text else [], pieces)
+        return [self._aligned(b" " + text, self.one.encode_to_numpy(" " + said, disallowed_special=()), pieces)
                 for text, said, pieces in zip(texts, plain, self.two.encode(plain, num_threads=1))]
 
-    def _aligned(self, text: bytes, one: list[int], two: list[int]) -> Aligned:
-        if b"".join(map(self.one_bytes.__getitem__, one)) != text or b"".join(map(self.two_bytes.__getitem__, two)) != text:
-            one = two = []
-        a, b = np.array(one, np.int64), np.array(two, np.int64)
+    def _aligned(self, text: bytes, one: np.ndarray, two: list[int]) -> Aligned:
+        a, b = one.astype(np.int64), np.array(two, np.int64)
+        # Byte-level tokens always spell the text; pieces may not.
+        if not two or b"".join(map(self.two_bytes.__getitem__, two)) != text:
+            a = b = np.zeros(0, np.int64)
         cut, other = np.cumsum(self.one_sizes[a]), np.cumsum(self.two_sizes[b])
         ended, both = np.zeros(len(text) + 1, bool), np.zeros(len(text) + 1, bool)
         ended[cut] = True
@@ -141,18 +141,19 @@ class GroupWriter:
     """Writes groups as ``1,2|3;4|5,6``: ids of one tokenizer, those of the other, groups in order."""
 
     def __init__(self, one: int, two: int) -> None:
-        self.one = [f"{i}{mark}" for i in range(one) for mark in ",|"]
-        self.two = [f"{i}{mark}" for i in range(two) for mark in ",;"]
+        self.words = [f"{i}{mark}" for i in range(one) for mark in ",|"] + [f"{i}{mark}" for i in range(two) for mark in ",;"]
+        self.second = 2 * one
 
     def write(self, text: Aligned) -> str:
-        marked = []
-        for ids, ends, words in ((text.one, text.one_ends, self.one), (text.two, text.two_ends, self.two)):
-            last = np.zeros(len(ids), np.int64)
-            last[ends] = 1
-            said = list(map(words.__getitem__, (2 * ids + last).tolist()))
-            edges = [0, *(ends + 1).tolist()]
-            marked.append(["".join(said[a:b]) for a, b in zip(edges, edges[1:])])
-        return "".join([part for group in zip(*marked) for part in group])[:-1]
+        # A token stands behind the earlier ones of its own side and behind the other side's earlier groups.
+        words = np.zeros(len(text.one) + len(text.two), np.int64)
+        one, two = np.diff(text.one_ends, prepend=-1), np.diff(text.two_ends, prepend=-1)
+        words[np.arange(len(text.one)) + np.repeat(text.two_ends + 1 - two, one)] = 2 * text.one
+        words[np.arange(len(text.two)) + np.repeat(text.one_ends + 1, two)] = 2 * text.two + self.second
+        # The last token of each side of a group has the mark of its end.
+        words[text.one_ends + text.two_ends + 1 - two] += 1
+        words[text.one_ends + text.two_ends + 1] += 1
+        return "".join(map(self.words.__getitem__, words.tolist()))[:-1]
 
 
 def _summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -214,7 +215,7 @@ def align_tokenizers(texts: DataFrame, definition: str, model: bytes, id_col: st
         definition, model, pairs = shared.value
         counts, best = table.value
         aligner = Aligner(definition, model)
-        writer = GroupWriter(len(aligner.one_bytes), len(aligner.two_bytes))
+        writer = GroupWriter(len(aligner.one_sizes), len(aligner.two_bytes))
         for batch in batches:
             at = 0
             for part in aligned(aligner, utf8(batch.column(1))):
