@@ -7,8 +7,11 @@ together this way, so k folds times m penalties cost the same number of
 passes as a single fit.  Only the gradients and Hessians (a few numbers per
 model) reach the driver, where the small linear systems are solved.
 
-Objective per model: mean log loss + (l2 / 2) * ||feature coefficients||^2;
-the intercept is never penalised.  With ``l2 = 0`` this is maximum likelihood.
+Objective per model: mean log loss + (l2 / 2) * ||feature coefficients||^2
++ l1 * sum |feature coefficients|; the intercept is never penalised.  Without
+penalties this is maximum likelihood.  With ``l1`` each step minimises the
+penalised quadratic by coordinate descent on the same sums, so coefficients
+become exactly 0.
 """
 
 from __future__ import annotations
@@ -32,6 +35,7 @@ class ModelSpec:
     l2: float = 0.0
     center: Sequence[float] | None = None
     scale: Sequence[float] | None = None
+    l1: float = 0.0
 
 
 @dataclass
@@ -45,7 +49,7 @@ class LogisticFit:
     converged: bool
     center: np.ndarray | None = None
     scale: np.ndarray | None = None
-    extra: dict = field(default_factory=dict)
+    settings: dict = field(default_factory=dict)  # penalty, iteration limit and tolerance it was fitted with
 
     def standard_errors(self) -> np.ndarray:
         return np.sqrt(np.diag(np.linalg.inv(self.fisher)))
@@ -79,6 +83,19 @@ def checkpoint_once(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def lasso_step(weights: np.ndarray, gradient: np.ndarray, hessian: np.ndarray, l1: np.ndarray) -> np.ndarray:
+    """Change (to subtract) that minimises the quadratic model plus ``l1 * |weights|``, by coordinate descent."""
+    pull, new = hessian @ weights - gradient, weights.copy()
+    for _ in range(10_000):
+        before = new.copy()
+        for j in range(len(new)):
+            rest = pull[j] - hessian[j] @ new + hessian[j, j] * new[j]
+            new[j] = math.copysign(max(abs(rest) - l1[j], 0.0), rest) / hessian[j, j]
+        if np.max(np.abs(new - before)) < 1e-13:
+            break
+    return weights - new
+
+
 def _softplus(eta: Column) -> Column:
     return F.when(eta > 0, eta + F.log1p(F.exp(-eta))).otherwise(F.log1p(F.exp(eta)))
 
@@ -124,7 +141,7 @@ def fit_logistic_batch(df: DataFrame, label: str, features: Sequence[str], model
 
     centers = [list(m.center) if m.center is not None else [0.0] * len(features) for m in models]
     scales = [list(m.scale) if m.scale is not None else [1.0] * len(features) for m in models]
-    l2 = np.array([m.l2 for m in models], dtype=float)
+    l2, l1 = (np.array(v, dtype=float) for v in zip(*((m.l2, m.l1) for m in models)))
     pen = np.ones(p)
     if intercept:
         pen[0] = 0.0
@@ -174,7 +191,7 @@ def fit_logistic_batch(df: DataFrame, label: str, features: Sequence[str], model
                 continue
             n = r["n"]
             iters[i] += 1
-            obj = -r["ll"] / n + 0.5 * l2[i] * float(np.sum(pen * w_cur[i] ** 2))
+            obj = -r["ll"] / n + 0.5 * l2[i] * float(np.sum(pen * w_cur[i] ** 2)) + l1[i] * float(np.sum(pen * np.abs(w_cur[i])))
             accepted = obj <= obj_acc[i] + 1e-13 * max(1.0, abs(obj))
             if accepted:
                 H = np.zeros((p, p))
@@ -191,7 +208,10 @@ def fit_logistic_batch(df: DataFrame, label: str, features: Sequence[str], model
                 damping[i] *= 10.0
             system = hess_acc[i] + (damping[i] + floor) * np.eye(p)
             try:
-                delta = np.linalg.solve(system, grad_acc[i])
+                if l1[i]:
+                    delta = lasso_step(w_acc[i], grad_acc[i], system, l1[i] * pen)
+                else:
+                    delta = np.linalg.solve(system, grad_acc[i])
             except np.linalg.LinAlgError:
                 delta = np.linalg.lstsq(system, grad_acc[i], rcond=None)[0]
             if np.max(np.abs(delta)) < tol * (1.0 + np.max(np.abs(w_acc[i]))):
@@ -214,7 +234,8 @@ def fit_logistic_batch(df: DataFrame, label: str, features: Sequence[str], model
             coef=w_acc[i].copy(), intercept=intercept, n=int(n), loglik=float(ll), fisher=H,
             iterations=int(iters[i]), converged=bool(converged[i]),
             center=np.array(spec.center) if spec.center is not None else None,
-            scale=np.array(spec.scale) if spec.scale is not None else None))
+            scale=np.array(spec.scale) if spec.scale is not None else None,
+            settings={"penalty": spec.l2, "iterations": max_iter, "tolerance": tol}))
     return fits
 
 
@@ -224,7 +245,7 @@ HINGE_SMOOTHING = (2.0, 0.2, 0.02, 0.002)
 
 
 def fit_hinge_batch(df: DataFrame, label: str, features: Sequence[str], models: Sequence[ModelSpec],
-                    intercept: bool = True, max_iter: int = 100) -> list[LogisticFit]:
+                    intercept: bool = True, max_iter: int = 100, tol: float = 1e-8) -> list[LogisticFit]:
     """Linear SVMs: mean hinge loss + (l2 / 2) ||w||^2, many models per pass.
 
     Solved by Newton's method on a quadratically smoothed hinge whose band
@@ -241,7 +262,7 @@ def fit_hinge_batch(df: DataFrame, label: str, features: Sequence[str], models:
     for d in HINGE_SMOOTHING:
         init = None if fits is None else [f.coef for f in fits]
         fits = fit_logistic_batch(narrow, "_label", names, specs, intercept=intercept, max_iter=max_iter,
-                                  tol=1e-8, loss="hinge", smoothing=d, init=init, checkpoint=False)
+                                  tol=tol, loss="hinge", smoothing=d, init=init, checkpoint=False)
     narrow.unpersist()
     if not all(f.converged for f in fits):
         raise RuntimeError(f"a linear SVM did not converge in {max_iter} steps")
@@ -250,9 +271,15 @@ def fit_hinge_batch(df: DataFrame, label: str, features: Sequence[str], models:
 
 def fit_logistic(df: DataFrame, label: str, features: Sequence[str], l2: float = 0.0, intercept: bool = True,
                  center=None, scale=None, max_iter: int = 100) -> LogisticFit:
-    """Fit one logistic model on all rows of ``df``."""
-    return fit_logistic_batch(df, label, features, [ModelSpec(F.lit(True), l2, center, scale)],
-                              intercept=intercept, max_iter=max_iter)[0]
+    """Fit one logistic model on all rows of ``df``.
+
+    Raises ``RuntimeError`` if it has not converged after ``max_iter`` steps.
+    """
+    fit = fit_logistic_batch(df, label, features, [ModelSpec(F.lit(True), l2, center, scale)],
+                             intercept=intercept, max_iter=max_iter)[0]
+    if fit.n and not fit.converged:
+        raise RuntimeError(f"the logistic model did not converge in {max_iter} steps")
+    return fit
 
 
 def null_deviance(df: DataFrame, label: str) -> float:

@@ -94,6 +94,22 @@ class GaussianNB:
         return 1.0 / denom
 
 
+    def classify(self) -> tuple[Column, Column]:
+        """The most probable class, the smallest on ties, and its probability."""
+        classes = sorted(self.classes)
+        if not classes:
+            return F.lit(None).cast("int"), F.lit(None).cast("double")
+        joint = {c: self.log_joint(c) for c in classes}
+        greatest = F.greatest(*joint.values()) if len(classes) > 1 else joint[classes[0]]
+        best = F.coalesce(*[F.when(value == greatest, F.lit(c)) for c, value in joint.items()])
+        return best, 1.0 / sum(F.exp(value - greatest) for value in joint.values())
+
+    def without_flat_classes(self) -> GaussianNB:
+        """The model without classes in which some feature has no deviation, as with a single row."""
+        return GaussianNB({c: (prior, moments) for c, (prior, moments) in self.classes.items()
+                           if all(sd for _, sd in moments.values())}, self.features)
+
+
 def fit_gaussian(train: DataFrame, label: str, features: Sequence[str]) -> GaussianNB:
     return GaussianNB.from_params(gaussian_params(train, label, features).collect(), features)
 
@@ -111,6 +127,7 @@ class MultinomialNB:
 
     classes: dict
     features: list
+    smoothing: float = 1.0
 
     @staticmethod
     def from_sums(rows, features: Sequence[str], smoothing: float) -> "MultinomialNB":
@@ -122,7 +139,7 @@ class MultinomialNB:
             denom = sum(sums) + d * smoothing
             classes[int(r["class_value"])] = (
                 math.log(r["n"] / total), [math.log((s + smoothing) / denom) for s in sums])
-        return MultinomialNB(classes, list(features))
+        return MultinomialNB(classes, list(features), smoothing)
 
     def score(self, c: int) -> Column:
         log_prior, log_theta = self.classes[c]

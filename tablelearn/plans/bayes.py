@@ -16,7 +16,7 @@ from tablelearn.functions.ratios import ratio
 from tablelearn.models import naive_bayes as NB
 from tablelearn.operators import metrics as M
 from tablelearn.operators.split import assign_folds, split_by_share, split_weighted
-from tablelearn.plans.passengers import (CORE_FEATURES, CORE_CTE, FULL_NUMERIC_CTE, KEY, _h,
+from tablelearn.plans.passengers import (CORE_FEATURES, CORE_CTE, CURATED_CTE, FULL_NUMERIC_CTE, KEY, _h,
                                          complete_core, curated, full_numeric)
 from tablelearn.session import work_dir
 from tablelearn.sources import files
@@ -290,3 +290,38 @@ FROM ma CROSS JOIN best CROSS JOIN ta"""
 
 
 GRID_SEARCH_NB_SMOOTHING_SQL = _grid_search_sql()
+
+
+CLASS_FEATURES = ["male", "age", "log_fare"]
+
+
+def fill_missing_class(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Ticket class of every passenger outside the training rows, predicted from sex,
+    age and fare by Gaussian naive Bayes over all classes; most of them have none on record.
+    The confusion matrix of those whose class is known is written."""
+    out_dir = out_dir or work_dir(spark, "fill_missing_class")
+    rows = curated(spark, source_dir, ["pclass", "sex", "age", "fare"]).dropna(subset=["sex", "age", "fare"]).select(
+        KEY, "pclass", (F.col("sex") == "male").cast("int").alias("male"), "age",
+        F.log1p(F.greatest("fare", F.lit(0.0))).alias("log_fare"), split_by_share(KEY, 43, 28).alias("split"))
+    trains = F.col("pclass").isNotNull() & (F.col("split") == "train")
+    model = NB.fit_gaussian(rows.where(trains), "pclass", CLASS_FEATURES).without_flat_classes()
+    predicted, probability = model.classify()
+    path = os.path.join(out_dir, "predictions")
+    rows.where(~trains).select(KEY, "pclass", predicted.alias("predicted"), probability.alias("probability")).write.parquet(path)
+    filled = spark.read.parquet(path)
+    filled.where("pclass is not null").groupBy("pclass", "predicted").count().write.parquet(os.path.join(out_dir, "confusion_matrix"))
+    return filled
+
+
+_CLASS_MOMENTS = ", ".join(f"avg({f}) AS m_{f}, stddev_samp({f}) AS s_{f}" for f in CLASS_FEATURES)
+_CLASS_DENSITY = " ".join(f"- ln(s_{f}) - 0.5 * pow(({f} - m_{f}) / s_{f}, 2)" for f in CLASS_FEATURES)
+FILL_MISSING_CLASS_SQL = f"""WITH {CURATED_CTE},
+d AS (SELECT passenger_id, pclass, (sex = 'male')::INTEGER AS male, age, ln(1 + greatest(fare, 0)) AS log_fare,
+             pclass IS NOT NULL AND {_h(43)} % 100 >= 28 AS trains
+      FROM curated WHERE sex IS NOT NULL AND age IS NOT NULL AND fare IS NOT NULL),
+prm AS (SELECT pclass AS c, count(*) AS n, {_CLASS_MOMENTS} FROM d WHERE trains GROUP BY pclass
+        HAVING count(*) > 1 AND {" AND ".join(f"stddev_samp({f}) > 0" for f in CLASS_FEATURES)}),
+joint AS (SELECT passenger_id, d.pclass, c, ln(n) {_CLASS_DENSITY} AS l FROM d, prm WHERE NOT trains),
+top AS (SELECT passenger_id, pclass, c, l, max(l) OVER (PARTITION BY passenger_id) AS best FROM joint)
+SELECT passenger_id, any_value(pclass) AS pclass, min(c) FILTER (WHERE l = best) AS predicted, 1 / sum(exp(l - best)) AS probability
+FROM top GROUP BY passenger_id"""

@@ -18,7 +18,7 @@ from tablelearn.functions.ratios import ratio
 from tablelearn.functions.hashing import key_hash
 from tablelearn.models.logistic import ModelSpec, fit_logistic, fit_logistic_batch, null_deviance
 from tablelearn.operators import metrics as M
-from tablelearn.operators.prepare import fit_standardizer
+from tablelearn.operators.prepare import fit_standardizer, fold_standardizers, standardized
 from tablelearn.operators.split import assign_folds, split_by_share
 from tablelearn.plans.ingest import LIBSVM_FEATURES, parse_libsvm, read_status, write_lines
 from tablelearn.plans.passengers import CORE_FEATURES, KEY, complete_core
@@ -29,6 +29,9 @@ JACKKNIFE_GROUPS = 10
 RIDGE_FOLDS = 10
 # Penalty grid 10^(k/4), k = -16 .. 0.
 RIDGE_GRID = [10 ** (k / 4) for k in range(-16, 1)]
+LASSO_FOLDS = 10
+LASSO_STEPS = range(-16, 1)
+DIRECTIONS = 3
 
 
 def _one_group(df: DataFrame) -> DataFrame:
@@ -160,6 +163,88 @@ def ridge_logit_cv(spark: SparkSession, source_dir: str, out_dir: str | None = N
                     ratio("tp", "n").alias("tp"), M.label_auc(c).alias("label_auc"))
 
 
+def _scored_test(test: DataFrame, probability, n_train: int, out_dir: str) -> DataFrame:
+    """Score test rows, write the predictions, their counts, accuracy and AUC, and the confusion matrix."""
+    scored = test.select(KEY, F.col("survived").alias("label"), probability.alias("probability"))
+    path = os.path.join(out_dir, "predictions")
+    scored.withColumn("prediction", (F.col("probability") > 0.5).cast("int")).write.parquet(path)
+    scored = test.sparkSession.read.parquet(path)
+    holdout_summary(scored, n_train).write.parquet(os.path.join(out_dir, "report"))
+    M.confusion_long(M.confusion_counts(_one_group(scored), ["_g"]), ["_g"]).drop("_g", "_total").write.parquet(
+        os.path.join(out_dir, "confusion_matrix"))
+    return scored
+
+
+def lasso_path_job(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Coefficients of the L1-penalised logistic model at 17 penalties, with the
+    ten-fold cross-validated log loss of each and the one that makes it smallest.
+
+    All penalties and folds are fitted in the same passes.  Each model's features
+    are standardised over its own fitting rows.  The chosen model's test
+    predictions, confusion matrix, accuracy and AUC are written.
+    """
+    out_dir = out_dir or work_dir(spark, "lasso_path_job")
+    core = complete_core(spark, source_dir).withColumn("fold", assign_folds(KEY, LASSO_FOLDS)).cache()
+    train = core.where(F.col("split") == "train")
+    scaling = fold_standardizers(train, GLM_FEATURES, "fold", LASSO_FOLDS)
+    keys = [(fold, k) for fold in [None, *range(LASSO_FOLDS)] for k in LASSO_STEPS]
+    specs = [ModelSpec(F.lit(True) if fold is None else F.col("fold") != fold, 0.0, *scaling[fold], l1=10 ** (k / 4)) for fold, k in keys]
+    fits = dict(zip(keys, fit_logistic_batch(train, "survived", GLM_FEATURES, specs, tol=1e-7)))
+
+    def held_out_loss(k: int):
+        margin = F.coalesce(*[F.when(F.col("fold") == fold, fits[fold, k].margin(GLM_FEATURES)) for fold in range(LASSO_FOLDS)])
+        signed = F.when(F.col("survived") == 1, -margin).otherwise(margin)
+        return F.avg(F.greatest(signed, F.lit(0.0)) + F.log1p(F.exp(-F.abs(signed))))
+
+    losses = dict(zip(LASSO_STEPS, train.agg(*[held_out_loss(k).alias(f"k{k}") for k in LASSO_STEPS]).first()))
+    chosen = min((k for k in LASSO_STEPS if losses[k] is not None), key=lambda k: (losses[k], -k), default=max(LASSO_STEPS))
+    best = fits[None, chosen]
+    _scored_test(core.where(F.col("split") == "test"), best.probability(GLM_FEATURES), best.n, out_dir)
+    rows = [(k, 10 ** (k / 4), term, float(value), losses[k], k == chosen)
+            for k in LASSO_STEPS for term, value in zip(["intercept", *GLM_FEATURES], fits[None, k].coef)]
+    return spark.createDataFrame(rows, "k int, lambda double, term string, coefficient double, cv_loss double, chosen boolean")
+
+
+def singular_directions(df: DataFrame, features: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """Singular values, greatest first, and right singular vectors (as rows) of the columns' matrix.
+
+    They follow from the products of all column pairs, one aggregate however many rows there are.
+    """
+    pairs = [(a, b) for a in range(len(features)) for b in range(a, len(features))]
+    sums = df.agg(*[F.sum(F.col(features[a]) * F.col(features[b])).alias(f"p{a}_{b}") for a, b in pairs]).first()
+    products = np.zeros((len(features), len(features)))
+    for (a, b), value in zip(pairs, sums):
+        products[a, b] = products[b, a] = value or 0.0
+    squares, vectors = np.linalg.eigh(products)
+    return np.sqrt(np.maximum(squares[::-1], 0.0)), vectors.T[::-1]
+
+
+def svd_logit_job(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Logistic model on the three strongest singular directions of the standardised
+    features: held-out probabilities and classes.
+
+    Writes all singular values with their shares of variance and vectors, the
+    projected rows, the confusion matrix, accuracy and AUC.  A feature that does
+    not vary in the training rows counts as 0.
+    """
+    out_dir = out_dir or work_dir(spark, "svd_logit_job")
+    core = complete_core(spark, source_dir)
+    stats = fit_standardizer(core.where(F.col("split") == "train"), CORE_FEATURES)
+    scaled = core.select(KEY, "split", "survived", *[F.coalesce(standardized(f, *stats[f]), F.lit(0.0)).alias(f) for f in CORE_FEATURES])
+    values, vectors = singular_directions(scaled.where(F.col("split") == "train"), CORE_FEATURES)
+    whole = float((values ** 2).sum()) or 1.0
+    spark.createDataFrame([(i + 1, float(v), float(v * v) / whole, *map(float, vector)) for i, (v, vector) in enumerate(zip(values, vectors))],
+                          "direction int, singular_value double, variance_share double, " + ", ".join(f"{f} double" for f in CORE_FEATURES)
+                          ).write.parquet(os.path.join(out_dir, "directions"))
+    names = [f"direction_{i + 1}" for i in range(DIRECTIONS)]
+    path = os.path.join(out_dir, "projected")
+    scaled.select(KEY, "split", "survived", *[sum(F.lit(float(w)) * F.col(f) for w, f in zip(vector, CORE_FEATURES)).alias(name)
+                                              for name, vector in zip(names, vectors)]).write.parquet(path)
+    projected = spark.read.parquet(path)
+    fit = fit_logistic(projected.where(F.col("split") == "train"), "survived", names)
+    return _scored_test(projected.where(F.col("split") == "test"), fit.probability(names), fit.n, out_dir)
+
+
 def logit_lbfgs_curves(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
     """Logistic model without intercept or penalty; precision, recall, F1, F2 and
     false positive rate at every distinct test probability.  ROC and PR areas

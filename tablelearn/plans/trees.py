@@ -87,14 +87,12 @@ def tree_node_table(spark: SparkSession, source_dir: str, out_dir: str | None =
 
 
 ENTROPY_FEATURES = ["pclass", "sex_code", "age", "sibsp", "parch", "fare", "embarked_code"]
-# Rows each leaf must keep: a depth-20 tree with single-row leaves memorises the
-# training rows and scores below 0.70 on held-out rows.
-ENTROPY_MIN_LEAF = 20
 
 
 def tree_entropy_job(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
     """Defaults filled, sex and port coded as categories, a depth-20 entropy tree
-    with 34 bins; held-out classes, with counts and accuracy written."""
+    with 34 bins whose leaves may hold a single row; held-out classes, with
+    counts and accuracy written."""
     out_dir = out_dir or work_dir(spark, "tree_entropy_job")
     cur = curated(spark, source_dir, ["survived", "pclass", "sex", "age", "sibsp", "parch", "fare", "embarked"]).dropna(
         subset=["survived", "pclass", "sex"])
@@ -105,8 +103,7 @@ def tree_entropy_job(spark: SparkSession, source_dir: str, out_dir: str | None =
         "embarked_code": F.when(F.col("embarked") == "S", 0).when(F.col("embarked") == "C", 1).otherwise(2),
         "split": split_by_share(KEY, 43, 28)})
     data = T.with_features(coded, ENTROPY_FEATURES, {"sex_code": 2, "embarked_code": 3}).cache()
-    model = DecisionTreeClassifier(labelCol="survived", impurity="entropy", maxDepth=20, maxBins=34,
-                                   minInstancesPerNode=ENTROPY_MIN_LEAF).fit(
+    model = DecisionTreeClassifier(labelCol="survived", impurity="entropy", maxDepth=20, maxBins=34).fit(
         data.where(F.col("split") == "train"))
     scored = _scored(model, data.where(F.col("split") == "test")).drop("probability").cache()
     _report_counts(scored, out_dir)
@@ -302,6 +299,11 @@ def _read_exported(spark: SparkSession, path: str) -> DataFrame:
     return parsed
 
 
+def boosted_trees(train: DataFrame):
+    """Boosted trees of 100 rounds with log loss, at most five levels deep."""
+    return GBTClassifier(labelCol="survived", maxIter=100, maxDepth=5, stepSize=0.1, lossType="logistic", seed=43).fit(train)
+
+
 def gbt_job(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
     """Gradient-boosted trees (100 rounds, depth 5, step 0.1, log loss) trained
     from exported CSV splits read back as lines with header lines dropped;
@@ -315,8 +317,7 @@ def gbt_job(spark: SparkSession, source_dir: str, out_dir: str | None = None) ->
                                       os.path.join(out_dir, f"{part}_split"), quote_all=False)
     train = T.with_features(_read_exported(spark, paths["train"]), CORE_FEATURES).cache()
     test = T.with_features(_read_exported(spark, paths["test"]), CORE_FEATURES)
-    model = GBTClassifier(labelCol="survived", maxIter=100, maxDepth=5, stepSize=0.1, lossType="logistic",
-                          seed=43).fit(train)
+    model = boosted_trees(train)
     out = model.transform(test).select(KEY, F.col("survived").alias("label"),
                                        T.class_one_probability().alias("probability"))
     scored = out.withColumn("prediction", (F.col("probability") > 0.5).cast("int")).cache()

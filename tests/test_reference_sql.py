@@ -13,7 +13,7 @@ import pytest
 
 from tests.oracle import assert_same, duckdb_result
 
-MODULES = ["passengers", "run_reports", "bayes"]
+MODULES = ["passengers", "run_reports", "bayes", "backtest", "neighbours"]
 
 
 def _cases():
