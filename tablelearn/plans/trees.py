@@ -14,12 +14,13 @@ import numpy as np
 import pandas as pd
 from pyspark.ml.classification import DecisionTreeClassifier, GBTClassifier, RandomForestClassifier
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablelearn.functions.hashing import key_hash
 from tablelearn.functions.ratios import ratio
 from tablelearn.models import trees as T
+from tablelearn.models.bounded_trees import bag_weight, fit_bounded_forest
 from tablelearn.operators import metrics as M
 from tablelearn.operators.running import number_rows
 from tablelearn.operators.split import assign_folds, split_by_share
@@ -255,19 +256,68 @@ def forest_small_job(spark: SparkSession, source_dir: str, out_dir: str | None =
     return scored
 
 
+# Trees, leaves of each, rows that a node needs to be split, and seed of the bounded forest.
+BOUNDED = {"trees": 5, "most_leaves": 16, "least_rows": 16, "seed": 43}
+
+
+def _mean(parts: list) -> Column:
+    return sum(parts) / len(parts)
+
+
 def forest_bounded_fit(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Five forest trees of at most 16 leaves (depth 4) that split no node below
-    16 rows, seed 12345; held-out predictions, with the confusion matrix,
-    accuracy and ROC points written."""
+    """Five bagged trees of at most 16 leaves, grown best first without a depth
+    limit; held-out predictions.  The confusion matrix, accuracy, ROC points and
+    each tree's depth and leaves are written."""
     out_dir = out_dir or work_dir(spark, "forest_bounded_fit")
-    _, train, test = _split(spark, source_dir)
-    scored = _scored(small_forest(train, minInstancesPerNode=8), test).cache()
+    core = complete_core(spark, source_dir).cache()
+    forest = fit_bounded_forest(core.where(F.col("split") == "train"), "survived", CORE_FEATURES, KEY, **BOUNDED)
+    _save(spark.createDataFrame([(i, tree.depth(), len(tree.leaves())) for i, tree in enumerate(forest, 1)],
+                                "tree int, depth int, leaves int"), out_dir, "trees")
+    scored = core.where(F.col("split") == "test").select(
+        KEY, F.col("survived").alias("label"), _mean([tree.expression() for tree in forest]).alias("probability"))
+    scored = scored.withColumn("prediction", (F.col("probability") > 0.5).cast("int")).cache()
     _report_counts(scored, out_dir)
     _save(M.roc_points(M.threshold_counts(_group(scored), ["_g"], score="probability"), ["_g"]).drop("_g"),
           out_dir, "roc_points")
     return scored
 
 
+def forest_oob_importance(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Accuracy of each tree of the bounded forest on the training rows that it did
+    not see, and what it loses when one feature's values are shuffled among them.
+
+    Writes each feature's mean importance and impurity decrease, and the error
+    and confusion matrix of votes by the trees that did not see a row.
+    """
+    out_dir = out_dir or work_dir(spark, "forest_oob_importance")
+    train = complete_core(spark, source_dir).where(F.col("split") == "train").select(KEY, "survived", *CORE_FEATURES).cache()
+    forest = fit_bounded_forest(train, "survived", CORE_FEATURES, KEY, **BOUNDED)
+    unseen_by = F.array_compact(F.array(*[F.when(bag_weight(KEY, BOUNDED["seed"], t) == 0, t + 1) for t in range(len(forest))]))
+    unseen = train.withColumn("tree", F.explode(unseen_by))
+    # The row at a place takes shuffled values from the row at the same place in random order.
+    places = number_rows(unseen, [KEY], ["tree"], "place")
+    donors = number_rows(unseen, [key_hash("oob", KEY), KEY], ["tree"], "place").select(
+        "tree", "place", *[F.col(f).alias(f"other_{f}") for f in CORE_FEATURES])
+
+    def share(shuffled: str | None = None) -> Column:
+        column = lambda f: F.col(f"other_{f}" if f == shuffled else f)
+        return F.coalesce(*[F.when(F.col("tree") == t, tree.expression(column)) for t, tree in enumerate(forest, 1)])
+
+    right = lambda value: F.avg(((value > 0.5).cast("int") == F.col("survived")).cast("double"))
+    judged = places.join(donors, ["tree", "place"]).groupBy("tree").agg(
+        F.count("*").alias("n_unseen"), right(share()).alias("accuracy"), *[right(share(f)).alias(f) for f in CORE_FEATURES])
+    shuffled = F.inline(F.array(*[F.struct(F.lit(f).alias("feature"), F.col(f).alias("shuffled_accuracy")) for f in CORE_FEATURES]))
+    table = judged.select("tree", "n_unseen", "accuracy", shuffled).select(
+        F.col("tree").cast("int").alias("tree"), "feature", "n_unseen", "accuracy", "shuffled_accuracy",
+        (F.col("accuracy") - F.col("shuffled_accuracy")).alias("importance")).cache()
+    gains = [(f, float(sum(tree.nodes[i].gain for tree in forest for i in tree.inner if tree.nodes[i].feature == k)))
+             for k, f in enumerate(CORE_FEATURES)]
+    _save(table.groupBy("feature").agg(F.avg("importance").alias("importance")).join(
+        spark.createDataFrame(gains, "feature string, impurity_decrease double"), "feature"), out_dir, "features")
+    _report_counts(unseen.groupBy(KEY).agg(F.first("survived").alias("label"), (F.avg(share()) > 0.5).cast("int").alias("prediction")), out_dir)
+    return table
+
+
 def forest_importance(spark: SparkSession, source_dir: str) -> DataFrame:
     """Impurity importance of the five-tree forest and permutation importance
     (test accuracy lost when one feature is shuffled among test rows)."""
