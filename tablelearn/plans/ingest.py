@@ -101,3 +101,38 @@ def ingest_quarantine(spark: SparkSession, source_dir: str, out_dir: str | None
     rejected = read_status(spark, path, "quarantined").select("line_id", "file_name", "reason")
     lines = read_table(spark, source_dir, "manifest_lines").select("line_id", "file_name", "line")
     return rejected.join(lines, ["line_id", "file_name"]).select("line_id", "file_name", "line", "reason")
+
+
+MISSING_MARKS = ["", "NA", "null", "None"]
+
+
+def upload_column_types(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Type of every column of each uploaded file, with the counts of missing, integer, decimal and other values.
+
+    Headers, blank and malformed lines do not count.  The columns whose type
+    differs between files are written.
+    """
+    out_dir = out_dir or work_dir(spark, "upload_column_types")
+    names = MANIFEST_HEADER.split(",")
+    lines = read_table(spark, source_dir, "manifest_lines").select("file_name", text.strip_cr("line").alias("line")).where("line != ''")
+    cut = lines.where(F.col("line").rlike(text.CSV_LINE)).select(
+        "file_name", F.regexp_extract_all(F.concat(F.lit(","), "line"), F.lit(text.CSV_FIELDS), 1).alias("fields"))
+    values = cut.where(F.size("fields") == len(names)).select("file_name", *[text.unquoted(F.col("fields")[i]).alias(f"v{i}") for i in range(len(names))])
+    values = values.where(~F.lower("v0").isin("passengerid", "survived"))
+
+    def kinds(value) -> dict:
+        return {"n_missing": value.isin(MISSING_MARKS), "n_integer": value.rlike(r"^[+-]?[0-9]+\z"),
+                "n_decimal": value.rlike(r"^[+-]?([0-9]+\.[0-9]*|\.[0-9]+)\z")}
+
+    counts = values.groupBy("file_name").agg(F.count("*").alias("n"), *[
+        F.count_if(test).alias(f"{kind}{i}") for i in range(len(names)) for kind, test in kinds(F.col(f"v{i}")).items()])
+    known = lambda i: [F.col(f"{kind}{i}") for kind in ("n_missing", "n_integer", "n_decimal")]
+    columns = [F.struct(F.lit(name).alias("column_name"), known(i)[0].alias("n_missing"), known(i)[1].alias("n_integer"),
+                        known(i)[2].alias("n_decimal"), (F.col("n") - sum(known(i))).alias("n_text")) for i, name in enumerate(names)]
+    kind = F.when(F.col("n_text") > 0, "text").when(F.col("n_decimal") > 0, "decimal").when(F.col("n_integer") > 0, "integer")
+    path = os.path.join(out_dir, "types")
+    counts.select("file_name", F.inline(F.array(*columns))).withColumn("type", kind).write.parquet(path)
+    types = spark.read.parquet(path)
+    types.groupBy("column_name").agg(F.sort_array(F.collect_set("type")).alias("types")).where(F.size("types") > 1).write.parquet(
+        os.path.join(out_dir, "differing"))
+    return types

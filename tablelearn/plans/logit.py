@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from tablelearn.functions.ratios import ratio
 from tablelearn.functions.hashing import key_hash
+from tablelearn.models.influence import coefficient_shifts
 from tablelearn.models.logistic import ModelSpec, fit_logistic, fit_logistic_batch, null_deviance
 from tablelearn.operators import metrics as M
 from tablelearn.operators.prepare import fit_standardizer, fold_standardizers, standardized
@@ -99,6 +100,25 @@ def logit_jackknife(spark: SparkSession, source_dir: str) -> DataFrame:
     return spark.createDataFrame(rows, "term string, estimate double, jk_mean double, bias double, std_error double")
 
 
+def logit_row_influence(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
+    """How far each coefficient moves, in standard errors, when one training passenger is left out.
+
+    Each coefficient's delete-one jackknife standard error is written.
+    """
+    out_dir = out_dir or work_dir(spark, "logit_row_influence")
+    train = complete_core(spark, source_dir).where(F.col("split") == "train").select(KEY, "survived", *GLM_FEATURES).cache()
+    fit = fit_logistic(train, "survived", GLM_FEATURES)
+    path, terms = os.path.join(out_dir, "shifts"), ["intercept", *GLM_FEATURES]
+    coefficient_shifts(train, KEY, "survived", GLM_FEATURES, fit).write.parquet(path)
+    train.unpersist()
+    shifts = spark.read.parquet(path)
+    spread = shifts.agg(*[F.var_pop(F.col("shifts")[i]).alias(t) for i, t in enumerate(terms)]).first()
+    spark.createDataFrame([(t, math.sqrt((fit.n - 1) * (v or 0.0))) for t, v in zip(terms, spread)],
+                          "term string, std_error double").write.parquet(os.path.join(out_dir, "jackknife"))
+    moved = [F.col("shifts")[i] / float(se) for i, se in enumerate(fit.standard_errors())]
+    return shifts.select(KEY, F.greatest(*map(F.abs, moved)).alias("influence"), *[m.alias(f"shift_{t}") for m, t in zip(moved, terms)])
+
+
 def _standardizer_for(df: DataFrame, features, weights_col: str | None = None):
     stats = fit_standardizer(df, features)
     return [stats[f][0] for f in features], [stats[f][1] for f in features]

@@ -9,6 +9,10 @@ runs are evaluated together however many there are.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -699,3 +703,42 @@ RUN_PARAMS_TABLE_SQL = """SELECT run_id, algorithm, framework, trim(split_part(p
 FROM model_runs, unnest(string_split(params, ';')) AS t(p) WHERE trim(p) <> ''
 UNION ALL
 SELECT run_id, algorithm, framework, 'seed', seed::VARCHAR FROM model_runs"""
+
+
+def run_agreement(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every two runs compared on the test passengers they share: how often they
+    predict the same, and McNemar's test of which is right more often.
+
+    Each passenger is one row of a matrix with a column per run.  The counts of
+    all run pairs are products of such matrices, summed over the tasks, so no
+    pairs are made per passenger.
+    """
+    once = scores(spark, source_dir).where("split = 'test' and predicted is not null and not isnan(predicted)").groupBy("passenger_id", "run_id").agg(
+        F.count("*").alias("n"), F.first("label").alias("label"), F.first("predicted").alias("predicted")).where("n = 1")
+    said = F.struct(F.col("run_id").alias("run"), (F.col("label") == F.col("predicted")).alias("right"), (F.col("predicted") == 1).alias("positive"))
+    runs = np.array(sorted(r["run_id"] for r in once.select("run_id").distinct().collect()), np.int64)
+
+    def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals = np.zeros((5, len(runs), len(runs)))
+        for batch in batches:
+            rows = batch.column(0)
+            passenger = np.repeat(np.arange(len(rows)), rows.value_lengths().to_numpy())
+            run, right, positive = (c.to_numpy(zero_copy_only=False) for c in rows.flatten().flatten())
+            there, good, one = (np.zeros((len(rows), len(runs))) for _ in range(3))
+            at = passenger, np.searchsorted(runs, run)
+            there[at], good[at], one[at] = 1, right, positive
+            bad, zero = there - good, there - one
+            totals += [good.T @ good, good.T @ bad, bad.T @ good, bad.T @ bad, one.T @ one + zero.T @ zero]
+        first, second = np.triu_indices(len(runs), 1)
+        yield pa.RecordBatch.from_arrays([pa.array(runs[first]), pa.array(runs[second]), *[pa.array(t[first, second].astype(np.int64)) for t in totals]],
+                                         names=names)
+
+    counts = ["both_right", "only_first", "only_second", "both_wrong", "same"]
+    names = ["first_run_id", "second_run_id", *counts]
+    sums = once.groupBy("passenger_id").agg(F.collect_list(said).alias("said")).select("said").mapInArrow(
+        multiply, ", ".join(f"{name} long" for name in names)).groupBy(*names[:2]).agg(*[F.sum(c).alias(c) for c in counts])
+    differ = F.col("only_first") + F.col("only_second")
+    tested = sums.withColumn("n", sum(F.col(c) for c in counts[:4])).where("n > 0").withColumn(
+        "mcnemar", F.when(differ > 0, F.pow(F.abs(F.col("only_first") - F.col("only_second")) - 1, 2) / differ))
+    return tested.select(*names[:2], "n", *counts[:4], ratio("same", "n").alias("agreement"), "mcnemar",
+                         F.when(F.col("mcnemar").isNotNull(), stats.chi2_tail_1df(F.coalesce("mcnemar", F.lit(0.0)))).alias("mcnemar_p"))

@@ -45,6 +45,12 @@ def strip_cr(col: str) -> Column:
     return F.regexp_replace(F.col(col), r"\r\z", "")
 
 
+def unquoted(field: Column) -> Column:
+    """A CSV field without the quotes around it; doubled quotes inside become single ones."""
+    inside = F.regexp_replace(F.substring(field, F.lit(2), F.length(field) - 2), '""', '"')
+    return F.when(field.startswith('"') & (F.length(field) >= 2), inside).otherwise(field)
+
+
 def decimal_or_null(text: Column) -> tuple[Column, Column]:
     """(value, ok): empty text is NULL and ok; one comma counts as a decimal point."""
     commaed = F.when((F.length(text) - F.length(F.regexp_replace(text, ",", "")) == 1)
