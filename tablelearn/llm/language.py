@@ -130,20 +130,20 @@ def _gradients(params: list[np.ndarray], windows: np.ndarray, target: np.ndarray
 
 
 def train(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang",
-          texts_per_language: int = 300, windows_per_text: int = 2) -> ByteNetwork:
+          texts_per_language: int = 300, windows_per_text: int = 2) -> ByteNetwork | None:
     """Fit the network on a bounded sample of the labelled rows.
 
     At most about ``texts_per_language`` texts of each language, chosen by a
     hash of the id, give ``windows_per_text`` passages each from anywhere in
     the text.  That bounds the fit alone; prediction covers all text.  Rows
-    with a null or empty text or label are not used.  Raises ``ValueError``
-    when no labelled text remains.
+    with a null or empty text or label are not used.  Returns ``None`` when no
+    labelled text remains.
     """
     rows = labelled.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"),
                            F.col(lang_col).alias("lang")).where("lang is not null and text is not null")
     counts = {r["lang"]: r["n"] for r in rows.groupBy("lang").agg(F.count("*").alias("n")).collect()}
     if not counts:
-        raise ValueError("no labelled text to learn from")
+        return None
     share = F.create_map(*[F.lit(x) for lang, n in counts.items() for x in (lang, min(1.0, texts_per_language / n))])
     draw = F.pmod(F.xxhash64("id", F.lit("sample")), F.lit(1 << 30)) / float(1 << 30)
     places = F.transform(F.sequence(F.lit(1), F.lit(windows_per_text)),
@@ -153,22 +153,25 @@ def train(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text", l
               .select("id", "place", "lang", F.substring("text", F.col("place").cast("int") + 1, F.lit(WINDOW)).alias("part"))
               .where(F.col("part").rlike(r"\p{L}")).orderBy("lang", "id", "place").collect())
     if not sample:
-        raise ValueError("no labelled text to learn from")
+        return None
     return fit_network([r["part"].encode() for r in sample], [r["lang"] for r in sample])
 
 
-def predict(texts: DataFrame, network: ByteNetwork, id_col: str = "doc_id", text_col: str = "text",
+def predict(texts: DataFrame, network: ByteNetwork | None, id_col: str = "doc_id", text_col: str = "text",
             whole_rows: bool = False) -> DataFrame:
     """Predict the language of each whole text.
 
     Returns ``row``, ``lang_pred`` and ``score``, one row per input row,
     repeated rows included.  ``row`` is a struct of the id, or of all input
     columns with ``whole_rows``, so no column name can clash.  A null text or
-    one without any letter gets ``und`` with score 1.
+    one without any letter gets ``und`` with score 1.  Without a network all
+    other texts get ``und`` with score 0.
     """
     text = F.col(text_col)
     rows = texts.select(F.struct(*(texts.columns if whole_rows else [id_col])).alias("row"), text.alias("text"),
                         F.coalesce(text.rlike(r"\p{L}"), F.lit(False)).alias("letters"))
+    if network is None:
+        return rows.select("row", F.lit(UNDETERMINED).alias("lang_pred"), F.when(F.col("letters"), 0.0).otherwise(1.0).alias("score"))
     shared = texts.sparkSession.sparkContext.broadcast(network)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

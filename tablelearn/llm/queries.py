@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import math
 import os
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -22,7 +24,7 @@ TOKEN_LIMIT = 1024
 SEQUENCE_WORDS = 1024
 # Documents in a block of neighbouring ids, when a document meets the next one.
 BLOCK_DOCUMENTS = 1024
-BROADCAST_BLOCKS = 100_000
+MOST_BLOCKS = 10_000
 
 
 def repeated_passages(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -40,23 +42,28 @@ def benchmark_leaks(spark: SparkSession, source_dir: str) -> DataFrame:
 def with_next_text(documents: DataFrame) -> DataFrame:
     """``doc_id``, ``text`` and the text of the next document in descending order of id; the last meets the first.
 
-    Ids are cut into blocks that hold about ``BLOCK_DOCUMENTS`` each, and every
-    block gets a copy of the document that follows its last one, so texts move
-    once and no task orders the table.  A null text is empty.
+    Ids are cut at their quantiles into blocks of near-equal size, however they
+    are spread, and every block gets a copy of the document that follows its
+    last one, so texts move once and no task orders the table.  A null text is empty.
     """
     rows = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).where("doc_id is not null")
-    low, high, n = rows.agg(F.min("doc_id"), F.max("doc_id"), F.count("*")).first()
-    width = max(1, (high - low + 1) * BLOCK_DOCUMENTS // n) if n else 1
-    block = F.floor((F.col("doc_id") - F.lit(low)) / width)
-    tops = rows.groupBy(block.alias("block")).agg(F.max("doc_id").alias("top"))
-    follows = F.coalesce(F.lag("top").over(Window.orderBy("block")), F.lit(high))
-    guests = tops.select("block", follows.alias("doc_id"))
-    if n <= BROADCAST_BLOCKS * BLOCK_DOCUMENTS:
-        guests = F.broadcast(guests)
-    blocks = rows.select(block.alias("block"), "doc_id", "text", F.lit(False).alias("guest")).unionByName(
-        rows.join(guests, "doc_id").withColumn("guest", F.lit(True)))
+    blocks = min(MOST_BLOCKS, rows.count() // BLOCK_DOCUMENTS + 1)
+    if blocks > 1:
+        cuts = rows.agg(F.percentile_approx("doc_id", [i / blocks for i in range(1, blocks)], 10 * MOST_BLOCKS)).first()[0]
+        # Neighbouring ids that are one as doubles share a block.
+        edges = [-math.inf, *sorted({float(cut) for cut in cuts}), math.inf]
+        rows = rows.withColumn("key", F.col("doc_id").cast("double"))
+        rows = Bucketizer(splits=edges, inputCol="key", outputCol="block").transform(rows).drop("key")
+    else:
+        rows = rows.withColumn("block", F.lit(0.0))
+    tops = rows.groupBy("block").agg(F.max("doc_id").alias("top"))
+    first = F.max("top").over(Window.partitionBy())
+    follows = F.coalesce(F.lag("top").over(Window.orderBy("block")), first)
+    guests = F.broadcast(tops.select(F.col("block").alias("host"), follows.alias("doc_id")))
+    hosted = rows.join(guests, "doc_id").select(F.col("host").alias("block"), "doc_id", "text", F.lit(True).alias("guest"))
     order = Window.partitionBy("block").orderBy("guest", F.desc("doc_id"))
-    return blocks.withColumn("next_text", F.lead("text").over(order)).where("not guest").select("doc_id", "text", "next_text")
+    return (rows.select("block", "doc_id", "text", F.lit(False).alias("guest")).unionByName(hosted)
+            .withColumn("next_text", F.lead("text").over(order)).where("not guest").select("doc_id", "text", "next_text"))
 
 
 def document_fingerprints(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -12,7 +12,7 @@ import pytest
 
 from tablelearn.llm import language, leaks, packing, pages, passages, simhash, spots, suffixes, tokens, urls
 from tablelearn.llm.components import connected_components
-from tablelearn.llm.queries import packing_input
+from tablelearn.llm.queries import document_languages, packing_input, with_next_text
 
 
 def prose(seed: int, words: int) -> str:
@@ -176,6 +176,20 @@ def test_language_of_held_out_texts(spark):
     assert sum(found[i] == k for i, _, k in rows[60:]) >= 58 and found[200] == found[201] == "und"
 
 
+def test_language_without_labels(spark, tmp_path):
+    rows = [(1, "some words", None), (2, "12", "aa"), (3, None, None)]
+    spark.createDataFrame(rows, "doc_id long, text string, lang string").write.parquet(str(tmp_path / "documents.parquet"))
+    assert sorted((r.doc_id, r.lang_pred, r.score) for r in document_languages(spark, str(tmp_path)).collect()) == [
+        (1, "und", 0.0), (2, "und", 1.0), (3, "und", 1.0)]
+
+
+@pytest.mark.parametrize("ids", [[-2 ** 63, -5, 0, 2 ** 63 - 2, 2 ** 63 - 1], [*range(3000), 2 ** 60], [7], []])
+def test_next_texts_for_any_ids(spark, ids):
+    texts = spark.createDataFrame([(i, str(i)) for i in ids], "doc_id long, text string").repartition(4)
+    after = dict(zip(sorted(ids, reverse=True), [*sorted(ids, reverse=True)[1:], *([max(ids)] if ids else [])]))
+    assert {r.doc_id: r.next_text for r in with_next_text(texts).collect()} == {i: str(j) for i, j in after.items()}
+
+
 def test_url_rules(spark):
     rules = [("com", "/", "allow"), ("a.com", "/x/", "block"), ("net", "/", "block")]
     expected = {"http://B.A.com/x/1?q": ("b.a.com", "/x/1", "a.com/x/", "block"), "https://a.com#f": ("a.com", "", None, "allow"),
