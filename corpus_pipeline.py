@@ -24,9 +24,10 @@ PASSAGE_BYTES = 150
 def identify_language(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Drop documents for which no language can be named; fill in missing labels."""
     labelled = docs.where("lang is not null and text is not null").select("doc_id", "text", "lang")
-    if labelled.isEmpty():
+    network = language.train(labelled)
+    if network is None:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    found = language.predict(docs, language.train(labelled), whole_rows=True).where(F.col("lang_pred") != language.UNDETERMINED)
+    found = language.predict(docs, network, whole_rows=True).where(F.col("lang_pred") != language.UNDETERMINED)
     columns = [F.coalesce("row.lang", "lang_pred").alias("lang") if c == "lang" else F.col(f"row.`{c}`") for c in docs.columns]
     return found.select(*columns)
 
