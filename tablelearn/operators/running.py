@@ -1,13 +1,11 @@
-"""Running totals over an ordered column, without single-task windows.
+"""Running totals and numbers over an ordered column, without single-task windows.
 
 A window ``partitionBy(group).orderBy(x)`` puts a whole group in one task,
 which does not scale when one group (one model run, one column) holds a large
-share of the rows.  Here each group is cut into ordered buckets at
-approximate quantiles of ``x``; running sums are taken inside each bucket and
-the totals of the earlier buckets are added back from a small per-bucket
-table.  The result is exact: the quantiles only decide where the cuts fall.
-Bounds and totals have at most one row per bucket of a group, so they are
-broadcast, and the rows are dealt out by group and bucket before they are sorted.
+share of the rows.  Here rows are dealt out by ranges of group and order, as
+many as the session has shuffle partitions; sums are taken inside each
+range, and the totals of the earlier ranges are added from a table with one row per
+range and group.  The result is exact wherever the ranges are cut.
 """
 
 from __future__ import annotations
@@ -19,56 +17,33 @@ from pyspark.sql import functions as F
 
 from tablelearn.session import checkpoint_dir
 
-DEFAULT_BUCKETS = 64
-QUANTILE_ACCURACY = 10_000
+
+def deal_ranges(df: DataFrame, order: Sequence, group_cols: Sequence[str]) -> DataFrame:
+    """Add ``_range``, the number of a row's range of group and order.
+
+    The rows are written once, so that later steps see the same ranges.
+    """
+    checkpoint_dir(df.sparkSession)
+    return df.repartitionByRange(*group_cols, *order).withColumn("_range", F.spark_partition_id()).checkpoint()
 
 
 def running_totals(df: DataFrame, group_cols: Sequence[str], order_col: str,
-                   value_cols: Sequence[str], descending: bool = True,
-                   buckets: int = DEFAULT_BUCKETS, prefix: str = "cum_") -> DataFrame:
+                   value_cols: Sequence[str], descending: bool = True, prefix: str = "cum_") -> DataFrame:
     """Add ``prefix + v`` = sum of ``v`` over rows of the same group at or before this row.
 
     "Before" means a larger ``order_col`` when ``descending`` (else smaller).
     ``order_col`` must be non-null, not NaN and unique within a group, as it
     is after grouping by (group, order value).
     """
-    group_cols = list(group_cols)
-    keyed = df
-    if not group_cols:
-        keyed = df.withColumn("_all", F.lit(0))
-        group_cols = ["_all"]
-    fractions = [i / buckets for i in range(1, buckets)]
-    bounds = keyed.groupBy(*group_cols).agg(
-        F.percentile_approx(F.col(order_col).cast("double"), fractions, QUANTILE_ACCURACY).alias("_bounds")
-    )
-    x = F.col(order_col).cast("double")
-    if descending:
-        bucket = F.size(F.filter("_bounds", lambda b: b > x))
-        order = F.col(order_col).desc()
-    else:
-        bucket = F.size(F.filter("_bounds", lambda b: b < x))
-        order = F.col(order_col).asc()
-    bucketed = keyed.join(F.broadcast(bounds), group_cols).withColumn("_bucket", bucket).drop("_bounds")
-
-    inner = Window.partitionBy(*group_cols, "_bucket").orderBy(order).rowsBetween(
-        Window.unboundedPreceding, Window.currentRow)
-    within = bucketed.repartition(*group_cols, "_bucket").withColumns({f"_in_{v}": F.sum(v).over(inner) for v in value_cols})
-
-    per_bucket = bucketed.groupBy(*group_cols, "_bucket").agg(
-        *[F.sum(v).alias(f"_tot_{v}") for v in value_cols])
-    before = Window.partitionBy(*group_cols).orderBy("_bucket").rowsBetween(
-        Window.unboundedPreceding, -1)
-    offsets = per_bucket.select(
-        *group_cols, "_bucket",
-        *[F.coalesce(F.sum(f"_tot_{v}").over(before), F.lit(0)).alias(f"_off_{v}") for v in value_cols],
-    )
-    out = within.join(F.broadcast(offsets), [*group_cols, "_bucket"]).withColumns(
-        {f"{prefix}{v}": F.col(f"_in_{v}") + F.col(f"_off_{v}") for v in value_cols}
-    )
-    drop = ["_bucket", *[f"_in_{v}" for v in value_cols], *[f"_off_{v}" for v in value_cols]]
-    if "_all" in group_cols:
-        drop.append("_all")
-    return out.drop(*drop)
+    order = F.col(order_col).desc() if descending else F.col(order_col).asc()
+    ranges, keys = deal_ranges(df, [order], group_cols), [*group_cols, "_range"]
+    earlier = Window.partitionBy(*group_cols).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    before = ranges.groupBy(*keys).agg(*[F.sum(v).alias(f"_all_{v}") for v in value_cols]).select(
+        *keys, *[F.coalesce(F.sum(f"_all_{v}").over(earlier), F.lit(0)).alias(f"_before_{v}") for v in value_cols])
+    inside = Window.partitionBy(*keys).orderBy(order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    within = ranges.withColumns({f"_within_{v}": F.sum(v).over(inside) for v in value_cols})
+    return within.join(before, keys).select(
+        *df.columns, *[(F.col(f"_within_{v}") + F.col(f"_before_{v}")).alias(f"{prefix}{v}") for v in value_cols])
 
 
 def number_rows(df: DataFrame, order_cols: Sequence, group_cols: Sequence[str] = (), out: str = "rank") -> DataFrame:
@@ -79,11 +54,10 @@ def number_rows(df: DataFrame, order_cols: Sequence, group_cols: Sequence[str] =
     the sizes of the earlier ones are added.  ``order_cols`` should tell all
     rows of a group apart; the group columns must not be null.
     """
-    checkpoint_dir(df.sparkSession)
-    ranges = df.repartitionByRange(*group_cols, *order_cols).withColumn("_range", F.spark_partition_id()).checkpoint()
+    ranges = deal_ranges(df, order_cols, group_cols)
     earlier = Window.partitionBy(*group_cols).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     before = ranges.groupBy(*group_cols, "_range").agg(F.count("*").alias("_n")).select(
         *group_cols, "_range", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"))
     within = F.row_number().over(Window.partitionBy(*group_cols, "_range").orderBy(*order_cols))
-    numbered = ranges.withColumn("_within", within).join(F.broadcast(before), [*group_cols, "_range"])
+    numbered = ranges.withColumn("_within", within).join(before, [*group_cols, "_range"])
     return numbered.withColumn(out, F.col("_within") + F.col("_before")).drop("_range", "_within", "_before")

@@ -600,7 +600,7 @@ def calibration_by_decile(spark: SparkSession, source_dir: str) -> DataFrame:
     ranked = running_totals(distinct, ["run_id"], "score", ["n"], descending=False)
     totals = distinct.groupBy("run_id").agg(F.sum("n").alias("rows"))
     decile = F.floor(10 * (F.col("cum_n") - F.col("n")) / F.col("rows")) + 1
-    return (ranked.join(F.broadcast(totals), "run_id").groupBy("run_id", decile.cast("int").alias("decile"))
+    return (ranked.join(totals, "run_id").groupBy("run_id", decile.cast("int").alias("decile"))
             .agg(F.sum("n").alias("n"), (F.sum(F.col("score") * F.col("n")) / F.sum("n")).alias("mean_score"),
                  (F.sum("pos") / F.sum("n")).alias("positive_rate")))
 

@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tablelearn.operators import metrics as M
-from tablelearn.operators.running import running_totals
+from tablelearn.operators.running import deal_ranges, running_totals
 
 # Recorded matrices (TN, FP, FN, TP) with their accuracy and label AUC.
 GOLDEN = [
@@ -80,11 +80,16 @@ def test_roc_auc_invariant_under_increasing_transform_and_flips_when_negated(spa
     assert auc(df.withColumn("score", -F.col("score"))) == pytest.approx(1 - base, rel=1e-12)
 
 
-def test_running_totals_match_cumulative_sums_across_bucket_edges(spark):
+def test_running_totals_match_cumulative_sums_across_ranges(spark):
     rng = random.Random(11)
     rows = [(g, float(x), rng.randint(0, 5)) for g in range(3) for x in rng.sample(range(1000), 200)]
     df = spark.createDataFrame(rows, "g int, x double, v int")
-    got = running_totals(df, ["g"], "x", ["v"], descending=True, buckets=7).toPandas()
+    # Small ranges are otherwise put together.
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    got = running_totals(df, ["g"], "x", ["v"], descending=True).toPandas()
+    ranges = deal_ranges(df, ["x"], ["g"]).select("_range").distinct().count()
+    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert ranges > 3
     exp = pd.DataFrame(rows, columns=["g", "x", "v"]).sort_values(["g", "x"], ascending=[True, False])
     exp["cum_v"] = exp.groupby("g")["v"].cumsum()
     merged = got.merge(exp, on=["g", "x", "v"], suffixes=("", "_exp"))
