@@ -19,12 +19,12 @@ from tablelearn.session import checkpoint_dir
 
 
 def deal_ranges(df: DataFrame, order: Sequence, group_cols: Sequence[str]) -> DataFrame:
-    """Add ``_range``, the number of a row's range of group and order.
+    """Add ``_bucket``, the number of a row's range of group and order.
 
     The rows are written once, so that later steps see the same ranges.
     """
     checkpoint_dir(df.sparkSession)
-    return df.repartitionByRange(*group_cols, *order).withColumn("_range", F.spark_partition_id()).checkpoint()
+    return df.repartitionByRange(*group_cols, *order).withColumn("_bucket", F.spark_partition_id()).checkpoint()
 
 
 def running_totals(df: DataFrame, group_cols: Sequence[str], order_col: str,
@@ -36,8 +36,8 @@ def running_totals(df: DataFrame, group_cols: Sequence[str], order_col: str,
     is after grouping by (group, order value).
     """
     order = F.col(order_col).desc() if descending else F.col(order_col).asc()
-    ranges, keys = deal_ranges(df, [order], group_cols), [*group_cols, "_range"]
-    earlier = Window.partitionBy(*group_cols).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    ranges, keys = deal_ranges(df, [order], group_cols), [*group_cols, "_bucket"]
+    earlier = Window.partitionBy(*group_cols).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     before = ranges.groupBy(*keys).agg(*[F.sum(v).alias(f"_all_{v}") for v in value_cols]).select(
         *keys, *[F.coalesce(F.sum(f"_all_{v}").over(earlier), F.lit(0)).alias(f"_before_{v}") for v in value_cols])
     inside = Window.partitionBy(*keys).orderBy(order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -55,9 +55,9 @@ def number_rows(df: DataFrame, order_cols: Sequence, group_cols: Sequence[str] =
     rows of a group apart; the group columns must not be null.
     """
     ranges = deal_ranges(df, order_cols, group_cols)
-    earlier = Window.partitionBy(*group_cols).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
-    before = ranges.groupBy(*group_cols, "_range").agg(F.count("*").alias("_n")).select(
-        *group_cols, "_range", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"))
-    within = F.row_number().over(Window.partitionBy(*group_cols, "_range").orderBy(*order_cols))
-    numbered = ranges.withColumn("_within", within).join(before, [*group_cols, "_range"])
-    return numbered.withColumn(out, F.col("_within") + F.col("_before")).drop("_range", "_within", "_before")
+    earlier = Window.partitionBy(*group_cols).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    before = ranges.groupBy(*group_cols, "_bucket").agg(F.count("*").alias("_n")).select(
+        *group_cols, "_bucket", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"))
+    within = F.row_number().over(Window.partitionBy(*group_cols, "_bucket").orderBy(*order_cols))
+    numbered = ranges.withColumn("_within", within).join(before, [*group_cols, "_bucket"])
+    return numbered.withColumn(out, F.col("_within") + F.col("_before")).drop("_bucket", "_within", "_before")

@@ -87,7 +87,7 @@ def test_running_totals_match_cumulative_sums_across_ranges(spark):
     # Small ranges are otherwise put together.
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     got = running_totals(df, ["g"], "x", ["v"], descending=True).toPandas()
-    ranges = deal_ranges(df, ["x"], ["g"]).select("_range").distinct().count()
+    ranges = deal_ranges(df, ["x"], ["g"]).select("_bucket").distinct().count()
     spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
     assert ranges > 3
     exp = pd.DataFrame(rows, columns=["g", "x", "v"]).sort_values(["g", "x"], ascending=[True, False])
