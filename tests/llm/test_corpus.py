@@ -90,6 +90,14 @@ def test_passage_found_behind_holders_of_its_parts(spark):
     assert [(r.id, r.other_id, r.n_words) for r in found if r.n_words >= 70] == [(11, 5, 70)]
 
 
+def test_repeated_phrase_is_covered_by_few_passages(spark):
+    said = [prose(60, 80) + " so it goes" * 30, prose(61, 80) + " so it goes" * 100 + " " + prose(62, 80)]
+    found = passages.repeated_passages(spark.createDataFrame(list(enumerate(said)), "doc_id long, text string")).collect()
+    begin = len(prose(61, 80)) + 1
+    assert {i for r in found for i in range(r.start, r.stop)} >= set(range(begin, begin + len("so it goes ") * 100 - 1))
+    assert {(r.id, r.other_id) for r in found} == {(1, 0)} and len(found) < 20
+
+
 def test_passages_found_with_changed_words(spark):
     rng, said = random.Random(4), []
     for i, (n, changes) in enumerate([(60, 3), (80, 8), (100, 15)] * 20):
