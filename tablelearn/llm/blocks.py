@@ -8,14 +8,39 @@ from itertools import groupby
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 SCHEMA = "bucket int, block binary"
 BUCKETS_PER_PARTITION = 4
+# Bytes of text for which one more bucket pays.
+BUCKET_BYTES = 4 << 20
+# Rows that a task gathers from its buckets before it packs them anew.
+GATHERED_ROWS = 1 << 21
 
 
-def bucket_count(rows: DataFrame) -> int:
-    """Buckets into which a shuffle deals its rows; they grow with the partitions for which the session is set up."""
-    return BUCKETS_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+def bucket_count(texts: DataFrame, text_col: str = "text") -> int:
+    """Buckets into which a shuffle deals what it derives from texts.
+
+    They grow with the texts, up to a few for each partition for which the
+    session is set up.  Every task sends a block to every bucket, so more
+    buckets than the texts fill would only make more and smaller blocks.
+    """
+    size = texts.agg(F.sum(F.octet_length(text_col))).first()[0] or 0
+    most = BUCKETS_PER_PARTITION * int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return min(most, size // BUCKET_BYTES + 1)
+
+
+def gather(tables: Iterator[pa.Table]) -> Iterator[pa.Table]:
+    """Join tables that follow each other until they have ``GATHERED_ROWS`` rows, so that they make fewer blocks."""
+    held, rows = [], 0
+    for table in tables:
+        held.append(table)
+        rows += table.num_rows
+        if rows >= GATHERED_ROWS:
+            yield pa.concat_tables(held)
+            held, rows = [], 0
+    if rows:
+        yield pa.concat_tables(held)
 
 
 def pack(rows: pa.Table, buckets: np.ndarray) -> Iterator[pa.RecordBatch]:
