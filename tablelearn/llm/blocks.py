@@ -7,6 +7,7 @@ from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -44,15 +45,19 @@ def gather(tables: Iterator[pa.Table]) -> Iterator[pa.Table]:
 
 
 def pack(rows: pa.Table, buckets: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """One compressed block for each bucket that occurs in ``buckets``, which holds a number for every row."""
+    """One compressed block for each bucket that occurs in ``buckets``, which holds a number for every row.
+
+    Blocks are Parquet; integers are split into their bytes, as the high bytes of places and ids hardly differ.
+    """
     order = np.argsort(buckets, kind="stable")
     filled, begins = np.unique(buckets[order], return_index=True)
     rows = rows.take(pa.array(order)).combine_chunks()
+    split = {field.name: "BYTE_STREAM_SPLIT" for field in rows.schema if pa.types.is_integer(field.type)}
     blocks = []
     for start, stop in zip(begins, [*begins[1:], len(order)]):
         sink = pa.BufferOutputStream()
-        with pa.ipc.new_stream(sink, rows.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as out:
-            out.write_table(rows.slice(start, stop - start))
+        pq.write_table(rows.slice(start, stop - start), sink, compression="zstd", use_dictionary=False, column_encoding=split,
+                       write_statistics=False, store_schema=False)
         blocks.append(sink.getvalue().to_pybytes())
     if blocks:
         yield pa.RecordBatch.from_arrays([pa.array(filled, pa.int32()), pa.array(blocks, pa.binary())], names=["bucket", "block"])
@@ -62,4 +67,4 @@ def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
     """The rows of each bucket, from blocks that are sorted by bucket."""
     blocks = (row for batch in batches for row in zip(batch.column(0).to_pylist(), batch.column(1)))
     for _, group in groupby(blocks, key=lambda row: row[0]):
-        yield pa.concat_tables([pa.ipc.open_stream(block.as_buffer()).read_all() for _, block in group])
+        yield pa.concat_tables([pq.read_table(pa.BufferReader(block.as_buffer()), use_threads=False) for _, block in group])
