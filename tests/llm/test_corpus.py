@@ -69,6 +69,14 @@ def test_anchors_meet_within_two_bits():
     assert all(h in n for h, n in zip(simhash.home_anchors(one), simhash.near_anchors(other)))
 
 
+def test_copies_at_anchors_are_never_broadcast(spark, capsys):
+    pairs = simhash.links(spark.createDataFrame([(0, 1), (3, 2), (-1, 3), (7, 4)], "fingerprint long, first_id long"))
+    assert {frozenset(r) for r in pairs.collect()} == {frozenset(p) for p in [(1, 2), (2, 4)]}
+    pairs.explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_components(spark):
     links = [(i, i + 1) for i in range(1, 30)] + [(50, 40), (40, 45), (7, 7), (None, 3)]
     found = {r.node: r.component for r in connected_components(spark.createDataFrame(links, "a long, b long")).collect()}
