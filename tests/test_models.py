@@ -98,3 +98,14 @@ def test_boosting_first_stump_matches_hand_computation(spark):
     # at margin 0: g = 0.5 - y, h = 0.25; left holds 60 negatives, right 40 positives
     assert tree.leaves[1] == pytest.approx(-0.3 * (60 * 0.5) / (60 * 0.25 + 1))
     assert tree.leaves[2] == pytest.approx(-0.3 * (40 * -0.5) / (40 * 0.25 + 1))
+
+
+def test_boosting_handles_alike_rows_as_one(spark, monkeypatch):
+    made = spark.createDataFrame([(i, float(i % 7), float(i % 3), int(i % 7 + i % 3 > 4)) for i in range(420)], "id long, a double, b double, y int")
+    held, checkpoint = [], type(made).checkpoint
+    monkeypatch.setattr(type(made), "checkpoint", lambda self, *a: held.append(checkpoint(self, *a)) or held[-1])
+    errors = {}
+    fit_boost(made, "y", ["a", "b"], rounds=2, depth=2, models=[F.col("id") % 2 == 0, F.lit(True)], on_round=lambda r, e: errors.update({r: e}))
+    assert max(h.count() for h in held) <= 7 * 3 * 2 * 2
+    positive = sum(i % 7 + i % 3 > 4 for i in range(0, 420, 2))
+    assert errors[0][0][:2] == (positive, 210) and errors[2][1][1:] == (420, 0, 0)
