@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tablelearn.models import logistic as L
 from tablelearn.models import naive_bayes as NB
 from tablelearn.models import svm as SV
+from tablelearn.models.binned_forest import forest_scores
 from tablelearn.models.newton_boost import fit_boost
 
 
@@ -109,3 +110,13 @@ def test_boosting_handles_alike_rows_as_one(spark, monkeypatch):
     assert max(h.count() for h in held) <= 7 * 3 * 2 * 2
     positive = sum(i % 7 + i % 3 > 4 for i in range(0, 420, 2))
     assert errors[0][0][:2] == (positive, 210) and errors[2][1][1:] == (420, 0, 0)
+
+
+def test_forest_votes_follow_the_classes(spark):
+    rows = [(i, i % 3, float(i % 40), int((i % 3 == 1) != (i % 40 > 19)), i % 5 > 0) for i in range(3000)]
+    made = spark.createDataFrame(rows, "id long, kind int, x double, y int, seen boolean")
+    scored = forest_scores(made, "y", ["x"], ["kind"], F.col("seen"), trees=20, most_depth=8, bins=8, seed=1)
+    found = scored.where("not seen").toPandas()
+    assert len(found) == 600 and ((found.vote_share > 0.5) == (found.y == 1)).mean() > 0.9
+    assert np.allclose(found.vote_share * 20, (found.vote_share * 20).round())
+    assert found.groupby(["kind", "x"]).probability.nunique().max() == 1
