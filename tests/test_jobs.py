@@ -47,6 +47,17 @@ def test_complexity_table_lists_every_level(spark, root):
     assert table.nsplit.iloc[-1] == 0 and table.rel_error.iloc[-1] == 1 and abs(table.xerror.iloc[-1] - 1) < 0.05
 
 
+def test_a_tree_grows_alike_on_rows_and_on_their_counts(spark):
+    rng = random.Random(5)
+    made = spark.createDataFrame([(a := rng.randrange(6), b := rng.randrange(4), int(rng.random() < (a + b * b) / 14)) for _ in range(2000)],
+                                 "a int, b int, survived int")
+    counted = made.groupBy("a", "b", "survived").agg(F.count("*").cast("double").alias("rows"))
+    assert counted.count() <= 48
+    one, other = (grown(T.with_features(rows, ["a", "b"])).toDebugString.split("\n", 1)[1] for grown, rows in (
+        (trees.grow_for_pruning, made), (lambda rows: trees.grow_on_counts(rows, 2000), counted)))
+    assert one == other
+
+
 def grown_tree(depth: int, seed: int) -> dict[int, T.Node]:
     """A made-up full tree in preorder whose rows are dealt at random."""
     rng, nodes = random.Random(seed), {}
