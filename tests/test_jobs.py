@@ -20,6 +20,7 @@ REPORTS = {
     trees.tree_pruned_job: {"numeric_summary", "null_counts", "level_counts", "train_split", "test_split", "complexity_table",
                             "predictions", "confusion_matrix", "roc_points"},
     trees.forest_hard_votes: {"counts", "confusion_matrix"},
+    trees.forest_vote_job: {"counts", "confusion_matrix", "probability_auc"},
     trees.forest_small_job: {"train_split", "test_split", "split_sizes", "counts", "confusion_matrix", "areas"},
     trees.forest_bounded_fit: {"counts", "confusion_matrix", "roc_points"},
     boosting.boost_newton_job: {"cv_rounds", "importance", "confusion_report", "accuracy_tests"},
