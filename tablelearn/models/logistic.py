@@ -1,7 +1,8 @@
 """Logistic regression by Newton's method, many models in one pass.
 
 Each Newton step is one aggregation over the data: every row contributes its
-gradient and Hessian terms to each model it belongs to, grouped by model.
+gradient and Hessian terms to each model it belongs to, grouped by model.  Tasks
+add up their rows in blocks, for all models at once, as products of matrices.
 Cross-validation folds, penalty grids and jackknife replicates are fitted
 together this way, so k folds times m penalties cost the same number of
 passes as a single fit.  Only the gradients and Hessians (a few numbers per
@@ -17,10 +18,11 @@ become exactly 0.
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, field
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -77,6 +79,23 @@ def linear_predictor(features: Sequence[str], coef, intercept: bool, center=None
     return eta
 
 
+def held_out_margins(df: DataFrame, features: Sequence[str], fold: str, fits: Sequence[Sequence[LogisticFit]]) -> DataFrame:
+    """Each row once per setting, with its place ``setting`` and the ``margin`` from the model that did not see the row's fold.
+
+    ``fits`` has one list per fold 0, 1, ..., with one model per setting.  The models are
+    looked up as data, so the work per row does not grow with the number of folds.
+    """
+    def on_raw(fit: LogisticFit) -> list[float]:
+        weights = fit.coef[1:] if fit.intercept else fit.coef
+        weights = weights if fit.scale is None else weights / fit.scale
+        start = fit.coef[0] if fit.intercept else 0.0
+        return [float(start if fit.center is None else start - weights @ fit.center), *map(float, weights)]
+
+    models = F.element_at(F.lit([[on_raw(fit) for fit in row] for row in fits]), F.col(fold) + 1)
+    terms = [F.col("_w")[0], *[F.col("_w")[j] * F.col(f) for j, f in enumerate(features, 1)]]
+    return df.select("*", F.posexplode(models).alias("setting", "_w")).withColumn("margin", sum(terms[1:], terms[0])).drop("_w")
+
+
 def checkpoint_once(df: DataFrame) -> DataFrame:
     """Reliably checkpoint ``df`` into the session's shared checkpoint folder."""
     checkpoint_dir(df.sparkSession)
@@ -96,23 +115,32 @@ def lasso_step(weights: np.ndarray, gradient: np.ndarray, hessian: np.ndarray, l
     return weights - new
 
 
-def _softplus(eta: Column) -> Column:
-    return F.when(eta > 0, eta + F.log1p(F.exp(-eta))).otherwise(F.log1p(F.exp(eta)))
+# Rows of a block; with hundreds of models its margins still fit a processor's cache.
+BLOCK = 1024
 
 
-def _row_terms(loss: str, eta: Column, y: Column, smoothing: float):
-    """(loss, first derivative, second derivative) of one row's loss in the margin eta."""
+def row_sets(models: Sequence[ModelSpec]) -> tuple[list[Column], np.ndarray]:
+    """The different ``include`` columns of the models, and which one each model has.
+
+    Models that share one column object share its flag in the data.
+    """
+    found = {id(m.include): m.include for m in models}
+    places = {key: i for i, key in enumerate(found)}
+    return list(found.values()), np.array([places[id(m.include)] for m in models])
+
+
+def _row_terms(loss: str, eta: np.ndarray, y: np.ndarray, smoothing: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(loss, first derivative, second derivative) of each row's loss in the margins eta."""
     if loss == "logistic":
-        prob = 1.0 / (1.0 + F.exp(-eta))
-        return _softplus(eta) - y * eta, prob - y, prob * (1.0 - prob)
+        tail = np.exp(-np.abs(eta))
+        prob = np.where(eta > 0, 1.0, tail) / (1.0 + tail)
+        return np.maximum(eta, 0.0) + np.log1p(tail) - y * eta, prob - y, prob * (1.0 - prob)
     # smoothed hinge on z = s * eta with s = 2y - 1: quadratic within ``smoothing`` below 1
-    sgn = y * 2.0 - 1.0
-    z = sgn * eta
-    d = float(smoothing)
-    value = F.when(z >= 1, 0.0).when(z > 1 - d, (1 - z) * (1 - z) / (2 * d)).otherwise(1 - z - d / 2)
-    first = F.when(z >= 1, 0.0).when(z > 1 - d, -(1 - z) / d).otherwise(-1.0) * sgn
-    second = F.when((z < 1) & (z > 1 - d), 1.0 / d).otherwise(0.0)
-    return value, first, second
+    sign = y * 2.0 - 1.0
+    short = np.maximum(1.0 - sign * eta, 0.0)
+    curved = short < smoothing
+    value = np.where(curved, short * short / (2 * smoothing), short - smoothing / 2)
+    return value, -np.minimum(short / smoothing, 1.0) * sign, (curved & (short > 0)) / smoothing
 
 
 def fit_logistic_batch(df: DataFrame, label: str, features: Sequence[str], models: Sequence[ModelSpec],
@@ -129,15 +157,13 @@ def fit_logistic_batch(df: DataFrame, label: str, features: Sequence[str], model
     features = list(features)
     p = len(features) + (1 if intercept else 0)
     k = len(models)
+    sets, chosen = row_sets(models)
     base = df.select(F.col(label).cast("double").alias("_y"),
                      *[F.col(f).cast("double").alias(f"_x{j}") for j, f in enumerate(features)],
-                     *[m.include.alias(f"_in{i}") for i, m in enumerate(models)])
+                     *[F.coalesce(c, F.lit(False)).alias(f"_in{i}") for i, c in enumerate(sets)])
     # the optimiser reads these few columns many times: write them once and cut the lineage
     if checkpoint:
         base = checkpoint_once(base).persist()
-    member = F.array(*[F.when(F.col(f"_in{i}"), F.lit(i)) for i in range(k)])
-    rows = base.select("_y", *[f"_x{j}" for j in range(len(features))], F.explode(member).alias("_m")) \
-        .where(F.col("_m").isNotNull())
 
     centers = [list(m.center) if m.center is not None else [0.0] * len(features) for m in models]
     scales = [list(m.scale) if m.scale is not None else [1.0] * len(features) for m in models]
@@ -148,21 +174,40 @@ def fit_logistic_batch(df: DataFrame, label: str, features: Sequence[str], model
     # keeps the Newton system solvable when no row lies in the hinge's curved band
     floor = 1e-10 if loss != "logistic" else 0.0
 
-    # Built once: each model's standardised features and the aggregate of loss,
-    # gradient and Hessian terms; a pass only supplies the current weights.
-    mi = F.col("_m") + 1
-    C = F.lit(centers)
-    Sc = F.lit(scales)
-    zs = [F.lit(1.0)] if intercept else []
-    zs += [(F.col(f"_x{j}") - F.element_at(F.element_at(C, mi), j + 1)) / F.element_at(F.element_at(Sc, mi), j + 1)
-           for j in range(len(features))]
-    rows_z = rows.select("_m", "_y", *[z.alias(f"_z{j}") for j, z in enumerate(zs)])
-    value, first, second = _row_terms(loss, F.col("_eta"), F.col("_y"), smoothing)
-    aggs = [F.count(F.lit(1)).alias("n"), F.sum(-value).alias("ll")]
-    aggs += [F.sum(first * F.col(f"_z{j}")).alias(f"g{j}") for j in range(p)]
-    aggs += [F.sum(second * F.col(f"_z{a}") * F.col(f"_z{b}")).alias(f"h{a}_{b}")
-             for a in range(p) for b in range(a, p)]
-    eta_terms = " + ".join(f"element_at(_wm, {j + 1}) * _z{j}" for j in range(p))
+    # Rows hold a 1 and the features as the first model scales them; what each model sees is a linear map of these.
+    shift, unit = np.array(centers[0]), np.array(scales[0])
+    maps = np.zeros((k, p, len(features) + 1))
+    if intercept:
+        maps[:, 0, 0] = 1.0
+    for own, center, scale in zip(maps[:, p - len(features):], centers, scales):
+        own[:, 0] = (shift - np.array(center)) / np.array(scale)
+        own[:, 1:] = np.diag(unit / np.array(scale))
+    upper = np.triu_indices(len(features) + 1)
+    sums = ["ll", *[f"g{j}" for j in range(len(features) + 1)], *[f"h{a}_{b}" for a, b in zip(*upper)]]
+    schema = "_m int, n long, " + ", ".join(f"{c} double" for c in sums)
+
+    def summed(ids: list[int], weights: np.ndarray):
+        """Rows, log likelihood, gradient and Hessian of the models ``ids`` on the scaled rows, one row per model and task."""
+        into, member = np.einsum("ij,ijk->ik", weights[ids], maps[ids]).T, chosen[ids]
+
+        def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            n, totals = np.zeros(len(ids), np.int64), np.zeros((len(ids), len(sums)))
+            for batch in batches:
+                y, *xs = (c.to_numpy(zero_copy_only=False) for c in batch.columns[:1 + len(features)])
+                scaled = [(x - c) / u for x, c, u in zip(xs, shift, unit)]
+                rows = np.column_stack([np.ones(len(y)), *scaled])
+                inside = np.column_stack([c.to_numpy(zero_copy_only=False) for c in batch.columns[1 + len(features):]])
+                n += inside.sum(axis=0)[member]
+                # rows that miss a value count but add nothing
+                known = ~np.isnan(rows).any(axis=1) & ~np.isnan(y)
+                y, rows, inside = y[known, None], rows[known], inside[known]
+                for at in range(0, len(rows), BLOCK):
+                    x, within = rows[at:at + BLOCK], inside[at:at + BLOCK, member]
+                    value, slope, bend = (t * within for t in _row_terms(loss, x @ into, y[at:at + BLOCK], smoothing))
+                    totals += np.column_stack([-value.sum(axis=0), slope.T @ x, bend.T @ (x[:, upper[0]] * x[:, upper[1]])])
+            yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int32()), pa.array(n), *map(pa.array, totals.T)], names=["_m", "n", *sums])
+
+        return base.mapInArrow(add, schema).groupBy("_m").agg(*[F.sum(c).alias(c) for c in ["n", *sums]])
 
     w_acc = np.zeros((k, p)) if init is None else np.array(init, dtype=float)
     w_cur = w_acc.copy()
@@ -180,10 +225,7 @@ def fit_logistic_batch(df: DataFrame, label: str, features: Sequence[str], model
         if not active.any():
             break
         ids = [int(i) for i in np.flatnonzero(active)]
-        step_rows = rows_z.where(F.col("_m").isin(ids)) \
-            .withColumn("_wm", F.element_at(F.lit(w_cur.tolist()), mi)) \
-            .withColumn("_eta", F.expr(eta_terms))
-        res = {r["_m"]: r for r in step_rows.groupBy("_m").agg(*aggs).collect()}
+        res = {r["_m"]: r for r in summed(ids, w_cur).collect()}
         for i in ids:
             r = res.get(i)
             if r is None or r["n"] == 0:
@@ -194,13 +236,13 @@ def fit_logistic_batch(df: DataFrame, label: str, features: Sequence[str], model
             obj = -r["ll"] / n + 0.5 * l2[i] * float(np.sum(pen * w_cur[i] ** 2)) + l1[i] * float(np.sum(pen * np.abs(w_cur[i])))
             accepted = obj <= obj_acc[i] + 1e-13 * max(1.0, abs(obj))
             if accepted:
-                H = np.zeros((p, p))
-                for a in range(p):
-                    for b in range(a, p):
-                        H[a, b] = H[b, a] = r[f"h{a}_{b}"]
+                H = np.zeros((len(features) + 1, len(features) + 1))
+                for a, b in zip(*upper):
+                    H[a, b] = H[b, a] = r[f"h{a}_{b}"]
+                H = maps[i] @ H @ maps[i].T
                 w_acc[i] = w_cur[i].copy()
                 obj_acc[i] = obj
-                grad_acc[i] = np.array([r[f"g{j}"] for j in range(p)]) / n + l2[i] * pen * w_acc[i]
+                grad_acc[i] = maps[i] @ np.array([r[f"g{j}"] for j in range(len(features) + 1)]) / n + l2[i] * pen * w_acc[i]
                 hess_acc[i] = H / n + l2[i] * np.diag(pen)
                 last[i] = (n, r["ll"], H)
                 damping[i] = max(damping[i] / 10.0, 1e-12)
@@ -253,10 +295,12 @@ def fit_hinge_batch(df: DataFrame, label: str, features: Sequence[str], models:
     ``RuntimeError`` if a model has not converged after ``max_iter`` steps of the last stage.
     """
     features = list(features)
+    sets, chosen = row_sets(models)
     narrow = checkpoint_once(df.select(
         F.col(label).alias("_label"), *[F.col(f).alias(f"_f{j}") for j, f in enumerate(features)],
-        *[m.include.alias(f"_inc{i}") for i, m in enumerate(models)])).persist()
-    specs = [ModelSpec(F.col(f"_inc{i}"), m.l2, m.center, m.scale) for i, m in enumerate(models)]
+        *[c.alias(f"_inc{i}") for i, c in enumerate(sets)])).persist()
+    included = [F.col(f"_inc{i}") for i in range(len(sets))]
+    specs = [ModelSpec(included[i], m.l2, m.center, m.scale) for i, m in zip(chosen, models)]
     names = [f"_f{j}" for j in range(len(features))]
     fits = None
     for d in HINGE_SMOOTHING:

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tablelearn.functions.ratios import ratio
 from tablelearn.functions.hashing import key_hash
 from tablelearn.models.influence import coefficient_shifts
-from tablelearn.models.logistic import ModelSpec, fit_logistic, fit_logistic_batch, null_deviance
+from tablelearn.models.logistic import ModelSpec, fit_logistic, fit_logistic_batch, held_out_margins, null_deviance
 from tablelearn.operators import metrics as M
 from tablelearn.operators.prepare import fit_standardizer, fold_standardizers, standardized
 from tablelearn.operators.split import assign_folds, split_by_share
@@ -153,22 +153,17 @@ def ridge_logit_cv(spark: SparkSession, source_dir: str, out_dir: str | None = N
         scaling[f_out] = (means, sds)
     specs, keys = [], []
     for f_out in range(RIDGE_FOLDS):
+        others = F.col("fold") != f_out
         for lam in RIDGE_GRID:
-            specs.append(ModelSpec(F.col("fold") != f_out, lam, *scaling[f_out]))
+            specs.append(ModelSpec(others, lam, *scaling[f_out]))
             keys.append((f_out, lam))
     fits = fit_logistic_batch(train, "survived", feats, specs)
     # pooled held-out misclassification per penalty
-    errs = {}
-    for j, lam in enumerate(RIDGE_GRID):
-        wrong = None
-        for i, (f_out, l) in enumerate(keys):
-            if l != lam:
-                continue
-            e = F.when(F.col("fold") == f_out, ((fits[i].probability(feats) > 0.5).cast("int") != F.col("survived")))
-            wrong = e if wrong is None else F.coalesce(wrong, e)
-        errs[lam] = F.avg(wrong.cast("double")).alias(f"e{j}")
-    row = train.agg(*errs.values()).first()
-    cv = [(lam, float(row[f"e{j}"])) for j, lam in enumerate(RIDGE_GRID)]
+    fitted = dict(zip(keys, fits))
+    held_out = held_out_margins(train, feats, "fold", [[fitted[f_out, lam] for lam in RIDGE_GRID] for f_out in range(RIDGE_FOLDS)])
+    wrong = (F.col("margin") > 0).cast("int") != F.col("survived")
+    errs = {r["setting"]: r["error"] for r in held_out.groupBy("setting").agg(F.avg(wrong.cast("double")).alias("error")).collect()}
+    cv = [(lam, float(errs[j])) for j, lam in enumerate(RIDGE_GRID)]
     spark.createDataFrame(cv, "lambda double, cv_error double").write.parquet(
         os.path.join(out_dir, "cv_errors"))
     best_lam, best_err = min(cv, key=lambda t: (t[1], -t[0]))

@@ -8,7 +8,7 @@ import os
 import numpy as np
 from pyspark.sql import functions as F
 
-from tablelearn.models.logistic import ModelSpec, fit_logistic_batch
+from tablelearn.models.logistic import ModelSpec, fit_logistic_batch, held_out_margins, row_sets
 from tablelearn.models.neighbours import nearest_neighbours
 from tablelearn.plans import backtest, compare, logit
 from tablelearn.plans.passengers import CORE_FEATURES, complete_core
@@ -92,3 +92,14 @@ def test_parameters_come_from_the_fitted_model(spark):
     rows = {r.param: r.value for r in compare.parameter_table(spark, {"m": compare.solver_settings(fit)}).collect()}
     assert rows == {"penalty": "0.25", "iterations": "40", "tolerance": "0.000001", "standardised": "true", "intercept": "true"}
     assert [compare.plain_text(v) for v in (100, 0.1, "logistic", False)] == ["100", "0.1", "logistic", "false"]
+
+
+def test_models_on_the_same_rows_share_a_flag_and_score_held_out_rows_by_fold(spark):
+    df = spark.range(200).selectExpr("id", "cast(id % 7 as double) as a", "cast(id % 2 as int) as fold", "cast(id % 5 > 1 as int) as y")
+    others = [F.col("fold") != fold for fold in (0, 1)]
+    specs = [ModelSpec(rows, l2, [3.0 + fold], [2.0]) for fold, rows in enumerate(others) for l2 in (0.1, 1.0)]
+    assert [len(row_sets(specs)[0]), *row_sets(specs)[1]] == [2, 0, 0, 1, 1]
+    fits = fit_logistic_batch(df, "y", ["a"], specs)
+    for row in held_out_margins(df, ["a"], "fold", [fits[:2], fits[2:]]).collect():
+        fit = fits[2 * row["fold"] + row["setting"]]
+        assert abs(row["margin"] - (fit.coef[0] + fit.coef[1] * (row["a"] - fit.center[0]) / 2.0)) < 1e-12
