@@ -203,15 +203,15 @@ def lasso_path_job(spark: SparkSession, source_dir: str, out_dir: str | None = N
     train = core.where(F.col("split") == "train")
     scaling = fold_standardizers(train, GLM_FEATURES, "fold", LASSO_FOLDS)
     keys = [(fold, k) for fold in [None, *range(LASSO_FOLDS)] for k in LASSO_STEPS]
-    specs = [ModelSpec(F.lit(True) if fold is None else F.col("fold") != fold, 0.0, *scaling[fold], l1=10 ** (k / 4)) for fold, k in keys]
+    rows = {fold: F.lit(True) if fold is None else F.col("fold") != fold for fold in [None, *range(LASSO_FOLDS)]}
+    specs = [ModelSpec(rows[fold], 0.0, *scaling[fold], l1=10 ** (k / 4)) for fold, k in keys]
     fits = dict(zip(keys, fit_logistic_batch(train, "survived", GLM_FEATURES, specs, tol=1e-7)))
 
-    def held_out_loss(k: int):
-        margin = F.coalesce(*[F.when(F.col("fold") == fold, fits[fold, k].margin(GLM_FEATURES)) for fold in range(LASSO_FOLDS)])
-        signed = F.when(F.col("survived") == 1, -margin).otherwise(margin)
-        return F.avg(F.greatest(signed, F.lit(0.0)) + F.log1p(F.exp(-F.abs(signed))))
-
-    losses = dict(zip(LASSO_STEPS, train.agg(*[held_out_loss(k).alias(f"k{k}") for k in LASSO_STEPS]).first()))
+    held_out = held_out_margins(train, GLM_FEATURES, "fold", [[fits[fold, k] for k in LASSO_STEPS] for fold in range(LASSO_FOLDS)])
+    signed = F.when(F.col("survived") == 1, -F.col("margin")).otherwise(F.col("margin"))
+    loss = F.avg(F.greatest(signed, F.lit(0.0)) + F.log1p(F.exp(-F.abs(signed)))).alias("loss")
+    found = {row["setting"]: row["loss"] for row in held_out.groupBy("setting").agg(loss).collect()}
+    losses = {k: found.get(place) for place, k in enumerate(LASSO_STEPS)}
     chosen = min((k for k in LASSO_STEPS if losses[k] is not None), key=lambda k: (losses[k], -k), default=max(LASSO_STEPS))
     best = fits[None, chosen]
     _scored_test(core.where(F.col("split") == "test"), best.probability(GLM_FEATURES), best.n, out_dir)
