@@ -98,9 +98,10 @@ def fit_kernel_svr(train: DataFrame, label: str, features: Sequence[str], gamma:
             u = np.abs(r) - epsilon
             loss = np.where(u <= 0, 0.0, np.where(u < d, u * u / (2 * d), u - d / 2))
             d1 = np.where(u <= 0, 0.0, np.where(u < d, u / d, 1.0)) * -np.sign(r)
-            d2 = np.where((u > 0) & (u < d), 1.0 / d, 0.0)
             g = Z1.T @ d1
-            H = (Z1 * d2[:, None]).T @ Z1
+            # only rows in the curved band bend the loss
+            curved = Z1[(u > 0) & (u < d)]
+            H = curved.T @ curved / d
             return np.concatenate([[loss.sum()], g, H.ravel()])
 
         v = _partial_sums(data, fn, 1 + p + p * p)

@@ -8,6 +8,7 @@ import os
 import numpy as np
 from pyspark.sql import functions as F
 
+from tablelearn.models.kernel_svr import SMOOTHING, fit_kernel_svr
 from tablelearn.models.logistic import ModelSpec, fit_logistic_batch, held_out_margins, row_sets
 from tablelearn.models.neighbours import nearest_neighbours
 from tablelearn.plans import backtest, compare, logit
@@ -103,3 +104,16 @@ def test_models_on_the_same_rows_share_a_flag_and_score_held_out_rows_by_fold(sp
     for row in held_out_margins(df, ["a"], "fold", [fits[:2], fits[2:]]).collect():
         fit = fits[2 * row["fold"] + row["setting"]]
         assert abs(row["margin"] - (fit.coef[0] + fit.coef[1] * (row["a"] - fit.center[0]) / 2.0)) < 1e-12
+
+
+def test_kernel_regression_ends_at_the_least_loss(spark):
+    df = spark.range(300).selectExpr("cast(id % 17 as double) as a", "cast(id % 17 > 8 and id % 10 > 0 as int) as y")
+    model = fit_kernel_svr(df, "y", ["a"], gamma=0.5, n_components=6)
+    rows, d = df.toPandas(), SMOOTHING[-1]
+    inputs = np.hstack([np.ones((len(rows), 1)), model.features(rows[["a"]].to_numpy())])
+
+    def loss(coef):
+        over = np.maximum(np.abs(rows["y"] - inputs @ coef) - 0.1, 0.0)
+        return 0.5 * np.sum(coef[1:] ** 2) + np.where(over < d, over ** 2 / (2 * d), over - d / 2).sum()
+
+    assert all(loss(model.coef) <= loss(model.coef + step) for unit in np.eye(7) for step in (0.05 * unit, -0.05 * unit))
