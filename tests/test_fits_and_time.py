@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tablelearn.models.kernel_svr import SMOOTHING, fit_kernel_svr
 from tablelearn.models.logistic import ModelSpec, fit_logistic_batch, held_out_margins, row_sets
-from tablelearn.models.neighbours import nearest_neighbours
+from tablelearn.models.neighbours import CELL_POINTS, Cells, nearest_neighbours
 from tablelearn.plans import backtest, compare, logit
 from tablelearn.plans.passengers import CORE_FEATURES, complete_core
 from tests.test_models import made_up_rows
@@ -54,6 +54,15 @@ def test_singular_directions_match_numpy(spark, root):
     assert scored.passenger_id.is_unique and ((scored.probability > 0.5) == scored.prediction).all()
 
 
+def test_cells_stay_small_however_many_points_there_are():
+    # Made-up points: two classes, and fares of which most are low.
+    rng = np.random.default_rng(3)
+    points = np.column_stack([rng.integers(0, 2, 200_000), rng.normal(size=200_000), rng.exponential(size=200_000) ** 3])
+    cells = Cells(points[::25], 8)
+    sizes = np.bincount(cells.of(points))
+    assert (sizes[256:512] > 0).all() and sizes.max() < 4 * CELL_POINTS
+
+
 def test_neighbours_with_ties_match_all_distances(spark):
     rng = np.random.default_rng(5)
     points = [(float(a), float(b), 1.0, int(c)) for a, b, c in zip(rng.integers(0, 40, 3000), rng.integers(0, 40, 3000), rng.integers(0, 2, 3000))]
