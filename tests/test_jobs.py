@@ -7,11 +7,13 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.ml.classification import GBTClassifier
 from pyspark.sql import functions as F
 
 from tablelearn.functions.hashing import key_hash
 from tablelearn.models import trees as T
 from tablelearn.models.logistic import ModelSpec, fit_hinge_batch
+from tablelearn.models.newton_boost import candidate_thresholds
 from tablelearn.plans import boosting, ingest, logit, passengers, svm, trees
 from tablelearn.streaming.jobs import stream_curate_manifest
 
@@ -59,6 +61,22 @@ def test_a_tree_grows_alike_on_rows_and_on_their_counts(spark):
     assert one == other
 
 
+def test_boosted_trees_learn_alike_from_rows_and_from_their_counts(spark):
+    # Made-up passengers with few different values.
+    rng = random.Random(6)
+    made = spark.createDataFrame([(c := rng.randrange(1, 4), m := rng.randrange(2), float(a := rng.randrange(5)), float(rng.randrange(6)), int(rng.random() < (a + 4 * m) / (8 + c)))
+                                  for _ in range(3000)], "pclass int, male int, age double, fare double, survived int")
+    edges = candidate_thresholds(made, passengers.CORE_FEATURES, trees.BOOST_BINS)
+    assert T.count_alike(made, "survived", passengers.CORE_FEATURES, edges).count() <= 360
+    settings = dict(labelCol="survived", maxIter=5, maxDepth=3, seed=43)
+    one = GBTClassifier(**settings).fit(T.with_features(made, passengers.CORE_FEATURES)).transform(T.with_features(made, passengers.CORE_FEATURES))
+    other = GBTClassifier(weightCol="rows", **settings).fit(T.count_alike(made, "survived", passengers.CORE_FEATURES, edges)).transform(
+        T.with_bins(made, passengers.CORE_FEATURES, edges))
+    columns = [*passengers.CORE_FEATURES, "p"]
+    found = [sorted(map(tuple, scored.withColumn("p", T.class_one_probability()).select(*columns).distinct().collect())) for scored in (one, other)]
+    assert np.allclose(*found, atol=1e-9)
+
+
 def grown_tree(depth: int, seed: int) -> dict[int, T.Node]:
     """A made-up full tree in preorder whose rows are dealt at random."""
     rng, nodes = random.Random(seed), {}
