@@ -12,9 +12,11 @@ from tablelearn.functions.hashing import hash_bucket
 from tablelearn.models import naive_bayes as NB
 from tablelearn.models import trees as T
 from tablelearn.models.logistic import LogisticFit, ModelSpec, fit_logistic, fit_logistic_batch
+from tablelearn.models.newton_boost import candidate_thresholds
 from tablelearn.operators import metrics as M
 from tablelearn.operators.split import assign_folds
 from tablelearn.plans.passengers import CORE_FEATURES, KEY, complete_core
+from tablelearn.plans.trees import BOOST_BINS
 from tablelearn.session import work_dir
 
 FOLDS = 5
@@ -76,10 +78,12 @@ def learning_curve_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
     Each share holds all smaller ones.  Both figures are null where a class has fewer
     than two training rows and, for naive Bayes, where a feature does not vary within a class.
+    Trees grow on rows counted by their bins.
     """
-    core = T.with_features(complete_core(spark, source_dir), CORE_FEATURES).cache()
+    core = complete_core(spark, source_dir).cache()
     train = core.where(F.col("split") == "train").withColumn("part", hash_bucket("curve", KEY, 16))
-    test = core.where(F.col("split") == "test")
+    edges = candidate_thresholds(train, CORE_FEATURES, BOOST_BINS)
+    test = T.with_bins(core.where(F.col("split") == "test"), CORE_FEATURES, edges)
     within = {size: F.col("part") < size for size in SIXTEENTHS}
     sizes = train.agg(*[F.count_if(rows & (F.col("survived") == label)).alias(f"{size}_{label}")
                         for size, rows in within.items() for label in (0, 1)]).first()
@@ -91,12 +95,13 @@ def learning_curve_job(spark: SparkSession, source_dir: str) -> DataFrame:
         scores |= {("logit", size): fitted.probability(CORE_FEATURES) for size, fitted in zip(usable, logits)}
     shares = train.withColumn("size", F.explode(F.array_compact(F.array(*[F.when(within[size], size) for size in SIXTEENTHS]))))
     moments = NB.gaussian_params(shares, "survived", CORE_FEATURES, by=["size"]).collect()
+    counts = T.count_alike(shares, "survived", CORE_FEATURES, edges, ["size"]).cache()
     for size in usable:
         bayes = NB.GaussianNB.from_params([row for row in moments if row["size"] == size], CORE_FEATURES)
         if len(bayes.without_flat_classes().classes) == 2:
             scores["nb_gaussian", size] = bayes.probability()
-        for name, family in (("tree_gini", DecisionTreeClassifier(**TREE)), ("gbt", GBTClassifier(**BOOSTING))):
-            test = with_probability(test, family.fit(train.where(within[size])), f"{name}_{size}")
+        for name, family in (("tree_gini", DecisionTreeClassifier(weightCol="rows", **TREE)), ("gbt", GBTClassifier(weightCol="rows", **BOOSTING))):
+            test = with_probability(test, family.fit(counts.where(F.col("size") == size)), f"{name}_{size}")
             scores[name, size] = F.col(f"{name}_{size}")
 
     cells = [F.struct(F.lit(name).alias("model"), F.lit(size).alias("size"), scores.get((name, size), F.lit(None).cast("double")).alias("score"))
