@@ -284,6 +284,8 @@ def fit_logistic_batch(df: DataFrame, label: str, features: Sequence[str], model
 # Smoothing schedule of the hinge loss; the last band is narrow enough that
 # the solution is the hinge-loss optimum to within the solver's tolerance.
 HINGE_SMOOTHING = (2.0, 0.2, 0.02, 0.002)
+# Rows on which the solver looks for its starting point.
+START_ROWS = 200_000
 
 
 def fit_hinge_batch(df: DataFrame, label: str, features: Sequence[str], models: Sequence[ModelSpec],
@@ -291,7 +293,9 @@ def fit_hinge_batch(df: DataFrame, label: str, features: Sequence[str], models:
     """Linear SVMs: mean hinge loss + (l2 / 2) ||w||^2, many models per pass.
 
     Solved by Newton's method on a quadratically smoothed hinge whose band
-    shrinks in steps, each stage starting from the previous solution.  Raises
+    shrinks in steps, each stage starting from the previous solution.  Of a large
+    table only a sample takes all steps; the last one, which alone decides the
+    result, then starts from the sample's solution and sees every row.  Raises
     ``RuntimeError`` if a model has not converged after ``max_iter`` steps of the last stage.
     """
     features = list(features)
@@ -302,11 +306,18 @@ def fit_hinge_batch(df: DataFrame, label: str, features: Sequence[str], models:
     included = [F.col(f"_inc{i}") for i in range(len(sets))]
     specs = [ModelSpec(included[i], m.l2, m.center, m.scale) for i, m in zip(chosen, models)]
     names = [f"_f{j}" for j in range(len(features))]
+    rows = narrow.count()
+    stages = [(narrow, d) for d in HINGE_SMOOTHING]
+    if rows > 2 * START_ROWS:
+        start = checkpoint_once(narrow.sample(START_ROWS / rows, seed=1)).persist()
+        stages = [(start, d) for d in HINGE_SMOOTHING] + stages[-1:]
     fits = None
-    for d in HINGE_SMOOTHING:
+    for data, d in stages:
         init = None if fits is None else [f.coef for f in fits]
-        fits = fit_logistic_batch(narrow, "_label", names, specs, intercept=intercept, max_iter=max_iter,
+        fits = fit_logistic_batch(data, "_label", names, specs, intercept=intercept, max_iter=max_iter,
                                   tol=tol, loss="hinge", smoothing=d, init=init, checkpoint=False)
+        if data is not stages[-1][0] and d == HINGE_SMOOTHING[-1]:
+            data.unpersist()
     narrow.unpersist()
     if not all(f.converged for f in fits):
         raise RuntimeError(f"a linear SVM did not converge in {max_iter} steps")

@@ -11,6 +11,7 @@ from pyspark.ml.classification import GBTClassifier
 from pyspark.sql import functions as F
 
 from tablelearn.functions.hashing import key_hash
+from tablelearn.models import logistic
 from tablelearn.models import trees as T
 from tablelearn.models.logistic import ModelSpec, fit_hinge_batch
 from tablelearn.models.newton_boost import candidate_thresholds
@@ -124,6 +125,17 @@ def test_linear_svm_reaches_the_least_hinge_loss(spark):
     assert all(loss(fit.coef) <= loss(fit.coef + step) + 2e-3 for scale in (0.01, 0.1, 1) for step in rng.normal(0, scale, (200, 3)))
 
 
+def test_a_sampled_start_leads_to_the_same_linear_svm(spark, monkeypatch):
+    rng = np.random.default_rng(8)
+    x = rng.normal(size=(6000, 2))
+    y = (x[:, 0] - x[:, 1] + rng.normal(size=6000) > 0).astype(int)
+    rows = spark.createDataFrame([(int(b), *map(float, a)) for a, b in zip(x, y)], "y int, a double, b double")
+    whole = fit_hinge_batch(rows, "y", ["a", "b"], [ModelSpec(F.lit(True), 0.05)])[0]
+    monkeypatch.setattr(logistic, "START_ROWS", 1000)
+    started = fit_hinge_batch(rows, "y", ["a", "b"], [ModelSpec(F.lit(True), 0.05)])[0]
+    assert started.n == 6000 and np.allclose(started.coef, whole.coef, atol=1e-6)
+
+
 def test_support_rows_hold_all_errors(spark, root):
     table = svm.svm_linear_cost_cv_job(spark, os.path.join(root, "sf0.001")).toPandas()
     assert table.chosen.sum() == 1 and (table.cv_accuracy > 0.65).all() and (table.n_support > 0).all()
