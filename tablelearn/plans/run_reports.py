@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from tablelearn.functions import stats
 from tablelearn.functions.ratios import ratio
+from tablelearn.models.newton_boost import bin_of
 from tablelearn.operators import metrics as M
 from tablelearn.operators.prepare import latest_versions
 from tablelearn.operators.running import running_totals
@@ -375,11 +376,11 @@ def cutoff_errors(scored: DataFrame, by: list[str], label: str, score: str,
 
     Each row is placed once among the sorted cut-offs (the number of cut-offs
     at or below its score), so the rows shrink to a histogram with at most
-    ``len(cutoffs) + 1`` cells per group before anything is expanded.
+    ``len(cutoffs) + 1`` cells per group before anything is expanded.  A score that
+    a model computes is computed once, not once per cut-off.
     """
     arr = F.array(*[F.lit(c) for c in cutoffs])
-    idx = F.size(F.filter(arr, lambda c: c <= F.col(score)))
-    hist = scored.groupBy(*by, idx.alias("_idx")).agg(
+    hist = scored.groupBy(*by, bin_of(score, cutoffs, reached=True).alias("_idx")).agg(
         F.count_if(F.col(label) == 1).alias("_pos"), F.count_if(F.col(label) == 0).alias("_neg"))
     # predicted 1 at cut-off j (0-based) exactly when idx >= j + 1
     expanded = hist.select("*", F.posexplode(arr).alias("_j", "cutoff"))

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tablelearn.operators import metrics as M
 from tablelearn.operators.running import deal_ranges, running_totals
+from tablelearn.plans.run_reports import CUTOFFS, cutoff_errors
 
 # Recorded matrices (TN, FP, FN, TP) with their accuracy and label AUC.
 GOLDEN = [
@@ -116,3 +117,14 @@ def test_confusion_report_nulls_for_empty_denominators(spark):
     assert row["sensitivity"] == 1.0
     assert row["specificity"] is None
     assert row["balanced_accuracy"] is None
+
+
+def test_cutoff_errors_compute_a_score_once(spark):
+    rows = [(i % 3 % 2, x) for i, x in enumerate([0.0, 0.3, 0.31, 0.305, 0.5, 0.57, 0.69, 0.7, 0.71, 1.0])]
+    scored = spark.createDataFrame(rows, "label int, raw double").select(
+        F.lit(0).alias("g"), "label", F.when(F.col("raw") < 0, 0.0).otherwise(F.col("raw")).alias("score"))
+    found = cutoff_errors(scored, ["g"], "label", "score")
+    assert {r["cutoff"]: (r["errors"], r["n"]) for r in found.collect()} == {
+        c: (sum((x >= c) != (y == 1) for y, x in rows), len(rows)) for c in CUTOFFS}
+    # Within a lambda the score would be computed again for every cut-off.
+    assert "lambda" not in found._jdf.queryExecution().optimizedPlan().toString()
