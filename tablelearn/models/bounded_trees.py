@@ -66,8 +66,16 @@ class BoundedTree:
 
 def bag_weight(key: str, seed: int, tree: int) -> Column:
     """How often a row is in a tree's bootstrap sample; 0 for 37% of the rows."""
-    draw = (key_hash(f"{seed}-{tree}", key) + 0.5) / 2 ** 32
-    return sum((draw > share).cast("int") for share in POISSON)
+    return sum((_draw(key, seed, tree) > share).cast("int") for share in POISSON)
+
+
+def left_out(key: str, seed: int, tree: int) -> Column:
+    """Whether a tree's bootstrap sample misses a row."""
+    return _draw(key, seed, tree) <= POISSON[0]
+
+
+def _draw(key: str, seed: int, tree: int) -> Column:
+    return (key_hash(f"{seed}-{tree}", key) + 0.5) / 2 ** 32
 
 
 def best_split(histogram: np.ndarray, order: Sequence[int], tried: int, least_rows: int) -> Node:

@@ -10,7 +10,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import functions as F
 
-from tablelearn.models.bounded_trees import fit_bounded_forest
+from tablelearn.models.bounded_trees import bag_weight, fit_bounded_forest, left_out
 from tablelearn.models.influence import coefficient_shifts
 from tablelearn.models.logistic import fit_logistic
 from tablelearn.plans import ingest, run_reports, trees
@@ -44,6 +44,11 @@ def test_bounded_trees_grow_deep_where_it_pays(spark):
     assert fit_bounded_forest(df.where("false"), "y", ["a"], "id", trees=1, most_leaves=6, least_rows=16, seed=1)[0].leaves() == [1]
 
 
+def test_left_out_rows_have_no_weight(spark):
+    draws = spark.range(2000).select(left_out("id", 43, 1).alias("missed"), (bag_weight("id", 43, 1) == 0).alias("weightless"))
+    assert draws.where("missed != weightless").count() == 0 and 600 < draws.where("missed").count() < 880
+
+
 def test_unseen_rows_judge_the_forest(spark, root):
     table = trees.forest_oob_importance(spark, os.path.join(root, "sf0.001")).toPandas()
     assert len(table) == 20 and (table.groupby("tree")[["n_unseen", "accuracy"]].nunique() == 1).all().all()
