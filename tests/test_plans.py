@@ -44,3 +44,9 @@ def test_running_totals_sort_single_buckets(spark):
     plan = total._jdf.queryExecution().executedPlan().toString()
     assert "_bucket" in plan.split("Window", 1)[1].split("hashpartitioning(", 1)[1].split(")", 1)[0]
     assert {(r.g, r.x): r.cum_v for r in total.collect()} == {(i % 2, i): 500 - i // 2 for i in range(1000)}
+
+
+def test_encoding_does_not_move_passengers_to_their_levels(spark, root):
+    coded = passengers.encode_full_numeric(spark, os.path.join(root, "sf0.001"))
+    plan = coded._jdf.queryExecution().sparkPlan().toString()
+    assert plan.count("BroadcastHashJoin") == 3 and "SortMergeJoin" not in plan
